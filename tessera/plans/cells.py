@@ -272,11 +272,12 @@ def expiry_forecast(cells: DataFrame) -> DataFrame:
 def readings(cells: DataFrame) -> DataFrame:
     """Merged readings: each cell's winner over all nodes if it is a live value.
 
-    TTL and grace are ignored; NaN values are left out.
+    TTL and grace are ignored; null and NaN values are left out.
     Columns: pk, col, ck, value, write_ts.
     """
     return (resolve_cells(cells)
-            .filter(~F.col("is_tomb") & ~F.col("shadowed") & ~F.isnan("value"))
+            .filter(~F.col("is_tomb") & ~F.col("shadowed") & F.col("value").isNotNull()
+                    & ~F.isnan("value"))
             .select("pk", "col", "ck", "value", "write_ts"))
 
 

@@ -136,13 +136,18 @@ def field_profile(docs: DataFrame) -> DataFrame:
 
 def validate_oplog(oplog: DataFrame) -> DataFrame:
     """Every distinct operation with ``reason`` (null when valid, 'noop' for no-ops)."""
+    return validate_oplog_stream(oplog.dropDuplicates(["op_id"]))
+
+
+def validate_oplog_stream(oplog: DataFrame) -> DataFrame:
+    """:func:`validate_oplog` for a stream: the reason per row, no deduplication."""
     problem = J.oplog_body_problem("op", "body")
     reason = (F.when(F.col("op") == "noop", "noop")
               .when(~F.col("op").isin(*OPS) | F.col("op").isNull(), "unknown_op")
               .when(F.col("coll").isNull(), "missing_coll")
               .when(F.col("doc_key").isNull(), "missing_doc_key")
               .otherwise(problem))
-    return oplog.dropDuplicates(["op_id"]).withColumn("reason", reason)
+    return oplog.withColumn("reason", reason)
 
 
 def ingest_oplog(oplog: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,0 +1,15 @@
+"""Structured Streaming jobs (see :mod:`tessera.streaming.jobs`)."""
+
+from tessera.streaming.jobs import (
+    device_rollup_stream,
+    kv_hot_keys_stream,
+    oplog_stream_upsert,
+    oplog_window_counts_stream,
+)
+
+__all__ = [
+    "device_rollup_stream",
+    "kv_hot_keys_stream",
+    "oplog_stream_upsert",
+    "oplog_window_counts_stream",
+]
