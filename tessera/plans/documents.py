@@ -249,7 +249,7 @@ def _fold_versions(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         rows.append([int(op_id), op, int(ts), state is None,
                      None if state is None else jsondoc.dumps(state)])
-    valid_to = [r[2] for r in rows[1:]] + [None]
+    valid_to = [r[2] for r in rows[1:]] + [None] if rows else []
     return typed_frame({
         "coll": [coll] * len(rows), "doc_key": [key] * len(rows),
         "op_id": [r[0] for r in rows], "op": [r[1] for r in rows],
