@@ -8,8 +8,8 @@ Pipeline:
 2. :func:`ingest_oplog` validates the change stream: one row per operation,
    redeliveries dropped, malformed operations quarantined.
 3. :func:`version_history` replays every key's operations in ``(ts, op_id)``
-   order on top of its exported document.  The replay is a per-key fold run
-   with ``applyInPandas``; every other job (current state, state at a time,
+   order on top of its exported document.  The replay is a per-key fold
+   streamed through ``mapInPandas`` (:mod:`tessera.operators.fold`); every other job (current state, state at a time,
    change sets) is a DataFrame query over its output, so the fold runs once.
 
 Chunk routing joins documents to the chunk map, a small fixed-size table
@@ -18,14 +18,13 @@ whose size is checked before it is broadcast.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import json_columns as J
 from tessera.functions import jsondoc
 from tessera.functions.timeutil import MICROS_PER_SECOND, floor_div, to_micros, ts_lit
-from tessera.operators.frames import typed_frame
+from tessera.operators.fold import Folder, fold_by_key
 from tessera.operators.iterate import materialize
 from tessera.operators.latest import newest_per_key
 from tessera.operators.topk import top_k
@@ -221,40 +220,55 @@ HISTORY_SCHEMA = ("coll string, doc_key string, op_id bigint, op string, valid_f
                   "valid_to_us bigint, deleted boolean, body string")
 
 
-def _fold_versions(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one key: its exported document (if any), then its operations."""
-    coll, key = pdf["coll"].iloc[0], pdf["doc_key"].iloc[0]
-    base = pdf[pdf["op"] == "export"]
-    ops = pdf[pdf["op"] != "export"].sort_values(["ts_us", "op_id"], kind="mergesort")
-    rows = []
-    state = None
-    if len(base):
-        state = jsondoc.parse_object(base["body"].iloc[0])
-        rows.append([None, "export", None, False, jsondoc.dumps(state)])
-    for op_id, ts, op, body in zip(ops["op_id"], ops["ts_us"], ops["op"], ops["body"]):
-        if op in ("insert", "replace"):
-            state = jsondoc.parse_object(body)
-        elif op == "delete":
-            if state is None:
-                continue
-            state = None
-        elif op == "update":
-            if state is None:
+class VersionFolder(Folder):
+    """Replays one document: its exported version first, then operations in order.
+
+    Each emitted version is held back until the next one fixes its
+    ``valid_to``; skipped operations (updates that cannot apply, updates and
+    deletes of absent documents) emit nothing.
+    """
+
+    def start(self, key):
+        self.coll, self.key = key
+        self.state = None
+        self.pending = None
+        return []
+
+    def _emit(self, op_id, op, ts, out):
+        if self.pending is not None:
+            out.append(self.pending[:5] + (ts,) + self.pending[5:])
+        body = None if self.state is None else jsondoc.dumps(self.state)
+        self.pending = (self.coll, self.key, op_id, op, ts, self.state is None, body)
+
+    def feed(self, rows):
+        out = []
+        for op_id, ts, op, body in zip(rows["op_id"], rows["ts_us"], rows["op"], rows["body"]):
+            if op == "export":
+                self.state = jsondoc.parse_object(body)
+                self._emit(None, "export", None, out)
                 continue
-            new = jsondoc.apply_update(state, jsondoc.parse_object(body))
-            if new is None:
+            if op in ("insert", "replace"):
+                self.state = jsondoc.parse_object(body)
+            elif op == "delete":
+                if self.state is None:
+                    continue
+                self.state = None
+            elif op == "update":
+                if self.state is None:
+                    continue
+                new = jsondoc.apply_update(self.state, jsondoc.parse_object(body))
+                if new is None:
+                    continue
+                self.state = new
+            else:
                 continue
-            state = new
-        else:
-            continue
-        rows.append([int(op_id), op, int(ts), state is None,
-                     None if state is None else jsondoc.dumps(state)])
-    valid_to = [r[2] for r in rows[1:]] + [None] if rows else []
-    return typed_frame({
-        "coll": [coll] * len(rows), "doc_key": [key] * len(rows),
-        "op_id": [r[0] for r in rows], "op": [r[1] for r in rows],
-        "valid_from_us": [r[2] for r in rows], "valid_to_us": valid_to,
-        "deleted": [r[3] for r in rows], "body": [r[4] for r in rows]}, HISTORY_SCHEMA)
+            self._emit(int(op_id), op, int(ts), out)
+        return out
+
+    def end(self):
+        if self.pending is None:
+            return []
+        return [self.pending[:5] + (None,) + self.pending[5:]]
 
 
 def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
@@ -267,8 +281,11 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
                        "body")
     changes = ops.select("coll", "doc_key", "op_id", F.unix_micros("ts").alias("ts_us"), "op",
                          "body")
-    folded = base.unionByName(changes).groupBy("coll", "doc_key").applyInPandas(
-        _fold_versions, HISTORY_SCHEMA)
+    rows = (base.unionByName(changes)
+            .withColumn("ord_ts", F.coalesce("ts_us", F.lit(-(2 ** 62))))
+            .withColumn("ord_id", F.coalesce("op_id", F.lit(-1))))
+    folded = fold_by_key(rows, ["coll", "doc_key"], ["ord_ts", "ord_id"], VersionFolder,
+                         HISTORY_SCHEMA)
     return folded.select("coll", "doc_key", "op_id", "op",
                          F.timestamp_micros("valid_from_us").alias("valid_from"),
                          F.timestamp_micros("valid_to_us").alias("valid_to"),

@@ -10,7 +10,8 @@ case-insensitive.  Each data type is rebuilt in the way that spreads best:
   minus as many tail elements as pops succeeded, and the successful pops
   follow from running push/pop balances (a reflected walk);
 * strings have expiry, counters and conditional commands, so they are folded
-  per key with a small Python state machine in ``applyInPandas``.  For the
+  per key with a small Python state machine streamed through ``mapInPandas``
+  (:mod:`tessera.operators.fold`).  For the
   final state only the commands from the last ``SET`` or ``DEL`` on are
   folded, because either one fixes the state regardless of the past.
 """
@@ -19,13 +20,11 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.timeutil import MICROS_PER_SECOND, to_micros
-from tessera.operators.frames import typed_frame
+from tessera.operators.fold import Folder, fold_by_key
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
 
@@ -81,75 +80,87 @@ def _set_expiry(args, ts):
     return False, None
 
 
-def fold_strings(cmds: pd.DataFrame, end_us: int):
-    """Replay one key's commands (sorted by ts, seq).
+class StringFolder(Folder):
+    """Replays one string key at a time; rows arrive sorted by (ts, seq).
 
-    Returns (final, intervals, gets, failures):
-    final (value, expiry_us) or None; intervals [(live_from, end_us, end_by_cmd)];
-    gets [(seq, hit)]; failures [(seq, reason)].
+    ``emit`` picks the output: ``final`` (db, key, value, expire_us) for keys
+    live at ``end_us``; ``intervals`` (db, key, live_from_us, end_us,
+    end_by_cmd) for every live period; ``gets`` (db, key, seq, hit);
+    ``failures`` (seq, reason).
     """
-    value = None
-    expiry = None
-    live_from = None
-    intervals, gets, failures = [], [], []
-
-    def close(at, by_cmd):
-        nonlocal live_from
-        if live_from is not None:
-            intervals.append((live_from, at, by_cmd))
-        live_from = None
-
-    for ts, seq, c, args in zip(cmds["ts_us"], cmds["seq"], cmds["c"], cmds["args"]):
-        ts = int(ts)
-        args = list(args) if args is not None else []
-        if value is not None and expiry is not None and expiry <= ts:
-            close(expiry, False)
-            value, expiry = None, None
-        was_live = value is not None
-        if c == "SET":
-            ok, exp = _set_expiry(args, ts)
-            if ok:
-                value, expiry = args[0], exp
-            else:
-                failures.append((seq, "syntax"))
-        elif c == "DEL":
-            value, expiry = None, None
-        elif c in ("INCR", "INCRBY"):
-            delta = 1 if c == "INCR" else (_parse_int(args[0]) if len(args) == 1 else None)
-            current = 0 if value is None else _parse_int(value)
-            if delta is None or current is None:
-                failures.append((seq, "not_integer"))
-            else:
-                total = current + delta
-                if total < INT64_MIN or total > INT64_MAX:
-                    failures.append((seq, "not_integer"))
+
+    def __init__(self, end_us: int, emit: str):
+        self.end_us = end_us
+        self.emit = emit
+
+    def start(self, key):
+        self.db, self.key = int(key[0]), key[1]
+        self.value = None
+        self.expiry = None
+        self.live_from = None
+        return []
+
+    def _close(self, at, by_cmd, out):
+        if self.live_from is not None and self.emit == "intervals":
+            out.append((self.db, self.key, self.live_from, at, by_cmd))
+        self.live_from = None
+
+    def feed(self, rows):
+        out = []
+        for ts, seq, c, args in zip(rows["ts_us"], rows["seq"], rows["c"], rows["args"]):
+            ts, seq = int(ts), int(seq)
+            args = list(args) if args is not None else []
+            if self.value is not None and self.expiry is not None and self.expiry <= ts:
+                self._close(self.expiry, False, out)
+                self.value, self.expiry = None, None
+            was_live = self.value is not None
+            failure = None
+            if c == "SET":
+                ok, exp = _set_expiry(args, ts)
+                if ok:
+                    self.value, self.expiry = args[0], exp
                 else:
-                    value = str(total)
-        elif c == "EXPIRE":
-            n = _parse_int(args[0]) if len(args) == 1 else None
-            if value is not None and n is not None:
-                if n > 0:
-                    expiry = ts + n * MICROS_PER_SECOND
+                    failure = "syntax"
+            elif c == "DEL":
+                self.value, self.expiry = None, None
+            elif c in ("INCR", "INCRBY"):
+                delta = 1 if c == "INCR" else (_parse_int(args[0]) if len(args) == 1 else None)
+                current = 0 if self.value is None else _parse_int(self.value)
+                total = None if delta is None or current is None else current + delta
+                if total is None or total < INT64_MIN or total > INT64_MAX:
+                    failure = "not_integer"
                 else:
-                    value, expiry = None, None
-        elif c == "PERSIST":
-            if value is not None:
-                expiry = None
-        elif c == "GET":
-            gets.append((seq, value is not None))
-        if value is not None and not was_live:
-            live_from = ts
-        elif value is None and was_live:
-            close(ts, True)
-    if value is not None and expiry is not None and expiry <= end_us:
-        close(expiry, False)
-        value, expiry = None, None
-    if value is not None:
-        close(expiry, False) if expiry is not None else close(None, False)
-    return ((value, expiry) if value is not None else None), intervals, gets, failures
-
-
-STRING_INPUT = ["db", "key", "ts_us", "seq", "c", "args"]
+                    self.value = str(total)
+            elif c == "EXPIRE":
+                n = _parse_int(args[0]) if len(args) == 1 else None
+                if self.value is not None and n is not None:
+                    if n > 0:
+                        self.expiry = ts + n * MICROS_PER_SECOND
+                    else:
+                        self.value, self.expiry = None, None
+            elif c == "PERSIST":
+                if self.value is not None:
+                    self.expiry = None
+            elif c == "GET" and self.emit == "gets":
+                out.append((self.db, self.key, seq, self.value is not None))
+            if failure and self.emit == "failures":
+                out.append((seq, failure))
+            if self.value is not None and not was_live:
+                self.live_from = ts
+            elif self.value is None and was_live:
+                self._close(ts, True, out)
+        return out
+
+    def end(self):
+        out = []
+        if self.value is not None and self.expiry is not None and self.expiry <= self.end_us:
+            self._close(self.expiry, False, out)
+            self.value, self.expiry = None, None
+        if self.value is not None:
+            self._close(self.expiry, False, out)
+            if self.emit == "final":
+                out.append((self.db, self.key, self.value, self.expiry))
+        return out
 
 
 def _string_commands(commands: DataFrame) -> DataFrame:
@@ -160,10 +171,6 @@ def _string_commands(commands: DataFrame) -> DataFrame:
             .select("db", "key", F.unix_micros("ts").alias("ts_us"), "seq", "c", "args"))
 
 
-def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["ts_us", "seq"], kind="mergesort")
-
-
 def _suffix_from_last_reset(cmds: DataFrame) -> DataFrame:
     """Commands from each key's last state-fixing command (valid SET, or DEL) on."""
     valid_set = (F.col("c") == "SET") & (
@@ -181,23 +188,18 @@ def _suffix_from_last_reset(cmds: DataFrame) -> DataFrame:
 
 def string_state(commands: DataFrame, end: str = END) -> DataFrame:
     """Final value and expiry of every live string key at ``end``."""
-    end_us = to_micros(end)
     cmds = _suffix_from_last_reset(_string_commands(commands))
-
-    schema = "db int, key string, value string, expire_us bigint"
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        state, _, _, _ = fold_strings(_sorted(pdf), end_us)
-        if state is None:
-            return typed_frame({}, schema)
-        return typed_frame({"db": [pdf["db"].iloc[0]], "key": [pdf["key"].iloc[0]],
-                            "value": [state[0]], "expire_us": [state[1]]}, schema)
-
-    out = cmds.groupBy("db", "key").applyInPandas(final, schema)
+    out = _string_fold(cmds, "final", "db int, key string, value string, expire_us bigint")
     return out.select("db", "key", "value",
                       F.timestamp_micros("expire_us").alias("expire_at"))
 
 
+def _string_fold(cmds: DataFrame, emit: str, schema: str) -> DataFrame:
+    end_us = to_micros(END)
+    return fold_by_key(cmds, ["db", "key"], ["ts_us", "seq"],
+                       lambda: StringFolder(end_us, emit), schema)
+
+
 def aof_rewrite(state: DataFrame) -> DataFrame:
     """The shortest log rebuilding the string state: one SET per live key."""
     millis = F.floor(F.unix_micros("expire_at") / 1000).cast("bigint").cast("string")
@@ -206,28 +208,10 @@ def aof_rewrite(state: DataFrame) -> DataFrame:
     return state.select("db", "key", F.lit("SET").alias("cmd"), args.alias("args"))
 
 
-def _string_fold_output(commands: DataFrame, schema: str, pick) -> DataFrame:
-    end_us = to_micros(END)
-    cmds = _string_commands(commands)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        result = fold_strings(_sorted(pdf), end_us)
-        return typed_frame(pick(pdf["db"].iloc[0], pdf["key"].iloc[0], result), schema)
-
-    return cmds.groupBy("db", "key").applyInPandas(run, schema)
-
-
 def live_intervals(commands: DataFrame) -> DataFrame:
     """Periods in which each string key was live: (db, key, live_from_us, end_us, end_by_cmd)."""
-    def pick(db, key, result):
-        rows = result[1]
-        return ({"db": [db] * len(rows), "key": [key] * len(rows),
-                             "live_from_us": [r[0] for r in rows],
-                             "end_us": [r[1] for r in rows],
-                             "end_by_cmd": [r[2] for r in rows]})
-    return _string_fold_output(
-        commands, "db int, key string, live_from_us bigint, end_us bigint, end_by_cmd boolean",
-        pick)
+    return _string_fold(_string_commands(commands), "intervals",
+                        "db int, key string, live_from_us bigint, end_us bigint, end_by_cmd boolean")
 
 
 def keys_alive_hourly(commands: DataFrame, hours_from: str = HOURS_FROM,
@@ -251,11 +235,8 @@ def keys_alive_hourly(commands: DataFrame, hours_from: str = HOURS_FROM,
 
 def get_outcomes(commands: DataFrame) -> DataFrame:
     """Hit or miss of every GET on a string-scope key (db, key, seq, hit)."""
-    def pick(db, key, result):
-        rows = result[2]
-        return ({"db": [db] * len(rows), "key": [key] * len(rows),
-                             "seq": [r[0] for r in rows], "hit": [r[1] for r in rows]})
-    return _string_fold_output(commands, "db int, key string, seq bigint, hit boolean", pick)
+    return _string_fold(_string_commands(commands), "gets",
+                        "db int, key string, seq bigint, hit boolean")
 
 
 def cache_hit_ratio(commands: DataFrame) -> DataFrame:
@@ -268,10 +249,8 @@ def cache_hit_ratio(commands: DataFrame) -> DataFrame:
 
 def error_commands(commands: DataFrame) -> DataFrame:
     """Commands that fail under the replay rules, with the reason."""
-    def pick(db, key, result):
-        rows = [r for r in result[3] if r[1] == "not_integer"]
-        return {"seq": [r[0] for r in rows], "reason": [r[1] for r in rows]}
-    counters = _string_fold_output(commands, "seq bigint, reason string", pick)
+    counters = (_string_fold(_string_commands(commands), "failures", "seq bigint, reason string")
+                .filter(F.col("reason") == "not_integer"))
     keyed = normalized(commands)
     set_ok = ((F.size("args") == 1)
               | ((F.size("args") == 3) & (F.upper(F.col("args")[1]) == "EX")
