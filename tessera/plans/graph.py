@@ -500,6 +500,64 @@ def influencers(nodes: DataFrame, arcs: DataFrame, ranks: DataFrame, k: int = 20
                     F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("followers"), "rank"))
 
 
+def betweenness_approx(vertices: DataFrame, arcs: DataFrame, n_pivots: int = 32) -> DataFrame:
+    """Approximate betweenness centrality from shortest paths of sampled pivots.
+
+    Brandes' algorithm from ``n_pivots`` sources at once: a breadth-first pass
+    counts shortest paths level by level as (source, vertex, sigma) rows, then
+    dependencies flow back one level per round.  Sums over the pivots are
+    scaled by ``N / n_pivots``, an unbiased estimate of the exact score.
+    Pivots are the vertices of smallest id hash, so reruns pick the same ones.
+    """
+    v = materialize(vertices.select("node_id").distinct())
+    n = v.count()
+    a = materialize(arcs.join(v.withColumnRenamed("node_id", "src"), "src", "left_semi")
+                    .join(v.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
+                    .select("src", "dst"))
+    if n_pivots >= n:
+        pivots = v
+    else:
+        pivots = materialize(v.orderBy(F.xxhash64("node_id"), "node_id").limit(n_pivots))
+    k = pivots.count()
+    levels = [materialize(pivots.select(F.col("node_id").alias("s"), F.col("node_id").alias("v"),
+                                        F.lit(1.0).alias("sigma")))]
+    visited = levels[0].select("s", "v")
+    while True:
+        step = (levels[-1].join(a, levels[-1]["v"] == a["src"])
+                .groupBy("s", F.col("dst").alias("v")).agg(F.sum("sigma").alias("sigma"))
+                .join(visited, ["s", "v"], "left_anti"))
+        step = materialize(step)
+        if step.isEmpty():
+            break
+        levels.append(step)
+        visited = materialize(visited.unionByName(step.select("s", "v")))
+    child = None
+    parts = []
+    for d in range(len(levels) - 1, 1, -1):
+        lower = levels[d].select(F.col("s").alias("ls"), F.col("v").alias("w"),
+                                 F.col("sigma").alias("sw"))
+        if child is not None:
+            lower = lower.join(child.withColumnsRenamed({"s": "ls", "v": "w"}), ["ls", "w"], "left")
+        else:
+            lower = lower.withColumn("delta", F.lit(0.0))
+        upper = levels[d - 1].select("s", "v", F.col("sigma").alias("sv"))
+        contrib = (upper.join(a, upper["v"] == a["src"])
+                   .join(lower, (F.col("s") == F.col("ls")) & (F.col("dst") == F.col("w")))
+                   .select("s", "v", (F.col("sv") / F.col("sw")
+                                      * (1 + F.coalesce("delta", F.lit(0.0)))).alias("c")))
+        child = materialize(contrib.groupBy("s", "v").agg(F.sum("c").alias("delta")))
+        parts.append(child)
+    scale = float(n) / k if k else 0.0
+    if not parts:
+        return v.select("node_id", F.lit(0.0).alias("betweenness"))
+    deps = parts[0]
+    for p in parts[1:]:
+        deps = deps.unionByName(p)
+    sums = deps.groupBy(F.col("v").alias("node_id")).agg(F.sum("delta").alias("dep"))
+    return (v.join(sums, "node_id", "left")
+            .select("node_id", (F.coalesce("dep", F.lit(0.0)) * scale).alias("betweenness")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over an export folder: each takes (spark, data_dir).
 
@@ -590,6 +648,11 @@ def tag_trending_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_tags(n, rels)
 
 
+def betweenness_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    n, rels = _clean(spark, data_dir)
+    return betweenness_approx(persons(n), follow_arcs(rels))
+
+
 def influencers_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     n, rels = _clean(spark, data_dir)
     arcs = materialize(follow_arcs(rels))

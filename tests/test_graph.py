@@ -319,3 +319,46 @@ def test_tag_trending_daily(spark, case):
         ranked = sorted(items, key=lambda x: (-x[1], x[0]))[:10]
         want += [(day, i + 1, t, g.nodes[t]["name"], n) for i, (t, n) in enumerate(ranked)]
     assert spark_rows(graph.tag_trending_daily(spark, data_dir)) == sorted(want, key=repr)
+
+
+def brandes(nodes, adj):
+    bc = dict.fromkeys(nodes, 0.0)
+    for s in nodes:
+        stack, preds = [], defaultdict(list)
+        sigma = defaultdict(float)
+        sigma[s] = 1.0
+        dist = {s: 0}
+        q = deque([s])
+        while q:
+            v = q.popleft()
+            stack.append(v)
+            for w in adj[v]:
+                if w not in dist:
+                    dist[w] = dist[v] + 1
+                    q.append(w)
+                if dist[w] == dist[v] + 1:
+                    sigma[w] += sigma[v]
+                    preds[w].append(v)
+        delta = defaultdict(float)
+        while stack:
+            w = stack.pop()
+            for v in preds[w]:
+                delta[v] += sigma[v] / sigma[w] * (1 + delta[w])
+            if w != s:
+                bc[w] += delta[w]
+    return bc
+
+
+def test_betweenness_is_exact_with_every_vertex_as_pivot(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    g = G(data_dir)
+    persons = set(g.persons)
+    adj = {v: [w for w in g.out[v] if w in persons] for v in persons}
+    want = brandes(sorted(persons), adj)
+    nodes, rels, _ = graph.import_graph(spark.read.parquet(f"{data_dir}/graph_nodes.parquet"),
+                                        spark.read.parquet(f"{data_dir}/graph_edges.parquet"))
+    got = {r["node_id"]: r["betweenness"] for r in graph.betweenness_approx(
+        graph.persons(nodes), graph.follow_arcs(rels), n_pivots=10 ** 9).collect()}
+    assert set(got) == persons
+    for v in persons:
+        assert abs(got[v] - want[v]) <= 1e-6 * max(1.0, want[v])
