@@ -324,6 +324,39 @@ def change_diff(history: DataFrame, t1: str, t2: str) -> DataFrame:
             .select("coll", "doc_key", "change", "body_before", "body_after"))
 
 
+def apply_new_operations(spark: SparkSession, base_docs: DataFrame, ops: DataFrame,
+                         state_dir: str) -> DataFrame:
+    """Merge operations not yet applied into the stored document table.
+
+    The state folder holds versioned tables of current documents and of
+    applied ``op_id``s.  A run applies only operations missing from the
+    applied set: the keys they touch are replayed from their exported
+    document through all of their operations (late ones land in order), and
+    their rows replace the old ones in a new version.  A run that stops
+    before writing its version leaves the previous one intact, so the next
+    run resumes from the last applied operation.  Returns the new table.
+    """
+    from tessera.streaming.tables import VersionedTable
+    docs_table = VersionedTable(spark, f"{state_dir}/documents", ["coll", "doc_key"])
+    applied_table = VersionedTable(spark, f"{state_dir}/applied", ["op_id"])
+    applied = applied_table.latest()
+    version = len(docs_table._versions())
+    fresh = ops if applied is None else ops.join(applied, "op_id", "left_anti")
+    touched = fresh.select("coll", "doc_key").distinct()
+    if applied is None:
+        touched = touched.unionByName(base_docs.select("coll", "doc_key")).distinct()
+    touched = materialize(touched)
+    key_ops = ops.join(touched, ["coll", "doc_key"], "left_semi")
+    key_docs = base_docs.join(touched, ["coll", "doc_key"], "left_semi")
+    rebuilt = state_at(version_history(key_docs, key_ops))
+    current = docs_table.latest()
+    merged = rebuilt if current is None else (
+        current.join(touched, ["coll", "doc_key"], "left_anti").unionByName(rebuilt))
+    merged.write.mode("overwrite").parquet(f"{state_dir}/documents/v={version:012d}")
+    applied_table.upsert(fresh.select("op_id").distinct(), version)
+    return docs_table.latest()
+
+
 # ---------------------------------------------------------------------------
 # Queries over current documents.
 
