@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -235,3 +235,73 @@ def test_list_queue_rule_on_made_up_log(spark):
         "args array<string>, dur_us int")
     got = sorted((r["pos"], r["value"]) for r in kv.list_contents(df).collect())
     assert got == [(0, "f"), (1, "e")]
+
+
+def test_keys_alive_hourly(spark, case):
+    data_dir, _ = case
+    rows = load(data_dir)
+    typed = {(r["db"], r["key"]) for r in rows if r["key"] is not None and r["c"] in TYPED}
+    start = 1769907600000000  # 2026-02-01T01:00:00Z
+    hours = [start + i * 3_600_000_000 for i in range(336)]
+    strings = {}
+    want = Counter()
+    i = 0
+    for h in hours:
+        while i < len(rows) and rows[i]["ts_us"] < h:
+            r = rows[i]
+            i += 1
+            k = (r["db"], r["key"])
+            if r["key"] is None or k in typed:
+                continue
+            c, a, ts = r["c"], r["args"], r["ts_us"]
+            cur = strings.get(k)
+            if cur is not None and cur[1] is not None and cur[1] <= ts:
+                strings.pop(k)
+                cur = None
+            if c == "SET":
+                if len(a) == 1:
+                    strings[k] = (a[0], None)
+                elif len(a) == 3 and a[1].upper() == "EX" and re.match(r"^[0-9]+$", a[2]) and int(a[2]) > 0:
+                    strings[k] = (a[0], ts + int(a[2]) * 1_000_000)
+            elif c == "DEL":
+                strings.pop(k, None)
+            elif c in ("INCR", "INCRBY"):
+                d = 1 if c == "INCR" else (_int(a[0]) if len(a) == 1 else None)
+                v = 0 if cur is None else _int(cur[0])
+                if d is not None and v is not None and -(2 ** 63) <= v + d < 2 ** 63:
+                    strings[k] = (str(v + d), None if cur is None else cur[1])
+            elif c == "EXPIRE" and cur is not None:
+                n = _int(a[0]) if len(a) == 1 else None
+                if n is not None:
+                    if n > 0:
+                        strings[k] = (cur[0], ts + n * 1_000_000)
+                    else:
+                        strings.pop(k)
+            elif c == "PERSIST" and cur is not None:
+                strings[k] = (cur[0], None)
+        for (db, key), (_, exp) in strings.items():
+            if exp is None or exp > h:
+                want[(datetime.fromtimestamp(h / 1e6, timezone.utc).replace(tzinfo=None), db,
+                      key.split(":", 1)[0])] += 1
+    expected = sorted(((h, db, ns, n) for (h, db, ns), n in want.items()), key=repr)
+    assert spark_rows(kv.kv_keys_alive_hourly(spark, data_dir)) == expected
+
+
+def test_client_sessions(spark, case):
+    data_dir, _ = case
+    per_client = defaultdict(list)
+    for r in load(data_dir):
+        per_client[r["client"]].append(r)
+    want = []
+    for client, rs in per_client.items():
+        sessions, prev = [], None
+        for r in rs:
+            if prev is None or r["ts_us"] - prev >= 30 * 60 * 1_000_000:
+                sessions.append([])
+            sessions[-1].append(r)
+            prev = r["ts_us"]
+        for s in sessions:
+            keys = {(r["db"], r["key"]) for r in s if r["key"] is not None}
+            want.append((client, s[0]["ts"].replace(tzinfo=None), s[-1]["ts"].replace(tzinfo=None),
+                         len(s), len(keys)))
+    assert spark_rows(kv.kv_client_sessions(spark, data_dir)) == sorted(want, key=repr)
