@@ -313,7 +313,7 @@ def strongly_connected_components(vertices: DataFrame, arcs: DataFrame) -> DataF
 # Ranking and local structure.
 
 def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-7, max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             tol: float = 1e-6, max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """PageRank with dangling mass spread evenly, to a fixed point.
 
     Ranks always sum to one, so the mass of vertices without out-arcs is one
