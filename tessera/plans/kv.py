@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.timeutil import MICROS_PER_SECOND, to_micros
 from tessera.operators.fold import Folder, fold_by_key
+from tessera.operators.iterate import materialize
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
 
@@ -356,6 +357,10 @@ def leaderboards(commands: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("db", "key", "rank", "member", "score")
 
 
+def _hour_bucket(ts: str = "ts") -> Column:
+    return F.date_trunc("hour", ts)
+
+
 def list_contents(commands: DataFrame) -> DataFrame:
     """Final elements of every list key, head first.
 
@@ -363,7 +368,8 @@ def list_contents(commands: DataFrame) -> DataFrame:
     ``i`` in push order survives unless one of the first successful pops took
     it.  With ``X`` the running balance pushes minus pops (starting at 0),
     failed pops total ``max(0, -min X)``, so successful pops are attempts minus
-    that.
+    that.  Running sums are computed per (key, hour) and offset by the totals
+    of earlier hours, so a hot queue is spread over many window partitions.
     """
     keyed = _keyed(commands)
     scope = _keys_of(keyed, ["LPUSH"])
@@ -371,20 +377,33 @@ def list_contents(commands: DataFrame) -> DataFrame:
            .join(scope, ["db", "key"], "left_semi")
            .join(_last_del(keyed, scope), ["db", "key"], "left")
            .filter(F.col("del_at").isNull() | (_order() > F.col("del_at")))
-           .select("db", "key", "ts", "seq", "c", "args"))
-    delta = F.when(F.col("c") == "LPUSH", F.size("args")).otherwise(F.lit(-1))
-    w = Window.partitionBy("db", "key").orderBy("ts", "seq").rowsBetween(
+           .select("db", "key", "ts", "seq", "c", "args", _hour_bucket().alias("b"))
+           .withColumn("delta", F.when(F.col("c") == "LPUSH", F.size("args"))
+                       .otherwise(F.lit(-1)).cast("bigint")))
+    ops = materialize(ops)
+    running = Window.partitionBy("db", "key", "b").orderBy("ts", "seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    balance = ops.withColumn("x", F.sum(delta).over(w))
-    pops = balance.groupBy("db", "key").agg(
-        F.count(F.when(F.col("c") == "RPOP", 1)).alias("attempts"),
-        F.least(F.min("x"), F.lit(0)).alias("min_x"))
-    popped = pops.select("db", "key", (F.col("attempts") + F.col("min_x")).alias("n_popped"))
+    local = ops.withColumn("x", F.sum("delta").over(running))
+    buckets = local.groupBy("db", "key", "b").agg(
+        F.sum("delta").alias("total"), F.min("x").alias("local_min"),
+        F.count(F.when(F.col("c") == "RPOP", 1)).alias("pops"),
+        F.sum(F.when(F.col("c") == "LPUSH", F.col("delta")).otherwise(F.lit(0))).alias("pushed"))
+    earlier = Window.partitionBy("db", "key").orderBy("b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    buckets = (buckets
+               .withColumn("offset", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+               .withColumn("push_offset", F.coalesce(F.sum("pushed").over(earlier), F.lit(0))))
+    popped = (buckets.groupBy("db", "key")
+              .agg(F.sum("pops").alias("attempts"),
+                   F.least(F.min(F.col("offset") + F.col("local_min")), F.lit(0)).alias("min_x"),
+                   F.sum("pushed").alias("n"))
+              .select("db", "key", "n", (F.col("attempts") + F.col("min_x")).alias("n_popped")))
     pushed = (ops.filter(F.col("c") == "LPUSH")
-              .select("db", "key", "ts", "seq", F.posexplode("args").alias("i", "value")))
-    w_push = Window.partitionBy("db", "key").orderBy("ts", "seq", "i")
-    indexed = (pushed.withColumn("idx", F.row_number().over(w_push) - 1)
-               .withColumn("n", F.count("*").over(Window.partitionBy("db", "key"))))
+              .select("db", "key", "b", "ts", "seq", F.posexplode("args").alias("i", "value")))
+    w_push = Window.partitionBy("db", "key", "b").orderBy("ts", "seq", "i")
+    indexed = (pushed.withColumn("local_idx", F.row_number().over(w_push) - 1)
+               .join(buckets.select("db", "key", "b", "push_offset"), ["db", "key", "b"])
+               .withColumn("idx", F.col("local_idx") + F.col("push_offset")))
     return (indexed.join(popped, ["db", "key"])
             .filter(F.col("idx") >= F.col("n_popped"))
             .select("db", "key", (F.col("n") - 1 - F.col("idx")).cast("bigint").alias("pos"),
@@ -461,17 +480,40 @@ def client_peak_minute(commands: DataFrame) -> DataFrame:
 
 
 def client_sessions(commands: DataFrame, idle_minutes: int = 30) -> DataFrame:
-    """Sessions of each client, split at idle periods of ``idle_minutes`` or more."""
-    w = Window.partitionBy("client").orderBy("ts", "seq")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    starts = F.when(F.lag("ts").over(w).isNull() | (gap >= idle_minutes * 60 * MICROS_PER_SECOND),
-                    1).otherwise(0)
-    marked = commands.withColumn("start", starts).withColumn(
-        "session", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    """Sessions of each client, split at idle periods of ``idle_minutes`` or more.
+
+    Gaps are measured inside (client, hour) window partitions, and across
+    hours from each hour's first and last command, so a client with most of
+    the traffic is spread over many partitions.  A session is named by its
+    first command's ts; since session starts only grow, each command's
+    session is the greatest start at or before it.
+    """
+    idle_us = idle_minutes * 60 * MICROS_PER_SECOND
+    rows = materialize(commands.select("client", "ts", "seq", "db", "key",
+                                       _hour_bucket().alias("b")))
+    w = Window.partitionBy("client", "b").orderBy("ts", "seq")
+    local = rows.withColumn("prev", F.lag("ts").over(w))
+    bounds = (rows.groupBy("client", "b").agg(F.max("ts").alias("last_ts"))
+              .withColumn("prev_last", F.lag("last_ts").over(
+                  Window.partitionBy("client").orderBy("b"))))
+    prev = F.coalesce(F.col("prev"), F.col("prev_last"))
+    flagged = (local.join(bounds.select("client", "b", "prev_last"), ["client", "b"])
+               .withColumn("start_ts", F.when(
+                   prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) >= idle_us),
+                   F.col("ts"))))
+    flagged = materialize(flagged)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = (flagged.groupBy("client", "b").agg(F.max("start_ts").alias("bucket_start"))
+              .withColumn("carried", F.max("bucket_start").over(
+                  Window.partitionBy("client").orderBy("b")
+                  .rowsBetween(Window.unboundedPreceding, -1))))
+    assigned = (flagged.withColumn("local_start", F.max("start_ts").over(running))
+                .join(starts.select("client", "b", "carried"), ["client", "b"])
+                .withColumn("session_start", F.coalesce("local_start", "carried")))
     pair = F.when(F.col("key").isNotNull(), F.struct("db", "key"))
-    return (marked.groupBy("client", "session")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count("*").alias("n_cmds"), F.countDistinct(pair).alias("n_keys"))
+    return (assigned.groupBy("client", "session_start")
+            .agg(F.max("ts").alias("session_end"), F.count("*").alias("n_cmds"),
+                 F.countDistinct(pair).alias("n_keys"))
             .select("client", "session_start", "session_end", "n_cmds", "n_keys"))
 
 
