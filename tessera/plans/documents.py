@@ -70,8 +70,10 @@ def load_documents(dump: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataF
     Per key the valid copy on the owning shard wins; without one, the newest
     valid copy, ties to the smaller shard name.
     """
-    rows = dump.dropDuplicates().withColumn("valid", J.is_json_object("body"))
-    quarantine = rows.filter(~F.col("valid")).select("coll", "doc_key", "shard", "body")
+    rows = dump.withColumn("valid", J.is_json_object("body"))
+    quarantine = (rows.filter(~F.col("valid")).select("coll", "doc_key", "shard", "body")
+                  .dropDuplicates())
+    # Exact repeats need no separate pass: the per-key minimum below keeps one.
     valid = route(rows.filter("valid"), chunks)
     owned = F.coalesce(F.col("shard") == F.col("owner"), F.lit(False))
     best = valid.groupBy("coll", "doc_key").agg(F.min(F.struct(
@@ -232,6 +234,7 @@ class VersionFolder(Folder):
         self.coll, self.key = key
         self.state = None
         self.pending = None
+        self.last_op_id = None
         return []
 
     def _emit(self, op_id, op, ts, out):
@@ -242,7 +245,14 @@ class VersionFolder(Folder):
 
     def feed(self, rows):
         out = []
-        for op_id, ts, op, body in zip(rows["op_id"], rows["ts_us"], rows["op"], rows["body"]):
+        # The ordering columns are never null, so they arrive as exact int64
+        # (a nullable id column would arrive as float64).
+        for op_id, ts, op, body in zip(rows["ord_id"], rows["ord_ts"], rows["op"], rows["body"]):
+            if op != "export":
+                # Redelivered copies of an operation arrive next to each other.
+                if op_id == self.last_op_id:
+                    continue
+                self.last_op_id = op_id
             if op == "export":
                 self.state = jsondoc.parse_object(body)
                 self._emit(None, "export", None, out)
@@ -274,6 +284,9 @@ class VersionFolder(Folder):
 def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
     """Every version of every document with its validity interval.
 
+    ``ops`` are valid operations; redelivered copies may be included, as
+    copies share ``(ts, op_id)`` and the replay applies each op_id once.
+
     Columns: coll, doc_key, op_id, op, valid_from, valid_to, deleted, body.
     """
     base = docs.select("coll", "doc_key", F.lit(None).cast("bigint").alias("op_id"),
@@ -642,8 +655,13 @@ class _Sources:
     def ops(self) -> DataFrame:
         return ingest_oplog(self.oplog)[0]
 
+    def valid_rows(self) -> DataFrame:
+        """Valid oplog rows, redelivered copies included (the replay skips them)."""
+        return (validate_oplog_stream(self.oplog).filter(F.col("reason").isNull())
+                .select("op_id", "ts", "shard", "coll", "doc_key", "op", "body"))
+
     def history(self) -> DataFrame:
-        return materialize(version_history(self.docs(), self.ops()))
+        return materialize(version_history(self.docs(), self.valid_rows()))
 
     def current(self) -> DataFrame:
         return state_at(self.history())
