@@ -10,5 +10,5 @@ pairs AS (
   SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS n_posts
   FROM t x JOIN t y ON x.post = y.post AND x.tag < y.tag GROUP BY 1, 2
 )
-SELECT tag_a, tag_b, n_posts, n_posts * p.p / (a.c * b.c) AS lift
-FROM pairs JOIN nt a ON a.tag = tag_a JOIN nt b ON b.tag = tag_b CROSS JOIN p
+SELECT tag_a, tag_b, n_posts, n_posts * (SELECT p FROM p) / (a.c * b.c) AS lift
+FROM pairs JOIN nt a ON a.tag = tag_a JOIN nt b ON b.tag = tag_b
