@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, as an independent statement of results.
+"""SQL statements of job results, kept beside the jobs as an independent check.
 
 Each ``.sql`` file in this package computes one job's result over tables
 registered as views under their export names; the tests run it with DuckDB.

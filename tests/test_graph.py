@@ -169,7 +169,7 @@ def test_strongly_connected_components(spark, case):
     assert spark_rows(graph.strongly_connected_components_query(spark, data_dir)) == want
 
 
-def pagerank_reference(g, d=0.85):
+def pagerank_power_iteration(g, d=0.85):
     idx = {v: i for i, v in enumerate(g.persons)}
     n = len(idx)
     arcs = [(idx[s], idx[t]) for s, t in g.F if s in idx and t in idx]
@@ -193,7 +193,7 @@ def pagerank_reference(g, d=0.85):
 
 def test_pagerank(spark, case):
     data_dir, g = case
-    want = pagerank_reference(g)
+    want = pagerank_power_iteration(g)
     got = {r["node_id"]: r["rank"] for r in graph.pagerank_query(spark, data_dir).collect()}
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-6
@@ -203,7 +203,7 @@ def test_pagerank(spark, case):
 
 def test_influencers(spark, case):
     data_dir, g = case
-    ranks = pagerank_reference(g)
+    ranks = pagerank_power_iteration(g)
     cand = [v for v in g.persons if g.nodes[v]["is_bot"] is not True]
     top = sorted(cand, key=lambda v: (-ranks[v], v))[:20]
     got = graph.influencers_topk(spark, data_dir).orderBy("position").collect()
