@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,8 @@ class StringFolder(Folder):
         self.value = None
         self.expiry = None
         self.live_from = None
+        self.next_reset = None
+        self.first_chunk = True
         return []
 
     def _close(self, at, by_cmd, out):
@@ -108,6 +112,10 @@ class StringFolder(Folder):
 
     def feed(self, rows):
         out = []
+        if self.first_chunk and "row_next_ts" in rows:
+            nxt = rows["row_next_ts"].iloc[0]
+            self.next_reset = None if pd.isna(nxt) else int(nxt)
+        self.first_chunk = False
         for ts, seq, c, args in zip(rows["ts_us"], rows["seq"], rows["c"], rows["args"]):
             ts, seq = int(ts), int(seq)
             args = list(args) if args is not None else []
@@ -154,6 +162,13 @@ class StringFolder(Folder):
 
     def end(self):
         out = []
+        if self.value is not None and self.next_reset is not None:
+            # The segment ends where the key's next SET or DEL fixes a new state.
+            if self.expiry is not None and self.expiry <= self.next_reset:
+                self._close(self.expiry, False, out)
+            else:
+                self._close(self.next_reset, True, out)
+            return out
         if self.value is not None and self.expiry is not None and self.expiry <= self.end_us:
             self._close(self.expiry, False, out)
             self.value, self.expiry = None, None
@@ -172,14 +187,19 @@ def _string_commands(commands: DataFrame) -> DataFrame:
             .select("db", "key", F.unix_micros("ts").alias("ts_us"), "seq", "c", "args"))
 
 
-def _suffix_from_last_reset(cmds: DataFrame) -> DataFrame:
-    """Commands from each key's last state-fixing command (valid SET, or DEL) on."""
+def _is_reset() -> Column:
+    """A command that fixes a string key's state whatever came before: a valid SET, or DEL."""
     valid_set = (F.col("c") == "SET") & (
         (F.size("args") == 1)
-        | ((F.size("args") == 3) & (F.upper(F.col("args")[1]) == "EX")
-           & F.col("args")[2].rlike("^[0-9]+$")
-           & (F.col("args")[2].try_cast("bigint") > 0)))
-    resets = (cmds.filter(valid_set | (F.col("c") == "DEL"))
+        | ((F.size("args") == 3) & (F.upper(F.get(F.col("args"), 1)) == "EX")
+           & F.get(F.col("args"), 2).rlike("^[0-9]+$")
+           & (F.get(F.col("args"), 2).try_cast("bigint") > 0)))
+    return valid_set | (F.col("c") == "DEL")
+
+
+def _suffix_from_last_reset(cmds: DataFrame) -> DataFrame:
+    """Commands from each key's last state-fixing command (valid SET, or DEL) on."""
+    resets = (cmds.filter(_is_reset())
               .groupBy("db", "key").agg(F.max(F.struct("ts_us", "seq")).alias("r")))
     return (cmds.join(resets, ["db", "key"], "left")
               .filter(F.col("r").isNull()
@@ -187,6 +207,44 @@ def _suffix_from_last_reset(cmds: DataFrame) -> DataFrame:
               .drop("r"))
 
 
+def _segments(cmds: DataFrame) -> DataFrame:
+    """Cut each key's commands into segments that start at a state-fixing command.
+
+    A segment replays on its own: its first command fixes the state (or the
+    key starts absent).  Adds ``seg_ts``/``seg_seq`` (the segment's first
+    reset, -1 before any) and ``next_ts`` (ts of the key's next reset, null if
+    none).  Running maxima are taken per (key, hour) and carried across hours
+    from a small per-hour table, so a hot key is cut without one window
+    partition holding all of it.
+    """
+    rows = (cmds.withColumn("b", F.floor(F.col("ts_us") / HOUR_US).cast("bigint"))
+            .withColumn("reset_o", F.when(_is_reset(), F.struct("ts_us", "seq"))))
+    rows = materialize(rows)
+    running = (Window.partitionBy("db", "key", "b").orderBy("ts_us", "seq")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_hour = (rows.groupBy("db", "key", "b")
+                .agg(F.max("reset_o").alias("last_reset"), F.min("reset_o").alias("first_reset")))
+    by_hour = Window.partitionBy("db", "key").orderBy("b")
+    per_hour = (per_hour
+                .withColumn("carried", F.max("last_reset").over(
+                    by_hour.rowsBetween(Window.unboundedPreceding, -1)))
+                .withColumn("next_hour_reset", F.min("first_reset").over(
+                    by_hour.rowsBetween(1, Window.unboundedFollowing))))
+    later = (Window.partitionBy("db", "key", "b").orderBy("ts_us", "seq")
+             .rowsBetween(1, Window.unboundedFollowing))
+    seg = F.coalesce(F.max("reset_o").over(running), F.col("carried"))
+    nxt = F.coalesce(F.min("reset_o").over(later), F.col("next_hour_reset"))
+    cut = (rows.join(per_hour.select("db", "key", "b", "carried", "next_hour_reset"),
+                     ["db", "key", "b"])
+           .withColumn("seg", seg).withColumn("nxt", nxt))
+    # The next reset after a row is the segment's end; all rows of a segment
+    # share it, so take it from the segment's last row via a max.
+    return cut.select("db", "key", "ts_us", "seq", "c", "args",
+                      F.coalesce(F.col("seg.ts_us"), F.lit(-1)).alias("seg_ts"),
+                      F.coalesce(F.col("seg.seq"), F.lit(-1)).alias("seg_seq"),
+                      F.col("nxt.ts_us").alias("row_next_ts"))
+
+
 def string_state(commands: DataFrame, end: str = END) -> DataFrame:
     """Final value and expiry of every live string key at ``end``."""
     cmds = _suffix_from_last_reset(_string_commands(commands))
@@ -201,6 +259,14 @@ def _string_fold(cmds: DataFrame, emit: str, schema: str) -> DataFrame:
                        lambda: StringFolder(end_us, emit), schema)
 
 
+def _segment_fold(commands: DataFrame, emit: str, schema: str) -> DataFrame:
+    """Fold every segment of every string key on its own (see :func:`_segments`)."""
+    end_us = to_micros(END)
+    return fold_by_key(_segments(_string_commands(commands)),
+                       ["db", "key", "seg_ts", "seg_seq"], ["ts_us", "seq"],
+                       lambda: StringFolder(end_us, emit), schema)
+
+
 def aof_rewrite(state: DataFrame) -> DataFrame:
     """The shortest log rebuilding the string state: one SET per live key."""
     millis = F.floor(F.unix_micros("expire_at") / 1000).cast("bigint").cast("string")
@@ -211,8 +277,8 @@ def aof_rewrite(state: DataFrame) -> DataFrame:
 
 def live_intervals(commands: DataFrame) -> DataFrame:
     """Periods in which each string key was live: (db, key, live_from_us, end_us, end_by_cmd)."""
-    return _string_fold(_string_commands(commands), "intervals",
-                        "db int, key string, live_from_us bigint, end_us bigint, end_by_cmd boolean")
+    return _segment_fold(commands, "intervals",
+                         "db int, key string, live_from_us bigint, end_us bigint, end_by_cmd boolean")
 
 
 def keys_alive_hourly(commands: DataFrame, hours_from: str = HOURS_FROM,
@@ -236,8 +302,7 @@ def keys_alive_hourly(commands: DataFrame, hours_from: str = HOURS_FROM,
 
 def get_outcomes(commands: DataFrame) -> DataFrame:
     """Hit or miss of every GET on a string-scope key (db, key, seq, hit)."""
-    return _string_fold(_string_commands(commands), "gets",
-                        "db int, key string, seq bigint, hit boolean")
+    return _segment_fold(commands, "gets", "db int, key string, seq bigint, hit boolean")
 
 
 def cache_hit_ratio(commands: DataFrame) -> DataFrame:
@@ -250,14 +315,14 @@ def cache_hit_ratio(commands: DataFrame) -> DataFrame:
 
 def error_commands(commands: DataFrame) -> DataFrame:
     """Commands that fail under the replay rules, with the reason."""
-    counters = (_string_fold(_string_commands(commands), "failures", "seq bigint, reason string")
+    counters = (_segment_fold(commands, "failures", "seq bigint, reason string")
                 .filter(F.col("reason") == "not_integer"))
     keyed = normalized(commands)
     set_ok = ((F.size("args") == 1)
-              | ((F.size("args") == 3) & (F.upper(F.col("args")[1]) == "EX")
-                 & F.col("args")[2].rlike("^[0-9]+$")
-                 & (F.col("args")[2].try_cast("bigint") > 0)))
-    score_ok = F.col("args")[0].rlike(DECIMAL_PATTERN)
+              | ((F.size("args") == 3) & (F.upper(F.get(F.col("args"), 1)) == "EX")
+                 & F.get(F.col("args"), 2).rlike("^[0-9]+$")
+                 & (F.get(F.col("args"), 2).try_cast("bigint") > 0)))
+    score_ok = F.get(F.col("args"), 0).rlike(DECIMAL_PATTERN)
     stateless = keyed.select("seq", F.when(
         (F.col("c") == "SET") & ~set_ok, "syntax").when(
         (F.col("c") == "HSET") & ((F.size("args") == 0) | (F.size("args") % 2 == 1)), "syntax").when(
@@ -331,11 +396,11 @@ def sorted_set_scores(commands: DataFrame) -> DataFrame:
     keyed = _keyed(commands)
     scope = _keys_of(keyed, ["ZADD", "ZINCRBY"])
     ops = (keyed.filter(F.col("c").isin("ZADD", "ZINCRBY") & (F.size("args") == 2)
-                        & F.col("args")[0].rlike(DECIMAL_PATTERN))
+                        & F.get(F.col("args"), 0).rlike(DECIMAL_PATTERN))
            .join(scope, ["db", "key"], "left_semi")
-           .select("db", "key", F.col("args")[1].alias("member"), _order().alias("o"),
+           .select("db", "key", F.get(F.col("args"), 1).alias("member"), _order().alias("o"),
                    (F.col("c") == "ZADD").alias("is_set"),
-                   F.col("args")[0].cast("double").alias("amount")))
+                   F.get(F.col("args"), 0).cast("double").alias("amount")))
     ops = ops.join(_last_del(keyed, scope), ["db", "key"], "left").filter(
         F.col("del_at").isNull() | (F.col("o") > F.col("del_at")))
     base = (ops.filter("is_set").groupBy("db", "key", "member")
