@@ -76,7 +76,7 @@ def _expiry_micros() -> F.Column:
 
 def compact(cells: DataFrame, now: str = COMPACTION_NOW,
             grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Merge all replicas' rows into one compacted table at ``now``.
+    """Merge all replicas' rows written by ``now`` into one compacted table.
 
     Live cells stay cells; expired cells become tombstones dated at their
     expiry; cell, row and partition tombstones older than the grace period
@@ -84,6 +84,9 @@ def compact(cells: DataFrame, now: str = COMPACTION_NOW,
     """
     now_us = to_micros(now)
     purge_before = now_us - grace_seconds * MICROS_PER_SECOND
+    # A compaction at ``now`` sees only what was written by then, so it agrees
+    # with a read at the same instant.
+    cells = cells.filter(F.col("write_ts") <= now_us)
     resolved = resolve_cells(cells).withColumn(
         "expiry_us", F.when(F.col("ttl").isNotNull(), _expiry_micros()))
     live = ~F.col("is_tomb") & ~F.col("shadowed")
@@ -234,7 +237,7 @@ def quorum_lag(cells: DataFrame) -> DataFrame:
         F.when(~(F.col("is_tomb") | F.col("shadowed")), F.col("value")).alias("value"),
         F.when(~F.col("shadowed"), F.col("write_ts")).alias("write_ts"))
     agree = F.when(F.col("deleted"), F.col("n_deleted")).otherwise(
-        ~F.col("n_deleted") & (F.col("n_value") == F.col("value")))
+        ~F.col("n_deleted") & F.col("n_value").eqNullSafe(F.col("value")))
     counts = (merged.join(per_node, ["pk", "ck", "col"])
               .groupBy("pk", "ck", "col")
               .agg(F.count(F.when(agree, 1)).cast("int").alias("n_agree")))

@@ -1,8 +1,9 @@
 -- Compacted cell table at 2026-02-15T00:00:00Z (1771113600000000 us) with a
--- ten-day tombstone grace period (864000000000 us).
-WITH d AS (
+-- ten-day tombstone grace period (864000000000 us); writes after that instant are unseen.
+WITH src AS (SELECT * FROM cell_dump WHERE write_ts <= 1771113600000000),
+d AS (
   SELECT pk, ck, col, write_ts, kind = 'tombstone' AS is_tomb, value, ttl
-  FROM cell_dump
+  FROM src
   WHERE kind IN ('cell', 'tombstone') AND col IS NOT NULL AND ck IS NOT NULL
 ), w AS (
   SELECT * FROM (
@@ -13,9 +14,9 @@ WITH d AS (
     FROM d) t
   WHERE rn = 1
 ), rt AS (
-  SELECT pk, ck, max(write_ts) AS rt FROM cell_dump WHERE kind = 'row_tombstone' GROUP BY pk, ck
+  SELECT pk, ck, max(write_ts) AS rt FROM src WHERE kind = 'row_tombstone' GROUP BY pk, ck
 ), pt AS (
-  SELECT pk, max(write_ts) AS pt FROM cell_dump WHERE kind = 'partition_tombstone' GROUP BY pk
+  SELECT pk, max(write_ts) AS pt FROM src WHERE kind = 'partition_tombstone' GROUP BY pk
 ), r AS (
   SELECT w.pk, w.ck, w.col, w.write_ts, w.is_tomb, w.value, w.ttl,
          NOT w.is_tomb AND (coalesce(rt.rt >= w.write_ts, false)
@@ -39,9 +40,9 @@ FROM k
 WHERE live OR deletion_us > 1771113600000000 - 864000000000
 UNION ALL
 SELECT pk, timezone('UTC', ck), NULL, 'row_tombstone', NULL, max(write_ts), NULL
-FROM cell_dump WHERE kind = 'row_tombstone' GROUP BY pk, ck
+FROM src WHERE kind = 'row_tombstone' GROUP BY pk, ck
 HAVING max(write_ts) > 1771113600000000 - 864000000000
 UNION ALL
 SELECT pk, NULL, NULL, 'partition_tombstone', NULL, max(write_ts), NULL
-FROM cell_dump WHERE kind = 'partition_tombstone' GROUP BY pk
+FROM src WHERE kind = 'partition_tombstone' GROUP BY pk
 HAVING max(write_ts) > 1771113600000000 - 864000000000
