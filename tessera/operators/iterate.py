@@ -3,8 +3,8 @@
 Every round of an iterative plan adds to its lineage; without a cut the
 plans grow until planning dominates and a lost executor recomputes every
 earlier round.  Each round is therefore checkpointed into the cluster's
-shared folder (``spark.checkpoint.dir``).  The round is cached while the
-checkpoint is written, so it is computed once rather than twice.
+shared folder (``spark.checkpoint.dir``); writing the checkpoint reuses the
+round's shuffle outputs, so only its last stage runs twice.
 """
 
 from __future__ import annotations
@@ -17,8 +17,4 @@ from tessera.session import shared_dir
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared folder, cutting its lineage."""
     shared_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)

@@ -321,12 +321,17 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = DAMPING,
     subquery of the same job.  Iterates until no rank changed by more than
     ``tol`` relative to its value over ``check_every`` rounds.
     """
-    v = materialize(vertices.select("node_id").distinct())
+    v = materialize(vertices.select("node_id").distinct().repartition("node_id"))
     n = v.count()
     a = (arcs.join(v.withColumnRenamed("node_id", "src"), "src", "left_semi")
          .join(v.withColumnRenamed("node_id", "dst"), "dst", "left_semi"))
     out = a.groupBy("src").agg(F.count("*").alias("out"))
-    weighted = materialize(a.join(out, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")))
+    # Arcs are hash-partitioned on their source like the vertices, so once the
+    # rank vector outgrows a broadcast, the join of a round can reuse the arcs'
+    # partitioning and shuffle only the map-side combined contributions.
+    weighted = materialize(a.join(out, "src")
+                           .select("src", "dst", (1.0 / F.col("out")).alias("w"))
+                           .repartition("src"))
     rank = materialize(v.select("node_id", F.lit(1.0 / n).alias("rank")))
     previous = rank
     for i in range(1, max_iter + 1):
