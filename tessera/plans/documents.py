@@ -18,6 +18,8 @@ whose size is checked before it is broadcast.
 
 from __future__ import annotations
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from tessera.functions.timeutil import MICROS_PER_SECOND, floor_div, to_micros,
 from tessera.operators.fold import Folder, fold_by_key
 from tessera.operators.iterate import materialize
 from tessera.operators.latest import newest_per_key
+from tessera.operators.ordered import running_extremes
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
 
@@ -37,6 +40,9 @@ TTL_NOW = "2026-02-15T00:00:00Z"
 OPS = ("insert", "update", "replace", "delete")
 USERS, ORDERS, PRODUCTS, SESSIONS = "shop.users", "shop.orders", "shop.products", "shop.sessions"
 MAX_BROADCAST_CHUNKS = 1_000_000
+HOUR_US = 3_600_000_000
+# Ordering value of an exported version: before every operation.
+FIRST_ORDER = -(2 ** 62)
 OVERSIZED_BYTES = 16_384
 
 
@@ -223,18 +229,23 @@ HISTORY_SCHEMA = ("coll string, doc_key string, op_id bigint, op string, valid_f
 
 
 class VersionFolder(Folder):
-    """Replays one document: its exported version first, then operations in order.
-
-    Each emitted version is held back until the next one fixes its
-    ``valid_to``; skipped operations (updates that cannot apply, updates and
-    deletes of absent documents) emit nothing.
+    """Replays one segment of one document (see :func:`version_history`).
+
+    A segment starts at the exported version or at an insert, replace or
+    delete, whose outcome does not depend on earlier operations; later
+    updates apply in order.  Each emitted version is held back until the next
+    one fixes its ``valid_to``; the segment's last version ends where the
+    next emitted version of the key begins.  Skipped operations (updates that
+    cannot apply, updates and deletes of absent documents) emit nothing.
     """
 
     def start(self, key):
-        self.coll, self.key = key
+        self.coll, self.key = key[0], key[1]
         self.state = None
         self.pending = None
         self.last_op_id = None
+        self.next_reset = None
+        self.next_insert = None
         return []
 
     def _emit(self, op_id, op, ts, out):
@@ -245,9 +256,15 @@ class VersionFolder(Folder):
 
     def feed(self, rows):
         out = []
+        # Every row of a segment carries the same following resets; the last
+        # row's values are the ones not disturbed by copies of the first.
+        last_reset, last_insert = rows["next_reset_ts"].iloc[-1], rows["next_insert_ts"].iloc[-1]
+        self.next_reset = None if pd.isna(last_reset) else int(last_reset)
+        self.next_insert = None if pd.isna(last_insert) else int(last_insert)
         # The ordering columns are never null, so they arrive as exact int64
         # (a nullable id column would arrive as float64).
-        for op_id, ts, op, body in zip(rows["ord_id"], rows["ord_ts"], rows["op"], rows["body"]):
+        for op_id, ts, op, body, present in zip(rows["ord_id"], rows["ord_ts"], rows["op"],
+                                                rows["body"], rows["present_before"]):
             if op != "export":
                 # Redelivered copies of an operation arrive next to each other.
                 if op_id == self.last_op_id:
@@ -260,7 +277,7 @@ class VersionFolder(Folder):
             if op in ("insert", "replace"):
                 self.state = jsondoc.parse_object(body)
             elif op == "delete":
-                if self.state is None:
+                if not present:
                     continue
                 self.state = None
             elif op == "update":
@@ -278,7 +295,9 @@ class VersionFolder(Folder):
     def end(self):
         if self.pending is None:
             return []
-        return [self.pending[:5] + (None,) + self.pending[5:]]
+        deleted = self.pending[5]
+        valid_to = self.next_insert if deleted else self.next_reset
+        return [self.pending[:5] + (valid_to,) + self.pending[5:]]
 
 
 def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
@@ -286,8 +305,14 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
 
     ``ops`` are valid operations; redelivered copies may be included, as
     copies share ``(ts, op_id)`` and the replay applies each op_id once.
-
     Columns: coll, doc_key, op_id, op, valid_from, valid_to, deleted, body.
+
+    Each key's operations are cut into segments at inserts, replaces and
+    deletes, and the segments are replayed independently, so a document that
+    receives a large share of all operations is spread over many tasks.  What
+    a segment needs from the rest of its key (whether the document existed
+    before a delete, where the next version begins) comes from running
+    extremes over hour buckets (:mod:`tessera.operators.ordered`).
     """
     base = docs.select("coll", "doc_key", F.lit(None).cast("bigint").alias("op_id"),
                        F.lit(None).cast("bigint").alias("ts_us"), F.lit("export").alias("op"),
@@ -295,10 +320,35 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
     changes = ops.select("coll", "doc_key", "op_id", F.unix_micros("ts").alias("ts_us"), "op",
                          "body")
     rows = (base.unionByName(changes)
-            .withColumn("ord_ts", F.coalesce("ts_us", F.lit(-(2 ** 62))))
+            .withColumn("ord_ts", F.coalesce("ts_us", F.lit(FIRST_ORDER)))
             .withColumn("ord_id", F.coalesce("op_id", F.lit(-1))))
-    folded = fold_by_key(rows, ["coll", "doc_key"], ["ord_ts", "ord_id"], VersionFolder,
-                         HISTORY_SCHEMA)
+    o = F.struct("ord_ts", "ord_id")
+    is_insert = F.col("op").isin("insert", "replace")
+    is_reset = is_insert | (F.col("op") == "delete")
+    cut = running_extremes(
+        rows, ["coll", "doc_key"], ["ord_ts", "ord_id"],
+        F.floor(F.col("ord_ts") / HOUR_US).cast("bigint"),
+        [("seg", F.when(is_reset, o), "max_upto"),
+         ("next_reset", F.when(is_reset, o), "min_after"),
+         ("next_insert", F.when(is_insert, o), "min_after"),
+         ("last_insert", F.when(is_insert, o), "max_before"),
+         ("last_delete", F.when(F.col("op") == "delete", o), "max_before"),
+         ("exported", F.when(F.col("op") == "export", o), "max_before")])
+    present_before = (
+        F.when(F.col("last_insert").isNull() & F.col("last_delete").isNull(),
+               F.col("exported").isNotNull())
+        .when(F.col("last_delete").isNull(), F.lit(True))
+        .when(F.col("last_insert").isNull(), F.lit(False))
+        .otherwise(F.col("last_insert") > F.col("last_delete")))
+    prepared = cut.select(
+        "coll", "doc_key", "ord_ts", "ord_id", "op", "body",
+        F.coalesce(F.col("seg.ord_ts"), F.lit(FIRST_ORDER)).alias("seg_ts"),
+        F.coalesce(F.col("seg.ord_id"), F.lit(-2)).alias("seg_id"),
+        F.col("next_reset.ord_ts").alias("next_reset_ts"),
+        F.col("next_insert.ord_ts").alias("next_insert_ts"),
+        present_before.alias("present_before"))
+    folded = fold_by_key(prepared, ["coll", "doc_key", "seg_ts", "seg_id"], ["ord_ts", "ord_id"],
+                         VersionFolder, HISTORY_SCHEMA)
     return folded.select("coll", "doc_key", "op_id", "op",
                          F.timestamp_micros("valid_from_us").alias("valid_from"),
                          F.timestamp_micros("valid_to_us").alias("valid_to"),

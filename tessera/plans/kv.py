@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tessera.functions.timeutil import MICROS_PER_SECOND, to_micros
 from tessera.operators.fold import Folder, fold_by_key
 from tessera.operators.iterate import materialize
+from tessera.operators.ordered import running_extremes
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
 
@@ -212,33 +213,15 @@ def _segments(cmds: DataFrame) -> DataFrame:
 
     A segment replays on its own: its first command fixes the state (or the
     key starts absent).  Adds ``seg_ts``/``seg_seq`` (the segment's first
-    reset, -1 before any) and ``next_ts`` (ts of the key's next reset, null if
-    none).  Running maxima are taken per (key, hour) and carried across hours
-    from a small per-hour table, so a hot key is cut without one window
-    partition holding all of it.
+    reset, -1 before any) and ``row_next_ts`` (ts of the key's next reset,
+    null if none).  The running extremes are computed per (key, hour), so a
+    hot key is cut without one window partition holding all of it.
     """
-    rows = (cmds.withColumn("b", F.floor(F.col("ts_us") / HOUR_US).cast("bigint"))
-            .withColumn("reset_o", F.when(_is_reset(), F.struct("ts_us", "seq"))))
-    rows = materialize(rows)
-    running = (Window.partitionBy("db", "key", "b").orderBy("ts_us", "seq")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    per_hour = (rows.groupBy("db", "key", "b")
-                .agg(F.max("reset_o").alias("last_reset"), F.min("reset_o").alias("first_reset")))
-    by_hour = Window.partitionBy("db", "key").orderBy("b")
-    per_hour = (per_hour
-                .withColumn("carried", F.max("last_reset").over(
-                    by_hour.rowsBetween(Window.unboundedPreceding, -1)))
-                .withColumn("next_hour_reset", F.min("first_reset").over(
-                    by_hour.rowsBetween(1, Window.unboundedFollowing))))
-    later = (Window.partitionBy("db", "key", "b").orderBy("ts_us", "seq")
-             .rowsBetween(1, Window.unboundedFollowing))
-    seg = F.coalesce(F.max("reset_o").over(running), F.col("carried"))
-    nxt = F.coalesce(F.min("reset_o").over(later), F.col("next_hour_reset"))
-    cut = (rows.join(per_hour.select("db", "key", "b", "carried", "next_hour_reset"),
-                     ["db", "key", "b"])
-           .withColumn("seg", seg).withColumn("nxt", nxt))
-    # The next reset after a row is the segment's end; all rows of a segment
-    # share it, so take it from the segment's last row via a max.
+    reset_o = F.when(_is_reset(), F.struct("ts_us", "seq"))
+    cut = running_extremes(
+        materialize(cmds), ["db", "key"], ["ts_us", "seq"],
+        F.floor(F.col("ts_us") / HOUR_US).cast("bigint"),
+        [("seg", reset_o, "max_upto"), ("nxt", reset_o, "min_after")])
     return cut.select("db", "key", "ts_us", "seq", "c", "args",
                       F.coalesce(F.col("seg.ts_us"), F.lit(-1)).alias("seg_ts"),
                       F.coalesce(F.col("seg.seq"), F.lit(-1)).alias("seg_seq"),
