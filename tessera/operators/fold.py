@@ -21,15 +21,16 @@ from tessera.operators.frames import flat_fields, typed_frame
 class Folder:
     """A per-key state machine.  Subclasses override the three hooks.
 
-    ``start`` begins a key, ``feed`` consumes the key's next rows (a pandas
-    frame in order) and ``end`` closes the key; each returns output rows as a
-    list of tuples in the output schema's column order.
+    ``start`` begins a key, ``feed`` consumes the key's next rows in order (a
+    dict of column name to list of values) and ``end`` closes the key; each
+    returns output rows as a list of tuples in the output schema's column
+    order.
     """
 
     def start(self, key: tuple) -> list[tuple]:
         return []
 
-    def feed(self, rows: pd.DataFrame) -> list[tuple]:
+    def feed(self, rows: dict) -> list[tuple]:
         return []
 
     def end(self) -> list[tuple]:
@@ -44,28 +45,35 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], make_f
     prepared = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
     names = [name for name, _ in flat_fields(schema)]
 
+    def frame(out: list[tuple]) -> pd.DataFrame:
+        return typed_frame({n_: [r[i] for r in out] for i, n_ in enumerate(names)}, schema)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         folder = make_folder()
         current = None
         for pdf in batches:
             out: list[tuple] = []
-            if len(pdf):
-                key_frame = pdf[keys]
-                change = key_frame.ne(key_frame.shift()).any(axis=1)
-                group_id = change.cumsum()
-                for _, chunk in pdf.groupby(group_id, sort=False):
-                    key = tuple(chunk.iloc[0][k] for k in keys)
-                    if key != current:
-                        if current is not None:
-                            out += folder.end()
-                        out += folder.start(key)
-                        current = key
-                    out += folder.feed(chunk)
+            columns = {c: pdf[c].tolist() for c in pdf.columns}
+            key_rows = list(zip(*[columns[k] for k in keys]))
+            size = len(key_rows)
+            begin = 0
+            while begin < size:
+                key = key_rows[begin]
+                stop = begin + 1
+                while stop < size and key_rows[stop] == key:
+                    stop += 1
+                if key != current:
+                    if current is not None:
+                        out += folder.end()
+                    out += folder.start(key)
+                    current = key
+                out += folder.feed({c: v[begin:stop] for c, v in columns.items()})
+                begin = stop
             if out:
-                yield typed_frame({n_: [r[i] for r in out] for i, n_ in enumerate(names)}, schema)
+                yield frame(out)
         if current is not None:
             out = folder.end()
             if out:
-                yield typed_frame({n_: [r[i] for r in out] for i, n_ in enumerate(names)}, schema)
+                yield frame(out)
 
     return prepared.mapInPandas(run, schema)

@@ -31,16 +31,24 @@ _KINDS = {
 def running_extremes(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                      specs: Sequence[tuple[str, Column, str]]) -> DataFrame:
     """Add one column per ``(name, value, kind)``; kind is ``max_upto``,
-    ``max_before`` or ``min_after`` (nulls are ignored)."""
+    ``max_before`` or ``min_after`` (nulls are ignored).
+
+    One shuffle places rows by (key, bucket) for the in-bucket windows; the
+    per-bucket summary is aggregated on that same placement, and only the
+    small summary moves to carry values between buckets.
+    """
     keys = list(keys)
     rows = df.withColumn("_bucket", bucket)
     for name, value, _ in specs:
         rows = rows.withColumn(f"_v_{name}", value)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    summary_aggs = []
     for name, _, kind in specs:
-        agg, _, _ = _KINDS[kind]
+        agg, frame, _ = _KINDS[kind]
         fn = F.max if agg == "max" else F.min
+        rows = rows.withColumn(f"_l_{name}", fn(f"_v_{name}").over(in_bucket.rowsBetween(*frame)))
+    summary_aggs = []
+    for name, _, kind in specs:
+        fn = F.max if _KINDS[kind][0] == "max" else F.min
         summary_aggs.append(fn(f"_v_{name}").alias(f"_s_{name}"))
     summary = rows.groupBy(*keys, "_bucket").agg(*summary_aggs)
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
@@ -54,10 +62,7 @@ def running_extremes(df: DataFrame, keys: Sequence[str], order: Sequence[str], b
     rows = rows.join(summary.select(*keys, "_bucket", *[f"_c_{n}" for n, _, _ in specs]),
                      [*keys, "_bucket"])
     for name, _, kind in specs:
-        agg, frame, _ = _KINDS[kind]
-        fn = F.max if agg == "max" else F.min
-        local = fn(f"_v_{name}").over(in_bucket.rowsBetween(*frame))
-        combine = F.greatest if agg == "max" else F.least
-        rows = rows.withColumn(name, combine(local, F.col(f"_c_{name}")))
-    drop = ["_bucket"] + [f"_v_{n}" for n, _, _ in specs] + [f"_c_{n}" for n, _, _ in specs]
+        combine = F.greatest if _KINDS[kind][0] == "max" else F.least
+        rows = rows.withColumn(name, combine(F.col(f"_l_{name}"), F.col(f"_c_{name}")))
+    drop = ["_bucket"] + [f"_{p}_{n}" for n, _, _ in specs for p in ("v", "l", "c")]
     return rows.drop(*drop)

@@ -258,7 +258,7 @@ class VersionFolder(Folder):
         out = []
         # Every row of a segment carries the same following resets; the last
         # row's values are the ones not disturbed by copies of the first.
-        last_reset, last_insert = rows["next_reset_ts"].iloc[-1], rows["next_insert_ts"].iloc[-1]
+        last_reset, last_insert = rows["next_reset_ts"][-1], rows["next_insert_ts"][-1]
         self.next_reset = None if pd.isna(last_reset) else int(last_reset)
         self.next_insert = None if pd.isna(last_insert) else int(last_insert)
         # The ordering columns are never null, so they arrive as exact int64

@@ -114,7 +114,7 @@ class StringFolder(Folder):
     def feed(self, rows):
         out = []
         if self.first_chunk and "row_next_ts" in rows:
-            nxt = rows["row_next_ts"].iloc[0]
+            nxt = rows["row_next_ts"][0]
             self.next_reset = None if pd.isna(nxt) else int(nxt)
         self.first_chunk = False
         for ts, seq, c, args in zip(rows["ts_us"], rows["seq"], rows["c"], rows["args"]):
