@@ -624,6 +624,18 @@ def sweep_expired(state: DataFrame, now: str = TTL_NOW) -> DataFrame:
     return state.join(gone, ["coll", "doc_key"], "left_anti")
 
 
+def write_email_index(current: DataFrame, out_dir: str) -> DataFrame:
+    """Build the e-mail index and write it, clustered by address, as a table."""
+    email_index(current).repartitionByRange("email").write.mode("overwrite").parquet(out_dir)
+    return current.sparkSession.read.parquet(out_dir)
+
+
+def write_swept_documents(state: DataFrame, out_dir: str, now: str = TTL_NOW) -> DataFrame:
+    """Write the document table without the sessions expired at ``now``."""
+    sweep_expired(state, now).write.mode("overwrite").parquet(out_dir)
+    return state.sparkSession.read.parquet(out_dir)
+
+
 def dangling_references(current: DataFrame) -> DataFrame:
     """References from orders and sessions to users or products that do not exist."""
     v = J.as_variant("body")

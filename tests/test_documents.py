@@ -356,3 +356,20 @@ def test_jsondoc_rules():
     assert jsondoc.field_types({"_id": {"$oid": "x"}, "i": [{"p": 1}, {"p": "2"}]}) == {
         ("_id", "objectid"), ("i", "array"), ("i[]", "object"), ("i[].p", "number"),
         ("i[].p", "string")}
+
+
+def test_writers_round_trip(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    src = D._Sources(spark, data_dir)
+    current = src.current()
+    index = D.write_email_index(current, str(tmp_path / "email_index"))
+    assert sorted(map(tuple, index.collect())) == sorted(map(tuple, D.email_index(current).collect()))
+    state = D.state_at(src.history(), D.TTL_NOW)
+    swept = D.write_swept_documents(state, str(tmp_path / "swept"))
+    expired = {r["doc_key"] for r in D.expired_sessions(state).collect()}
+    kept = {(r["coll"], r["doc_key"]) for r in swept.collect()}
+    assert kept == {(r["coll"], r["doc_key"]) for r in state.collect()} - {
+        ("shop.sessions", k) for k in expired}
+    docs, quarantine = D.load_documents(src.dump, src.chunks)
+    D.write_documents(docs, quarantine, str(tmp_path / "loaded"))
+    assert spark.read.parquet(str(tmp_path / "loaded" / "documents")).count() == docs.count()
