@@ -373,3 +373,38 @@ def test_writers_round_trip(spark, tmp_path):
     docs, quarantine = D.load_documents(src.dump, src.chunks)
     D.write_documents(docs, quarantine, str(tmp_path / "loaded"))
     assert spark.read.parquet(str(tmp_path / "loaded" / "documents")).count() == docs.count()
+
+
+def test_version_history_rows(spark, case):
+    data_dir, s = case
+    history = defaultdict(list)
+    state = {}
+    for k, (r, _) in s.loaded().items():
+        state[k] = strict(r["body"])
+        history[k].append([None, "export", None, False, canon(state[k])])
+    for r in sorted(s.valid_ops().values(), key=lambda r: (_us(r["ts"]), r["op_id"])):
+        k = (r["coll"], r["doc_key"])
+        cur = state.get(k)
+        if r["op"] in ("insert", "replace"):
+            state[k] = strict(r["body"])
+        elif r["op"] == "delete":
+            if cur is None:
+                continue
+            state.pop(k)
+        else:
+            new = None if cur is None else update(cur, strict(r["body"]))
+            if new is None:
+                continue
+            state[k] = new
+        ts = r["ts"].replace(tzinfo=None)
+        history[k].append([r["op_id"], r["op"], ts, k not in state,
+                           canon(state[k]) if k in state else None])
+    want = []
+    for (coll, key), rows in history.items():
+        for i, (op_id, op, ts, deleted, body) in enumerate(rows):
+            nxt = rows[i + 1][2] if i + 1 < len(rows) else None
+            want.append((coll, key, op_id, op, ts, nxt, deleted, body))
+    got = [(r["coll"], r["doc_key"], r["op_id"], r["op"], r["valid_from"], r["valid_to"],
+            r["deleted"], None if r["body"] is None else canon(strict(r["body"])))
+           for r in D.doc_version_history(spark, data_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
