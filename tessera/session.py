@@ -64,5 +64,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def library_on_workers(spark: SparkSession) -> None:
+    """Let local Python workers import this library from its source folder.
+
+    Grouped-map and pandas functions are pickled by reference to their
+    module, so workers must be able to import ``tessera``.  On a cluster the
+    package is installed or shipped with ``--py-files``; in local mode its
+    source folder is added to the workers' ``PYTHONPATH``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    import tessera
+    root = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = root + (os.pathsep + current if current else "")
+
+
 def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
