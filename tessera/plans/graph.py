@@ -115,6 +115,26 @@ def degrees(rels: DataFrame) -> DataFrame:
                  F.sum("i").cast("bigint").alias("in_degree")))
 
 
+def degree_histogram(rels: DataFrame) -> DataFrame:
+    """Nodes per relationship type, direction and power-of-two degree bucket.
+
+    A bucket ``b`` holds degrees in ``[2^b, 2^(b+1))``; the tail shows how
+    skewed each relationship type is before choosing a join strategy.
+    Columns: rel, direction ('out' or 'in'), bucket, min_degree, n_nodes,
+    max_degree.
+    """
+    d = degrees(rels)
+    ends = (d.select("rel", F.lit("out").alias("direction"), F.col("out_degree").alias("degree"))
+            .unionByName(d.select("rel", F.lit("in").alias("direction"),
+                                  F.col("in_degree").alias("degree")))
+            .filter(F.col("degree") > 0))
+    bucket = F.floor(F.log2("degree")).cast("int")
+    return (ends.groupBy("rel", "direction", bucket.alias("bucket"))
+            .agg(F.count("*").alias("n_nodes"), F.max("degree").alias("max_degree"))
+            .withColumn("min_degree", F.expr("shiftleft(CAST(1 AS BIGINT), bucket)"))
+            .select("rel", "direction", "bucket", "min_degree", "n_nodes", "max_degree"))
+
+
 def quality_report(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Every (edge_id, problem) over the raw relationship export."""
     ids = nodes.select("node_id").distinct()
@@ -662,3 +682,7 @@ def influencers_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     n, rels = _clean(spark, data_dir)
     arcs = materialize(follow_arcs(rels))
     return influencers(n, arcs, pagerank(persons(n), arcs))
+
+
+def degree_histogram_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return degree_histogram(_clean(spark, data_dir)[1])

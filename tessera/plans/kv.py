@@ -573,6 +573,45 @@ def distinct_keys_daily(commands: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("key", rsd).cast("double").alias("est_keys")))
 
 
+# Fixed per-entry overheads (bytes) used by the memory estimate: a key entry,
+# a hash field, a list element, a set member and a sorted-set member (which
+# also stores an 8-byte score).
+KEY_OVERHEAD, FIELD_OVERHEAD, ELEMENT_OVERHEAD, MEMBER_OVERHEAD, SCORE_BYTES = 48, 16, 16, 16, 8
+
+
+def memory_estimate(commands: DataFrame) -> DataFrame:
+    """Approximate bytes of the final keyspace per database and namespace.
+
+    Sums UTF-8 lengths of keys and stored payloads from every type's replay,
+    plus fixed per-entry overheads; a capacity-planning view of what a
+    restart from the log would load.
+    """
+    blen = lambda c: F.octet_length(c).cast("bigint")
+    strings = string_state(commands).select(
+        "db", "key", F.lit("string").alias("type"), (blen("value")).alias("payload"),
+        F.lit(1).cast("bigint").alias("entries"))
+    hashes = hash_fields(commands).select(
+        "db", "key", F.lit("hash").alias("type"),
+        (blen("field") + blen("value") + FIELD_OVERHEAD).alias("payload"),
+        F.lit(1).cast("bigint").alias("entries"))
+    lists = list_contents(commands).select(
+        "db", "key", F.lit("list").alias("type"), (blen("value") + ELEMENT_OVERHEAD).alias("payload"),
+        F.lit(1).cast("bigint").alias("entries"))
+    sets = set_members(commands).select(
+        "db", "key", F.lit("set").alias("type"), (blen("member") + MEMBER_OVERHEAD).alias("payload"),
+        F.lit(1).cast("bigint").alias("entries"))
+    zsets = sorted_set_scores(commands).select(
+        "db", "key", F.lit("zset").alias("type"),
+        (blen("member") + MEMBER_OVERHEAD + SCORE_BYTES).alias("payload"),
+        F.lit(1).cast("bigint").alias("entries"))
+    per_key = (strings.unionByName(hashes).unionByName(lists).unionByName(sets).unionByName(zsets)
+               .groupBy("db", "key", "type")
+               .agg(F.sum("payload").alias("payload"), F.sum("entries").alias("entries")))
+    return (per_key.groupBy("db", namespace(F.col("key")).alias("namespace"), "type")
+            .agg(F.count("*").alias("n_keys"), F.sum("entries").alias("n_entries"),
+                 (F.sum("payload") + F.sum(blen("key") + KEY_OVERHEAD)).alias("est_bytes")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over an export folder: each takes (spark, data_dir).
 
@@ -658,3 +697,7 @@ def kv_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_keys_daily(_commands(spark, data_dir))
+
+
+def kv_memory_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return memory_estimate(_commands(spark, data_dir))

@@ -362,3 +362,20 @@ def test_betweenness_is_exact_with_every_vertex_as_pivot(spark):
     assert set(got) == persons
     for v in persons:
         assert abs(got[v] - want[v]) <= 1e-6 * max(1.0, want[v])
+
+
+def test_degree_histogram(spark, case):
+    data_dir, g = case
+    r_set = {(e["src"], e["dst"], e["rel"]) for e in g.rels}
+    out_deg, in_deg = Counter(), Counter()
+    for s, d, rel in r_set:
+        out_deg[(s, rel)] += 1
+        in_deg[(d, rel)] += 1
+    hist = {}
+    for direction, degs in (("out", out_deg), ("in", in_deg)):
+        for (_, rel), deg in degs.items():
+            bucket = deg.bit_length() - 1
+            n, mx = hist.get((rel, direction, bucket), (0, 0))
+            hist[(rel, direction, bucket)] = (n + 1, max(mx, deg))
+    want = sorted((rel, d, b, 1 << b, n, mx) for (rel, d, b), (n, mx) in hist.items())
+    assert spark_rows(graph.degree_histogram_query(spark, data_dir)) == want

@@ -305,3 +305,32 @@ def test_client_sessions(spark, case):
             want.append((client, s[0]["ts"].replace(tzinfo=None), s[-1]["ts"].replace(tzinfo=None),
                          len(s), len(keys)))
     assert spark_rows(kv.kv_client_sessions(spark, data_dir)) == sorted(want, key=repr)
+
+
+def test_memory_estimate(spark, case):
+    data_dir, want = case
+    per = defaultdict(lambda: [0, 0, 0])
+    b = lambda s: len(s.encode("utf-8"))
+
+    def add(db, key, kind, payload, entries):
+        p = per[(db, key.split(":", 1)[0], kind)]
+        p[0] += 1
+        p[1] += entries
+        p[2] += payload + b(key) + 48
+
+    for (db, key), (v, _) in want["strings"].items():
+        add(db, key, "string", b(v), 1)
+    for (db, key), h in want["hashes"].items():
+        if (db, key) in want["scope"]["HSET"] and h:
+            add(db, key, "hash", sum(b(f) + b(v) + 16 for f, v in h.items()), len(h))
+    for (db, key), lst in want["lists"].items():
+        if (db, key) in want["scope"]["LPUSH"] and lst:
+            add(db, key, "list", sum(b(v) + 16 for v in lst), len(lst))
+    for (db, key), s in want["sets"].items():
+        if (db, key) in want["scope"]["SADD"] and s:
+            add(db, key, "set", sum(b(m) + 16 for m in s), len(s))
+    for (db, key), z in want["zsets"].items():
+        if z:
+            add(db, key, "zset", sum(b(m) + 24 for m in z), len(z))
+    expected = sorted((db, ns, kind, n, e, by) for (db, ns, kind), (n, e, by) in per.items())
+    assert spark_rows(kv.kv_memory_estimate(spark, data_dir)) == expected
