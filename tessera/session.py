@@ -64,6 +64,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def prepare(spark: SparkSession) -> None:
+    """Settings every job relies on, applied to a session the caller built.
+
+    All day, hour and minute boundaries of the jobs are UTC, so the session
+    time zone is pinned to UTC; local workers get the library on their path.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    library_on_workers(spark)
+
+
 def library_on_workers(spark: SparkSession) -> None:
     """Let local Python workers import this library from its source folder.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.session import library_on_workers, table_path
+from tessera.session import prepare, table_path
 
 DOC_DUMP = T.StructType([
     T.StructField("doc_key", T.StringType()),
@@ -92,14 +92,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one export table from ``data_dir`` with its declared schema."""
-    library_on_workers(spark)
+    prepare(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of appended export files of one table as a stream."""
-    library_on_workers(spark)
+    prepare(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
