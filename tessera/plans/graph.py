@@ -244,42 +244,46 @@ def cheapest_paths(rels: DataFrame, eps: float = 1e-12) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, rels: DataFrame) -> DataFrame:
-    """Weakly connected components, each named by its smallest node id."""
+    """Weakly connected components, each named by its smallest node id.
+
+    Min-label propagation: every round, vertices whose label dropped send it
+    to their neighbours, and each vertex keeps the smallest label it has
+    seen.  One checkpointed table per round holds labels and change flags.
+    """
     pairs = (rels.filter(F.col("src") != F.col("dst"))
              .select("src", "dst").distinct())
-    adj = undirected(pairs)
-    labels = materialize(nodes.select("node_id", F.col("node_id").alias("comp")))
-    active = labels
-    while True:
-        proposals = (active.join(adj, active["node_id"] == adj["x"])
-                     .groupBy(F.col("y").alias("node_id")).agg(F.min("comp").alias("cand")))
-        changed = (proposals.join(labels, "node_id")
-                   .filter(F.col("cand") < F.col("comp"))
-                   .select("node_id", F.col("cand").alias("comp")))
-        active = materialize(changed)
-        if active.isEmpty():
-            break
-        labels = materialize(labels.join(active, "node_id", "left_anti").unionByName(active))
+    adj = materialize(undirected(pairs))
+    labels = materialize(nodes.select("node_id", F.col("node_id").alias("comp"),
+                                      F.lit(True).alias("changed")))
+    labels = _min_label_rounds(labels, adj.select(F.col("x").alias("src"), F.col("y").alias("dst")),
+                               "comp")
     sizes = labels.groupBy("comp").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "comp")
             .select("node_id", F.col("comp").alias("component"), "size"))
 
 
+def _min_label_rounds(labels: DataFrame, arcs: DataFrame, label: str) -> DataFrame:
+    """Propagate the smallest label along ``arcs`` (src -> dst) to a fixed point.
+
+    ``labels`` holds (node_id, label, changed); only changed vertices send.
+    """
+    while True:
+        proposals = (labels.filter("changed").join(arcs, F.col("node_id") == arcs["src"])
+                     .groupBy(F.col("dst").alias("node_id")).agg(F.min(label).alias("cand")))
+        labels = materialize(
+            labels.join(proposals, "node_id", "left")
+            .select("node_id",
+                    F.least(F.col(label), F.col("cand")).alias(label),
+                    F.coalesce(F.col("cand") < F.col(label), F.lit(False)).alias("changed")))
+        if labels.filter("changed").isEmpty():
+            return labels.drop("changed")
+
+
 def _reach_min_label(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
     """For every vertex, the smallest vertex id that reaches it along ``arcs``."""
-    labels = materialize(vertices.select("node_id", F.col("node_id").alias("color")))
-    active = labels
-    while True:
-        proposals = (active.join(arcs, active["node_id"] == arcs["src"])
-                     .groupBy(F.col("dst").alias("node_id")).agg(F.min("color").alias("cand")))
-        changed = (proposals.join(labels, "node_id")
-                   .filter(F.col("cand") < F.col("color"))
-                   .select("node_id", F.col("cand").alias("color")))
-        active = materialize(changed)
-        if active.isEmpty():
-            break
-        labels = materialize(labels.join(active, "node_id", "left_anti").unionByName(active))
-    return labels
+    labels = materialize(vertices.select("node_id", F.col("node_id").alias("color"),
+                                         F.lit(True).alias("changed")))
+    return _min_label_rounds(labels, arcs, "color")
 
 
 def strongly_connected_components(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
