@@ -49,16 +49,50 @@ OVERSIZED_BYTES = 16_384
 # ---------------------------------------------------------------------------
 # Chunk routing.
 
+def resolve_chunk_map(chunks: DataFrame) -> DataFrame:
+    """The chunk map as disjoint key ranges, each owned by exactly one chunk.
+
+    A well-formed map already has disjoint ranges; a damaged one (a lost
+    bound reads as unbounded) may overlap.  The bounds of each collection cut
+    its key space into elementary ranges, and each range goes to the most
+    specific chunk covering it: the greatest lower bound, then the least
+    upper bound, then the smallest chunk id.  The map is small, so this runs
+    on a few rows.  Columns: chunk_id, c_coll, min_key, max_key, owner.
+    """
+    bounds = (chunks.select("coll", F.col("min_key").alias("b"))
+              .unionByName(chunks.select("coll", F.col("max_key").alias("b")))
+              .filter(F.col("b").isNotNull()).distinct())
+    by_bound = Window.partitionBy("coll").orderBy("b")
+    inner = bounds.select("coll", F.col("b").alias("lo"), F.lead("b").over(by_bound).alias("hi"))
+    first = bounds.groupBy("coll").agg(F.min("b").alias("hi")).select(
+        "coll", F.lit(None).cast("string").alias("lo"), "hi")
+    unbounded = (chunks.select("coll").distinct().join(bounds.select("coll"), "coll", "left_anti")
+                 .select("coll", F.lit(None).cast("string").alias("lo"),
+                         F.lit(None).cast("string").alias("hi")))
+    pieces = inner.unionByName(first).unionByName(unbounded)
+    c = chunks.select("chunk_id", F.col("coll").alias("c_coll"), F.col("min_key").alias("cmin"),
+                      F.col("max_key").alias("cmax"), F.col("shard").alias("owner"))
+    covers = ((pieces["coll"] == c["c_coll"])
+              & (c["cmin"].isNull() | (pieces["lo"].isNotNull() & (c["cmin"] <= pieces["lo"])))
+              & (c["cmax"].isNull() | (pieces["hi"].isNotNull() & (pieces["hi"] <= c["cmax"]))))
+    specific = Window.partitionBy("coll", "lo", "hi").orderBy(
+        F.col("cmin").desc_nulls_last(), F.col("cmax").asc_nulls_last(), F.col("chunk_id"))
+    return (pieces.join(c, covers)
+            .withColumn("_r", F.row_number().over(specific)).filter(F.col("_r") == 1)
+            .select("chunk_id", F.col("coll").alias("c_coll"), F.col("lo").alias("min_key"),
+                    F.col("hi").alias("max_key"), "owner"))
+
+
 def route(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     """Attach ``chunk_id`` and ``owner`` (the owning shard) to every document.
 
     A key belongs to the chunk of its collection with
-    ``min_key <= doc_key < max_key`` (null bounds unbounded, binary order).
-    The chunk map is broadcast once its row count is checked; a map beyond
-    the limit is joined on the collection instead.
+    ``min_key <= doc_key < max_key`` (null bounds unbounded, binary order);
+    overlapping ranges are resolved first (:func:`resolve_chunk_map`), so
+    every key gets one chunk.  The map is broadcast once its row count is
+    checked; a map beyond the limit is joined on the collection instead.
     """
-    c = chunks.select("chunk_id", F.col("coll").alias("c_coll"), "min_key", "max_key",
-                      F.col("shard").alias("owner"))
+    c = resolve_chunk_map(chunks)
     if chunks.count() <= MAX_BROADCAST_CHUNKS:
         c = F.broadcast(c)
     cond = ((docs["coll"] == c["c_coll"])

@@ -53,12 +53,17 @@ class Store:
         self.dump, self.chunks, self.oplog = read("doc_dump"), read("shard_chunks"), read("oplog")
 
     def owner(self, coll, key):
+        """Most specific covering chunk: greatest lower bound, least upper bound, smallest id."""
         key_b = key.encode()
-        for c in self.chunks:
-            if c["coll"] == coll and (c["min_key"] is None or c["min_key"].encode() <= key_b) \
-                    and (c["max_key"] is None or key_b < c["max_key"].encode()):
-                return c["shard"], c["chunk_id"]
-        return None, None
+        found = [c for c in self.chunks
+                 if c["coll"] == coll and (c["min_key"] is None or c["min_key"].encode() <= key_b)
+                 and (c["max_key"] is None or key_b < c["max_key"].encode())]
+        if not found:
+            return None, None
+        best = min(found, key=lambda c: (
+            c["min_key"] is None, [-x for x in (c["min_key"] or "").encode()] + [1],
+            c["max_key"] is None, (c["max_key"] or "").encode(), c["chunk_id"]))
+        return best["shard"], best["chunk_id"]
 
     def loaded(self):
         best = {}
@@ -408,3 +413,158 @@ def test_version_history_rows(spark, case):
             r["deleted"], None if r["body"] is None else canon(strict(r["body"])))
            for r in D.doc_version_history(spark, data_dir).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _types(doc):
+    return jsondoc.field_types(doc)
+
+
+def test_field_profile_and_sizes(spark, case):
+    data_dir, s = case
+    loaded = s.loaded()
+    per_coll = defaultdict(int)
+    counts = defaultdict(int)
+    sizes = defaultdict(list)
+    for (coll, key), (r, _) in loaded.items():
+        per_coll[coll] += 1
+        for p, t in _types(strict(r["body"])):
+            counts[(coll, p, t)] += 1
+        sizes[coll].append((len(r["body"].encode("utf-8")), key))
+    want = sorted((c, p, t, n, round(n / per_coll[c], 9)) for (c, p, t), n in counts.items())
+    got = sorted((r["coll"], r["path"], r["json_type"], r["n_docs"], round(r["share"], 9))
+                 for r in D.doc_field_profile(spark, data_dir).collect())
+    assert got == want
+    want_sizes = []
+    for coll, xs in sizes.items():
+        biggest = min(xs, key=lambda x: (-x[0], x[1]))
+        want_sizes.append((coll, len(xs), sum(x[0] for x in xs), biggest[0], biggest[1],
+                           sum(1 for x in xs if x[0] > 16384)))
+    got_sizes = sorted(tuple(r) for r in D.doc_size_report(spark, data_dir).collect())
+    assert got_sizes == sorted(want_sizes)
+
+
+def test_orphan_documents(spark, case):
+    data_dir, s = case
+    copies = {}
+    for r in s.dump:
+        copies.setdefault((r["coll"], r["doc_key"], r["shard"]), r["body"])
+    want = []
+    for (coll, key, shard), body in copies.items():
+        owner, _ = s.owner(coll, key)
+        if shard == owner:
+            continue
+        other = copies.get((coll, key, owner))
+        same = None
+        if other is not None:
+            a, b = strict(body), strict(other)
+            ok_a = a is not None or body.strip() == "null"
+            ok_b = b is not None or other.strip() == "null"
+            if ok_a and ok_b:
+                same = canon(a) == canon(b)
+        want.append((coll, key, shard, owner, other is not None, same))
+    got = sorted(tuple(r) for r in D.orphan_documents_query(spark, data_dir).collect())
+    assert got == sorted(want)
+
+
+def test_oplog_reports(spark, case):
+    data_dir, s = case
+    valid = s.valid_ops()
+    per_doc = defaultdict(list)
+    for r in valid.values():
+        per_doc[(r["coll"], r["doc_key"])].append(r)
+    want_hot = []
+    by_coll = defaultdict(list)
+    for (coll, key), rs in per_doc.items():
+        by_coll[coll].append((-len(rs), key.encode(), key, len(rs), max(r["ts"] for r in rs)))
+    for coll, xs in by_coll.items():
+        for i, x in enumerate(sorted(xs)[:20]):
+            want_hot.append((coll, i + 1, x[2], x[3], x[4].replace(tzinfo=None)))
+    got_hot = sorted(tuple(r) for r in D.hot_documents_topk(spark, data_dir).collect())
+    assert got_hot == sorted(want_hot)
+    want_cap = []
+    ops_by_coll = defaultdict(list)
+    for r in valid.values():
+        ops_by_coll[r["coll"]].append(r)
+    for coll, rs in ops_by_coll.items():
+        rs = sorted(rs, key=lambda r: (r["ts"], r["op_id"]), reverse=True)[:100]
+        want_cap += [(coll, i + 1, r["op_id"], r["ts"].replace(tzinfo=None), r["doc_key"], r["op"])
+                     for i, r in enumerate(rs)]
+    got_cap = sorted(tuple(r) for r in D.capped_recent_ops(spark, data_dir).collect())
+    assert got_cap == sorted(want_cap)
+    mix = defaultdict(lambda: [set(), 0, set()])
+    for r in s.oplog:
+        k = (r["shard"], r["ts"].date(), r["op"])
+        mix[k][0].add(r["op_id"])
+        mix[k][1] += 1
+        if r["op"] != "noop" and r["op_id"] not in valid:
+            mix[k][2].add(r["op_id"])
+    want_mix = sorted((sh, d, op, len(ids), n - len(ids), len(bad))
+                      for (sh, d, op), (ids, n, bad) in mix.items())
+    got_mix = sorted(tuple(r) for r in D.oplog_op_mix_daily(spark, data_dir).collect())
+    assert got_mix == want_mix
+    stock = defaultdict(lambda: [0, 0])
+    for r in valid.values():
+        if r["op"] == "update" and r["coll"] == "shop.products":
+            inc = strict(r["body"]).get("$inc") or {}
+            v = inc.get("stock")
+            if isinstance(v, (int, float)) and not isinstance(v, bool):
+                k = (r["doc_key"], r["ts"].date())
+                stock[k][0] += v
+                stock[k][1] += 1
+    want_stock = sorted((sku, d, int(n), c) for (sku, d), (n, c) in stock.items())
+    assert sorted(tuple(r) for r in D.stock_ledger_daily(spark, data_dir).collect()) == want_stock
+
+
+def test_current_document_reports(spark, case):
+    data_dir, s = case
+    current = {k: v[0] for k, v in s.replay().items()}
+    users = {k[1]: d for k, d in current.items() if k[0] == "shop.users"}
+    tags = defaultdict(set)
+    for key, d in users.items():
+        t = d.get("tags")
+        if isinstance(t, list):
+            for x in t:
+                if isinstance(x, str):
+                    tags[x].add(key)
+    assert sorted(tuple(r) for r in D.tag_counts_query(spark, data_dir).collect()) == sorted(
+        (t, len(us)) for t, us in tags.items())
+    missing = set()
+    keys = set(current)
+    for (coll, key), d in current.items():
+        if coll in ("shop.orders", "shop.sessions"):
+            u = d.get("user")
+            if isinstance(u, dict) and isinstance(u.get("$oid"), str) \
+                    and ("shop.users", u["$oid"]) not in keys:
+                missing.add((coll, key, "user", u["$oid"]))
+        if coll == "shop.orders" and isinstance(d.get("items"), list):
+            for it in d["items"]:
+                sku = it.get("sku") if isinstance(it, dict) else None
+                if isinstance(sku, str) and ("shop.products", sku) not in keys:
+                    missing.add((coll, key, "items[].sku", sku))
+        if coll == "shop.sessions" and isinstance(d.get("cart"), list):
+            for sku in d["cart"]:
+                if isinstance(sku, str) and ("shop.products", sku) not in keys:
+                    missing.add((coll, key, "cart[]", sku))
+    got = {tuple(r) for r in D.doc_reference_integrity(spark, data_dir).collect()}
+    assert got == missing
+
+
+def test_chunk_balance(spark, case):
+    data_dir, s = case
+    per_chunk = defaultdict(int)
+    for coll, key in s.replay():
+        per_chunk[s.owner(coll, key)[1]] += 1
+    coll_docs, coll_chunks = defaultdict(int), defaultdict(int)
+    for c in s.chunks:
+        coll_docs[c["coll"]] += per_chunk[c["chunk_id"]]
+        coll_chunks[c["coll"]] += 1
+    want = []
+    for c in s.chunks:
+        n = per_chunk[c["chunk_id"]]
+        total = coll_docs[c["coll"]]
+        mean = total / coll_chunks[c["coll"]]
+        want.append((c["chunk_id"], c["coll"], c["shard"], n, round(n / total if total else 0.0, 9),
+                     n > 2 * mean))
+    got = sorted((r["chunk_id"], r["coll"], r["shard"], r["n_docs"], round(r["share"], 9), r["jumbo"])
+                 for r in D.chunk_balance_report(spark, data_dir).collect())
+    assert got == sorted(want)
