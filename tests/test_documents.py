@@ -568,3 +568,76 @@ def test_chunk_balance(spark, case):
     got = sorted((r["chunk_id"], r["coll"], r["shard"], r["n_docs"], round(r["share"], 9), r["jumbo"])
                  for r in D.chunk_balance_report(spark, data_dir).collect())
     assert got == sorted(want)
+
+
+def _date(v):
+    if isinstance(v, dict) and isinstance(v.get("$date"), str):
+        try:
+            t = datetime.fromisoformat(v["$date"].replace("Z", "+00:00"))
+        except ValueError:
+            return None
+        return t.astimezone(timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+    return None
+
+
+def test_sessions_cities_and_revenue(spark, case):
+    data_dir, s = case
+    now = datetime(2026, 2, 15)
+    at_now = s.replay(_us(now))
+    want_exp = []
+    for (coll, key), (d, _, _) in at_now.items():
+        if coll != "shop.sessions":
+            continue
+        exp = _date(d.get("expireAt"))
+        if exp is not None and exp <= now:
+            u = d.get("user")
+            uk = u.get("$oid") if isinstance(u, dict) and isinstance(u.get("$oid"), str) else None
+            want_exp.append((key, uk, exp, int((now - exp).total_seconds() // 1)))
+    got_exp = sorted(tuple(r) for r in D.session_ttl_expiry(spark, data_dir).collect())
+    assert got_exp == sorted(want_exp)
+
+    current = {k: v[0] for k, v in s.replay().items()}
+    groups = defaultdict(lambda: [0, [], defaultdict(int)])
+    for (coll, key), d in current.items():
+        if coll != "shop.users":
+            continue
+        addr = d.get("address") if isinstance(d.get("address"), dict) else {}
+        city = addr.get("city") if isinstance(addr.get("city"), str) else None
+        age = d.get("age")
+        if isinstance(age, bool):
+            age = None
+        elif isinstance(age, str) and re.fullmatch(r"[+-]?[0-9]+", age.strip()):
+            age = int(age.strip())
+        elif not isinstance(age, int):
+            age = None
+        g = groups[city]
+        g[0] += 1
+        if age is not None:
+            g[1].append(age)
+        tags = d.get("tags")
+        for t in set(x for x in (tags if isinstance(tags, list) else []) if isinstance(x, str)):
+            g[2][t] += 1
+    want_city = []
+    for city, (n, ages, tags) in groups.items():
+        top = min(tags, key=lambda t: (-tags[t], t.encode())) if tags else None
+        want_city.append((city, n, round(sum(ages) / len(ages), 9) if ages else None, top))
+    got_city = [(r["city"], r["n_users"], None if r["avg_age"] is None else round(r["avg_age"], 9),
+                 r["top_tag"]) for r in D.users_by_city_query(spark, data_dir).collect()]
+    assert sorted(got_city, key=repr) == sorted(want_city, key=repr)
+
+    titles = {k[1]: d.get("title") if isinstance(d.get("title"), str) else None
+              for k, d in current.items() if k[0] == "shop.products"}
+    items = {(r["order_key"], r["pos"]): r for r in D.order_items_unwind(spark, data_dir).collect()}
+    rev = defaultdict(lambda: [0, 0.0, set()])
+    for (order, _), r in items.items():
+        if r["sku"] is None or r["status"] == "cancelled":
+            continue
+        x = rev[r["sku"]]
+        x[0] += r["qty"] or 0
+        if r["qty"] is not None and r["price"] is not None:
+            x[1] += r["qty"] * r["price"]
+        x[2].add(order)
+    want_rev = sorted((sku, titles.get(sku), u, round(v, 6), len(o)) for sku, (u, v, o) in rev.items())
+    got_rev = sorted((r["sku"], r["title"], r["units"], round(r["revenue"], 6), r["n_orders"])
+                     for r in D.order_revenue_by_sku(spark, data_dir).collect())
+    assert got_rev == want_rev
