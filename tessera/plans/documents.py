@@ -454,6 +454,45 @@ def apply_new_operations(spark: SparkSession, base_docs: DataFrame, ops: DataFra
     return docs_table.latest()
 
 
+def collection_growth(history: DataFrame) -> DataFrame:
+    """Documents created and deleted per collection and day, with the count after.
+
+    A version creates a document when it is present and the key's previous
+    version is a deletion or does not exist; every deletion version removes
+    one.  Whether the previous version was a deletion comes from running
+    extremes per (key, hour), so a busy document needs no single window.
+    One row per collection and day with a creation or deletion.  Columns:
+    coll, day, n_created, n_deleted, n_docs (documents at the end of the day,
+    counting the export).
+    """
+    h = history.withColumn("ord_ts", F.coalesce(F.unix_micros("valid_from"), F.lit(FIRST_ORDER)))
+    h = h.withColumn("ord_id", F.coalesce("op_id", F.lit(-1)))
+    o = F.struct("ord_ts", "ord_id")
+    marked = running_extremes(
+        h, ["coll", "doc_key"], ["ord_ts", "ord_id"],
+        F.floor(F.col("ord_ts") / HOUR_US).cast("bigint"),
+        [("last_gone", F.when(F.col("deleted"), o), "max_before"),
+         ("last_here", F.when(~F.col("deleted"), o), "max_before")])
+    created = (~F.col("deleted") & (
+        (F.col("last_gone").isNull() & F.col("last_here").isNull())
+        | (F.col("last_gone") > F.col("last_here"))
+        | (F.col("last_here").isNull() & F.col("last_gone").isNotNull())))
+    events = marked.select(
+        "coll", F.to_date("valid_from").alias("day"),
+        F.when(created, 1).otherwise(0).alias("c"), F.when(F.col("deleted"), 1).otherwise(0).alias("d"))
+    base = events.filter(F.col("day").isNull()).groupBy("coll").agg(F.sum("c").alias("exported"))
+    daily = (events.filter(F.col("day").isNotNull()).groupBy("coll", "day")
+             .agg(F.sum("c").cast("bigint").alias("n_created"),
+                  F.sum("d").cast("bigint").alias("n_deleted")))
+    running = Window.partitionBy("coll").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (daily.join(base, "coll", "left")
+            .withColumn("n_docs", (F.coalesce("exported", F.lit(0))
+                                   + F.sum(F.col("n_created") - F.col("n_deleted")).over(running))
+                        .cast("bigint"))
+            .filter((F.col("n_created") > 0) | (F.col("n_deleted") > 0))
+            .select("coll", "day", "n_created", "n_deleted", "n_docs"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over current documents.
 
@@ -879,3 +918,7 @@ def users_by_city_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_ttl_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _Sources(spark, data_dir).history()
     return expired_sessions(state_at(history, TTL_NOW))
+
+
+def doc_collection_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collection_growth(_Sources(spark, data_dir).history())

@@ -641,3 +641,32 @@ def test_sessions_cities_and_revenue(spark, case):
     got_rev = sorted((r["sku"], r["title"], r["units"], round(r["revenue"], 6), r["n_orders"])
                      for r in D.order_revenue_by_sku(spark, data_dir).collect())
     assert got_rev == want_rev
+
+
+def test_collection_growth(spark, case):
+    data_dir, s = case
+    present = {k: True for k in s.loaded()}
+    count = defaultdict(int)
+    for coll, _ in present:
+        count[coll] += 1
+    daily = defaultdict(lambda: [0, 0])
+    state = {k: strict(r["body"]) for k, (r, _) in s.loaded().items()}
+    for r in sorted(s.valid_ops().values(), key=lambda r: (_us(r["ts"]), r["op_id"])):
+        k = (r["coll"], r["doc_key"])
+        day = r["ts"].date()
+        if r["op"] in ("insert", "replace"):
+            if k not in state:
+                daily[(k[0], day)][0] += 1
+            state[k] = strict(r["body"])
+        elif r["op"] == "delete" and k in state:
+            state.pop(k)
+            daily[(k[0], day)][1] += 1
+    want = []
+    for coll in {c for c, _ in daily}:
+        n = count[coll]
+        for day in sorted(d for c, d in daily if c == coll):
+            c, d = daily[(coll, day)]
+            n += c - d
+            want.append((coll, day, c, d, n))
+    got = sorted(tuple(r) for r in D.doc_collection_growth_daily(spark, data_dir).collect())
+    assert got == sorted(want)
