@@ -16,7 +16,6 @@ few accounts that draw most of the traffic from landing whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
