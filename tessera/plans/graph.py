@@ -35,14 +35,19 @@ def clean_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.dropDuplicates(["node_id"])
 
 
-def import_graph(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def import_graph(nodes: DataFrame, edges: DataFrame, rel_types=None
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(nodes, relationships, quarantine) of a raw export.
 
     Relationships carry their end nodes' labels; a relationship with an end
-    that is not a node is quarantined with the reason.
+    that is not a node is quarantined with the reason.  ``rel_types`` keeps
+    only those relationship types; the filter reaches the parquet scan
+    because copies of an edge share its type.
     """
     n = clean_nodes(nodes)
     labels = n.select("node_id", "label")
+    if rel_types:
+        edges = edges.filter(F.col("rel").isin(*rel_types))
     e = edges.dropDuplicates(["edge_id"])
     joined = (e.join(labels.withColumnsRenamed({"node_id": "src", "label": "src_label"}),
                      "src", "left")
@@ -595,11 +600,14 @@ def _load(spark: SparkSession, data_dir: str):
     return nodes, edges
 
 
-def _clean(spark: SparkSession, data_dir: str):
-    n, rels, _ = import_graph(*_load(spark, data_dir))
+def _clean(spark: SparkSession, data_dir: str, rel_types=None):
+    n, rels, _ = import_graph(*_load(spark, data_dir), rel_types=rel_types)
     return n, rels
 
 
+FOLLOWS = ("FOLLOWS",)
+
+
 def graph_bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir)[1]
 
@@ -618,15 +626,15 @@ def graph_to_adjacency_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_hop_reach_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return k_hop_reach(materialize(follow_arcs(_clean(spark, data_dir)[1])))
+    return k_hop_reach(materialize(follow_arcs(_clean(spark, data_dir, FOLLOWS)[1])))
 
 
 def shortest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hops_to_target(materialize(follow_arcs(_clean(spark, data_dir)[1])))
+    return hops_to_target(materialize(follow_arcs(_clean(spark, data_dir, FOLLOWS)[1])))
 
 
 def weighted_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cheapest_paths(materialize(_clean(spark, data_dir)[1]))
+    return cheapest_paths(materialize(_clean(spark, data_dir, FOLLOWS)[1]))
 
 
 def connected_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -635,54 +643,54 @@ def connected_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strongly_connected_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, FOLLOWS)
     return strongly_connected_components(persons(n), follow_arcs(rels))
 
 
 def pagerank_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, FOLLOWS)
     return pagerank(persons(n), follow_arcs(rels))
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, FOLLOWS)
     return triangles(persons(n), follow_arcs(rels))
 
 
 def label_propagation_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, FOLLOWS)
     return label_propagation(persons(n), follow_arcs(rels))
 
 
 def follow_recommendations_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follow_recommendations(follow_arcs(_clean(spark, data_dir)[1]))
+    return follow_recommendations(follow_arcs(_clean(spark, data_dir, FOLLOWS)[1]))
 
 
 def mutual_follows_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutual_follows(_clean(spark, data_dir)[1])
+    return mutual_follows(_clean(spark, data_dir, FOLLOWS)[1])
 
 
 def neighborhood_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, FOLLOWS)
     return neighborhood_sizes(persons(n), follow_arcs(rels))
 
 
 def tag_cooccurrence_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_cooccurrence(_clean(spark, data_dir)[1])
+    return tag_cooccurrence(_clean(spark, data_dir, ("TAGGED",))[1])
 
 
 def tag_trending_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, ("LIKES", "TAGGED"))
     return trending_tags(n, rels)
 
 
 def betweenness_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, FOLLOWS)
     return betweenness_approx(persons(n), follow_arcs(rels))
 
 
 def influencers_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, rels = _clean(spark, data_dir)
+    n, rels = _clean(spark, data_dir, FOLLOWS)
     arcs = materialize(follow_arcs(rels))
     return influencers(n, arcs, pagerank(persons(n), arcs))
 
