@@ -414,10 +414,16 @@ def change_diff(history: DataFrame, t1: str, t2: str) -> DataFrame:
     before = state_at(history, t1).select("coll", "doc_key", F.col("body").alias("body_before"))
     after = state_at(history, t2).select("coll", "doc_key", F.col("body").alias("body_after"))
     j = before.join(after, ["coll", "doc_key"], "full")
-    change = (F.when(F.col("body_before").isNull(), "inserted")
-              .when(F.col("body_after").isNull(), "deleted")
-              .when(J.canonical_json("body_before") != J.canonical_json("body_after"), "updated"))
-    return (j.withColumn("change", change).filter(F.col("change").isNotNull())
+    one_side = (j.filter(F.col("body_before").isNull() | F.col("body_after").isNull())
+                .withColumn("change", F.when(F.col("body_before").isNull(), "inserted")
+                            .otherwise("deleted")))
+    # Equal text is equal JSON; only differing texts are compared as values,
+    # so the Python comparison runs on changed documents alone.
+    both = j.filter(F.col("body_before").isNotNull() & F.col("body_after").isNotNull()
+                    & (F.col("body_before") != F.col("body_after")))
+    updated = (both.filter(J.canonical_json("body_before") != J.canonical_json("body_after"))
+               .withColumn("change", F.lit("updated")))
+    return (one_side.unionByName(updated)
             .select("coll", "doc_key", "change", "body_before", "body_after"))
 
 
