@@ -334,3 +334,35 @@ def test_memory_estimate(spark, case):
             add(db, key, "zset", sum(b(m) + 24 for m in z), len(z))
     expected = sorted((db, ns, kind, n, e, by) for (db, ns, kind), (n, e, by) in per.items())
     assert spark_rows(kv.kv_memory_estimate(spark, data_dir)) == expected
+
+
+def test_approximate_profiles(spark, case):
+    data_dir, _ = case
+    rows = load(data_dir)
+    keys = defaultdict(set)
+    cmds = defaultdict(int)
+    for r in rows:
+        if r["key"] is not None:
+            d = r["ts"].date()
+            keys[(d, r["db"])].add(r["key"])
+            cmds[(d, r["db"])] += 1
+    got = {(r["day"], r["db"]): (r["n_cmds"], r["est_keys"])
+           for r in kv.kv_distinct_keys_approx(spark, data_dir).collect()}
+    assert set(got) == set(keys)
+    for k, ks in keys.items():
+        assert got[k][0] == cmds[k]
+        assert abs(got[k][1] - len(ks)) <= 0.03 * len(ks)
+    durs = defaultdict(list)
+    for r in rows:
+        if r["dur_us"] is not None:
+            durs[r["c"]].append(r["dur_us"])
+    got = {r["cmd"]: r for r in kv.kv_latency_percentiles(spark, data_dir).collect()}
+    assert set(got) == set(durs)
+    for c, ds in durs.items():
+        ds.sort()
+        n = len(ds)
+        assert got[c]["n_timed"] == n
+        for q, name in ((0.5, "p50"), (0.99, "p99")):
+            exact = -(-int(q * 100) * n // 100)
+            ranks = [i + 1 for i, v in enumerate(ds) if v == got[c][name]]
+            assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + 1
