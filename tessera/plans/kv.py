@@ -10,10 +10,10 @@ case-insensitive.  Each data type is rebuilt in the way that spreads best:
   minus as many tail elements as pops succeeded, and the successful pops
   follow from running push/pop balances (a reflected walk);
 * strings have expiry, counters and conditional commands, so they are folded
-  per key with a small Python state machine streamed through ``mapInPandas``
-  (:mod:`tessera.operators.fold`).  For the
-  final state only the commands from the last ``SET`` or ``DEL`` on are
-  folded, because either one fixes the state regardless of the past.
+  with a small Python state machine streamed through ``mapInPandas``
+  (:mod:`tessera.operators.fold`).  A valid ``SET`` or a ``DEL`` fixes the
+  state regardless of the past, so each key's history is cut there into
+  segments folded independently; the final state folds only the last one.
 """
 
 from __future__ import annotations
@@ -231,13 +231,13 @@ def _segments(cmds: DataFrame) -> DataFrame:
 def string_state(commands: DataFrame, end: str = END) -> DataFrame:
     """Final value and expiry of every live string key at ``end``."""
     cmds = _suffix_from_last_reset(_string_commands(commands))
-    out = _string_fold(cmds, "final", "db int, key string, value string, expire_us bigint")
+    out = _string_fold(cmds, "final", "db int, key string, value string, expire_us bigint", end)
     return out.select("db", "key", "value",
                       F.timestamp_micros("expire_us").alias("expire_at"))
 
 
-def _string_fold(cmds: DataFrame, emit: str, schema: str) -> DataFrame:
-    end_us = to_micros(END)
+def _string_fold(cmds: DataFrame, emit: str, schema: str, end: str = END) -> DataFrame:
+    end_us = to_micros(end)
     return fold_by_key(cmds, ["db", "key"], ["ts_us", "seq"],
                        lambda: StringFolder(end_us, emit), schema)
 
