@@ -670,3 +670,49 @@ def test_collection_growth(spark, case):
             want.append((coll, day, c, d, n))
     got = sorted(tuple(r) for r in D.doc_collection_growth_daily(spark, data_dir).collect())
     assert got == sorted(want)
+
+
+def test_change_diff_brute_force(spark, case):
+    data_dir, s = case
+    before = s.replay(_us(datetime(2026, 2, 5)))
+    after = s.replay(_us(datetime(2026, 2, 10)))
+    want = set()
+    for k in set(before) | set(after):
+        if k not in before:
+            want.add((k[0], k[1], "inserted"))
+        elif k not in after:
+            want.add((k[0], k[1], "deleted"))
+        elif canon(before[k][0]) != canon(after[k][0]):
+            want.add((k[0], k[1], "updated"))
+    got = {(r["coll"], r["doc_key"], r["change"]) for r in D.doc_change_diff(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_shard_key_candidates(spark, case):
+    data_dir, s = case
+    current = {k: v[0] for k, v in s.replay().items()}
+    fields = [("shop.users", "email", ["email"]), ("shop.users", "address.city", ["address", "city"]),
+              ("shop.users", "age", ["age"]), ("shop.orders", "user", ["user"]),
+              ("shop.orders", "status", ["status"]), ("shop.orders", "ts", ["ts"])]
+    want = {}
+    for coll, name, path in fields:
+        values = defaultdict(int)
+        for (c, _), d in current.items():
+            if c != coll:
+                continue
+            v = d
+            for p in path:
+                v = v.get(p) if isinstance(v, dict) else None
+            if isinstance(v, dict) and len(v) == 1 and next(iter(v)) in ("$oid", "$date") \
+                    and isinstance(next(iter(v.values())), str):
+                v = next(iter(v.values()))
+            if v is None:
+                continue
+            values[canon(v)] += 1
+        n = sum(values.values())
+        want[(coll, name)] = (n, len(values), max(values.values()) / n if n else 0.0)
+    for r in D.shard_key_candidates_query(spark, data_dir).collect():
+        n, distinct, top = want[(r["coll"], r["field"])]
+        assert r["n_with"] == n
+        assert abs(r["distinct_est"] - distinct) <= 0.05 * max(distinct, 1)
+        assert abs(r["top_share"] - top) <= 0.05 * max(top, 1e-9)
