@@ -716,3 +716,25 @@ def test_shard_key_candidates(spark, case):
         assert r["n_with"] == n
         assert abs(r["distinct_est"] - distinct) <= 0.05 * max(distinct, 1)
         assert abs(r["top_share"] - top) <= 0.05 * max(top, 1e-9)
+
+
+def test_schema_drift_on_made_up_rows(spark):
+    # Made-up export and change stream: one new field by insert, one new type
+    # and one new nested path by $set, and a $inc that drift ignores.
+    docs = spark.createDataFrame(
+        [("shop.users", "u1", '{"_id":"u1","age":30,"tags":["a"]}')],
+        "coll string, doc_key string, body string")
+    ts = datetime(2026, 2, 3, 10, 0)
+    ops = spark.createDataFrame([
+        (1, ts, "shop.users", "u2", "insert", '{"_id":"u2","age":31,"nick":"x"}'),
+        (2, ts, "shop.users", "u1", "update", '{"$set":{"age":"31","address.geo":{"lat":1.5}}}'),
+        (3, ts, "shop.users", "u1", "update", '{"$inc":{"visits":1}}'),
+        (4, datetime(2026, 2, 4, 9, 0), "shop.users", "u1", "update", '{"$set":{"age":"32"}}'),
+    ], "op_id bigint, ts timestamp, coll string, doc_key string, op string, body string")
+    got = sorted((r["day"].isoformat(), r["path"], r["json_type"], r["n_ops"])
+                 for r in D.schema_drift(docs, ops).collect())
+    assert got == [("2026-02-03", "address.geo", "object", 1),
+                   ("2026-02-03", "address.geo.lat", "number", 1),
+                   ("2026-02-03", "age", "string", 1),
+                   ("2026-02-03", "nick", "string", 1),
+                   ("2026-02-04", "age", "string", 1)]
