@@ -379,3 +379,19 @@ def test_degree_histogram(spark, case):
             hist[(rel, direction, bucket)] = (n + 1, max(mx, deg))
     want = sorted((rel, d, b, 1 << b, n, mx) for (rel, d, b), (n, mx) in hist.items())
     assert spark_rows(graph.degree_histogram_query(spark, data_dir)) == want
+
+
+def test_bulk_import_writes_tables_and_quarantine(spark, tmp_path, case):
+    data_dir, g = case
+    out = str(tmp_path / "graph")
+    nodes = spark.read.parquet(f"{data_dir}/graph_nodes.parquet")
+    edges = spark.read.parquet(f"{data_dir}/graph_edges.parquet")
+    graph.write_graph(nodes, edges, out)
+    written_nodes = spark.read.parquet(f"{out}/nodes")
+    assert written_nodes.count() == written_nodes.select("node_id").distinct().count() == len(g.nodes)
+    rels = {r["edge_id"] for r in spark.read.parquet(f"{out}/relationships").collect()}
+    assert rels == {e["edge_id"] for e in g.rels}
+    raw = {e["edge_id"]: e for e in pq.read_table(f"{data_dir}/graph_edges.parquet").to_pylist()}
+    dangling = {i for i, e in raw.items() if e["src"] not in g.nodes or e["dst"] not in g.nodes}
+    quarantined = {r["edge_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert set(quarantined) == dangling
