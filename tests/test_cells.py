@@ -108,3 +108,16 @@ def test_quantiles_within_rank_error(spark, case):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got[col][name]]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + 1
+
+
+def test_writers(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    compacted = cells.write_compacted(spark, data_dir, str(tmp_path / "compacted"))
+    assert spark_rows(compacted.select(*cells.sstable_compaction(spark, data_dir).columns)) == \
+        spark_rows(cells.sstable_compaction(spark, data_dir))
+    plan = cells.replica_repair_diff(spark, data_dir)
+    cells.write_repair_streams(plan, str(tmp_path / "repair"))
+    streams = spark.read.parquet(str(tmp_path / "repair"))
+    want = sorted((node, r["pk"], r["write_ts"]) for r in plan.collect() for node in r["missing_nodes"])
+    got = sorted((r["target_node"], r["pk"], r["write_ts"]) for r in streams.collect())
+    assert got == want

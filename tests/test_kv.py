@@ -366,3 +366,11 @@ def test_approximate_profiles(spark, case):
             exact = -(-int(q * 100) * n // 100)
             ranks = [i + 1 for i, v in enumerate(ds) if v == got[c][name]]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n + 1
+
+
+def test_state_and_log_writers(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    state = kv.write_string_state(spark, data_dir, str(tmp_path / "state"))
+    assert spark_rows(state) == spark_rows(kv.kv_aof_replay_strings(spark, data_dir))
+    log = kv.write_rewritten_log(spark, data_dir, str(tmp_path / "log"))
+    assert log.count() == state.count()
