@@ -94,13 +94,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one export table from ``data_dir`` with its declared schema."""
     prepare(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of appended export files of one table as a stream."""
-    prepare(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
