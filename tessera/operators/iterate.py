@@ -3,8 +3,7 @@
 Every round of an iterative plan adds to its lineage; without a cut the
 plans grow until planning dominates and a lost executor recomputes every
 earlier round.  Each round is therefore checkpointed into the cluster's
-shared folder (``spark.checkpoint.dir``); writing the checkpoint reuses the
-round's shuffle outputs, so only its last stage runs twice.
+shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
