@@ -36,13 +36,14 @@ from tessera.llm.tables import read_table
 from tessera.operators.iterate import materialize
 
 LENGTH = 100
-GRAM = 32
+GRAM = 50
 # Bytes of text hashed at a time; longer documents are taken in overlapping parts.
 CHUNK = 2_000_000
 _PLACE = np.uint64((1 << 22) - 1)
 _REPEAT, _COMPARE = 1, 0
 _MARKS = "doc_id long, start long, stop long, state int"
-_RUNS = "deal long, anchor long, content long, doc_id long, start long, stop long, state int"
+# ``place`` packs start, size and state: these rows are most of what is shuffled.
+_RUNS = "anchor long, content long, doc_id long, place long"
 
 
 class Chunk:
@@ -115,19 +116,24 @@ def merged(doc_id: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pd.DataFr
     return pd.DataFrame({"doc_id": doc_id[new], "start": start[new], "stop": stop[last]})
 
 
+def packed(start: np.ndarray, stop: np.ndarray, state: int) -> np.ndarray:
+    return start << 32 | (stop - start) << 1 | state
+
+
 def settled(anchor, content, doc_id, start, stop) -> pd.DataFrame:
     """Rows of ``_RUNS`` from what a chunk holds: first occurrences to compare,
     and its own repeats, which only pass through."""
     order = np.lexsort((start, doc_id, content, anchor))
     anchor, content, doc_id, start, stop = (x[order] for x in (anchor, content, doc_id, start, stop))
     new = first_of_each(anchor, content)
-    rows = pd.DataFrame({"deal": anchor[new], "anchor": anchor[new], "content": content[new],
-                         "doc_id": doc_id[new], "start": start[new], "stop": stop[new],
-                         "state": _COMPARE})
     own = merged(doc_id[~new], start[~new], stop[~new])
-    own = own.assign(deal=mix(own["doc_id"].to_numpy().view(np.uint64)).view(np.int64), anchor=0,
-                     content=0, state=_REPEAT)
-    return pd.concat([rows, own[rows.columns]], ignore_index=True)
+    spread = mix(own["doc_id"].to_numpy().view(np.uint64)).view(np.int64)
+    return pd.DataFrame({
+        "anchor": np.concatenate((anchor[new], spread)),
+        "content": np.concatenate((content[new], np.zeros(len(own), np.int64))),
+        "doc_id": np.concatenate((doc_id[new], own["doc_id"])),
+        "place": np.concatenate((packed(start[new], stop[new], _COMPARE),
+                                 packed(own["start"].to_numpy(), own["stop"].to_numpy(), _REPEAT)))})
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,28 +143,36 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             new = first_of_each(anchors, chunk.part[starts])
             begin = starts[new]
             end = starts[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)] + LENGTH
-            anchor = chunk.hashes(anchors[new], anchors[new] + GRAM).view(np.int64)
+            # Contents are told apart by 64 bits of their own besides these 40.
+            anchor = (chunk.hashes(anchors[new], anchors[new] + GRAM) >> np.uint64(24)).view(np.int64)
             doc_id, shift = chunk.where(begin)
             yield settled(anchor, chunk.hashes(begin, end).view(np.int64), doc_id, begin + shift, end + shift)
 
 
+def _single_windows(parts: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+    chunk = Chunk(parts)
+    starts, anchors = chunk.anchors()
+    ids, shift = chunk.where(starts)
+    # Ordered by the whole window; part of its anchor's hash guards against clashes.
+    guard = chunk.hashes(anchors, anchors + GRAM) >> np.uint64(40)
+    return settled(chunk.hashes(starts, starts + LENGTH).view(np.int64), guard.view(np.int64),
+                   ids, starts + shift, starts + shift + LENGTH)
+
+
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The single windows of opened runs."""
     for batch in batches:
+        parts, size = [], 0
         for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
-            data, parts, size = text.encode("utf-8", "surrogatepass"), [], 0
-            runs = [(r["start"], r["stop"]) for r in runs]
-            for i, (start, stop) in enumerate(runs):
-                parts.append((doc_id, start, data[start:stop]))
-                size += stop - start
-                if size > CHUNK or i == len(runs) - 1:
-                    chunk = Chunk(parts)
-                    starts, anchors = chunk.anchors()
-                    ids, shift = chunk.where(starts)
-                    yield settled(chunk.hashes(anchors, anchors + GRAM).view(np.int64),
-                                  chunk.hashes(starts, starts + LENGTH).view(np.int64),
-                                  ids, starts + shift, starts + shift + LENGTH)
+            data = text.encode("utf-8", "surrogatepass")
+            for run in runs:
+                parts.append((doc_id, run["start"], data[run["start"]:run["stop"]]))
+                size += run["stop"] - run["start"]
+                if size > CHUNK:
+                    yield _single_windows(parts)
                     parts, size = [], 0
+        if parts:
+            yield _single_windows(parts)
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,6 +183,9 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     before, alone = None, None
     for batch in batches:
+        place = batch["place"].to_numpy()
+        start = place >> 32
+        batch = batch.assign(start=start, stop=start + (place >> 1 & 0x7FFFFFFF), state=place & 1)
         known = batch[batch["state"] == _REPEAT]
         if len(known):
             yield known[["doc_id", "start", "stop", "state"]]
@@ -200,8 +217,8 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compared(rows: DataFrame) -> DataFrame:
-    order = ["deal", "anchor", "content", "doc_id", "start"]
-    return rows.repartition("deal").sortWithinPartitions(*order).mapInPandas(_compare, _MARKS)
+    order = ["anchor", "content", "doc_id", "place"]
+    return rows.repartition("anchor").sortWithinPartitions(*order).mapInPandas(_compare, _MARKS)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
