@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.shingles import chunks
 from tessera.llm.tables import read_table
 from tessera.session import scratch_path
 
@@ -41,46 +44,67 @@ class WordEncoder:
 
     Such a text's ids are its words' ids in a row, so every distinct word is
     encoded once and then looked up.  The table of known words is emptied
-    when it grows too large.
+    when it grows too large.  Plain words go straight to the tokenizer's model:
+    lower-cased letters are one piece and a full stop or comma another.
     """
 
+    plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's cores belong to Spark
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        # The model reads bytes written as characters; ASCII stands for itself.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(c) for c in range(0xC0, 0x100)]
+        self.written = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in letters})
         self.forget()
 
     def forget(self) -> None:
         self.rows: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
+        self.pieces: dict[str, list[int]] = {"": []}
+        self.ids: list[np.ndarray] = [np.zeros(0, dtype=np.uint32)]
+        self.sizes: list[np.ndarray] = [np.zeros(0, dtype=np.int64)]
         self.chars = 0
 
+    def piece(self, piece: str) -> list[int]:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.written))]
+            self.pieces[piece] = ids
+        return ids
+
     def learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        used = self.ends[-1]
-        ends = used + np.cumsum([len(ids) for ids in found])
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros(max(len(self.ids), ends[-1]), np.uint32)))
-        self.ids[used:ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32)
-        self.rows.update(zip(words, range(len(self.ends), len(self.ends) + len(words))))
-        self.ends = np.concatenate((self.ends, ends))
+        parts = list(map(self.plain.fullmatch, words))
+        others = [w for w, p in zip(words, parts) if p is None]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        found = [next(encoded).ids if p is None else self.piece(p[1].lower()) + self.piece(p[2])
+                 for p in parts]
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
+        self.sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        self.ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         self.chars += sum(map(len, words))
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = set(words) - self.rows.keys()
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        flat = list(chain.from_iterable(words))
+        distinct = set(flat)
+        if self.chars > _CACHED_CHARS:
+            self.forget()
+        new = distinct - self.rows.keys()
         if new:
-            if self.chars > _CACHED_CHARS:
-                self.forget()
-                new = set(words)
-            self.learn(sorted(new))
-        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-        starts = self.ends[rows - 1]
-        sizes = self.ends[rows] - starts
-        before = np.cumsum(sizes) - sizes
-        return self.ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
+            self.learn(list(new))
+            self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
+            self.starts = np.cumsum(self.sizes[0]) - self.sizes[0]
+        rows = np.fromiter(map(self.rows.__getitem__, flat), np.int64, len(flat))
+        sizes = self.sizes[0][rows]
+        ends = np.cumsum(sizes)
+        ids = self.ids[0][np.repeat(self.starts[rows] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        last = np.cumsum([len(w) for w in words])
+        return ids, np.diff(np.concatenate(([0], ends[last - 1])))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID) -> None:
@@ -103,11 +127,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             if not files:
                 files = {k: store.open_output_stream(f"{root}/{name}.{k}")
                          for k in ("ids", "offsets", "docs")}
-            for text in batch["text"]:
-                ids = encoder.encode(text) if isinstance(text, str) else np.zeros(0, np.uint32)
-                files["ids"].write(np.append(ids, end_id).astype(width).tobytes())
-                files["offsets"].write(np.int64(n_ids).tobytes())
-                n_ids += len(ids) + 1
+            texts = [t if isinstance(t, str) else "" for t in batch["text"]]
+            for part in chunks(texts):
+                ids, sizes = encoder.encode(texts[part])
+                ends = np.cumsum(sizes)
+                files["ids"].write(np.insert(ids, ends, end_id).astype(width).tobytes())
+                files["offsets"].write((n_ids + ends - sizes + np.arange(len(sizes))).astype("<i8").tobytes())
+                n_ids += int(ends[-1]) + len(sizes)
             files["docs"].write(batch["id"].to_numpy(np.int64).tobytes())
             n_docs += len(batch)
             first = batch["part"].iloc[0]
