@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timeutil import MICROS_PER_SECOND, floor_div, to_micros
+from tessera.operators.joins import join_nulls_equal
 from tessera.sources.tables import read_table
 
 COMPACTION_NOW = "2026-02-15T00:00:00Z"
@@ -42,13 +43,13 @@ TOMBSTONE_KINDS = ("tombstone", "row_tombstone", "partition_tombstone")
 def resolve_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Winner of every cell, with whether a row or partition tombstone shadows it.
 
+    Null clustering keys and columns are keys like any other.
     ``by`` adds grouping columns (``node`` resolves each replica on its own).
     Columns: by..., pk, ck, col, write_ts, is_tomb, value, ttl, shadowed,
     shadow_ts (newest row/partition tombstone, null if none).
     """
     by = list(by)
-    data = cells.filter(F.col("kind").isin(*DATA_KINDS) & F.col("col").isNotNull()
-                        & F.col("ck").isNotNull())
+    data = cells.filter(F.col("kind").isin(*DATA_KINDS))
     winners = data.groupBy(*by, "pk", "ck", "col").agg(F.max(F.struct(
         F.col("write_ts"),
         (F.col("kind") == "tombstone").alias("is_tomb"),
@@ -59,7 +60,7 @@ def resolve_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                  .groupBy(*by, "pk", "ck").agg(F.max("write_ts").alias("rt")))
     part_tombs = (cells.filter(F.col("kind") == "partition_tombstone")
                   .groupBy(*by, "pk").agg(F.max("write_ts").alias("pt")))
-    joined = (winners.join(row_tombs, [*by, "pk", "ck"], "left")
+    joined = (join_nulls_equal(winners, row_tombs, [*by, "pk", "ck"], "left")
               .join(part_tombs, [*by, "pk"], "left"))
     shadow_ts = F.greatest(F.col("rt"), F.col("pt"))
     return joined.select(
@@ -76,17 +77,15 @@ def _expiry_micros() -> F.Column:
 
 def compact(cells: DataFrame, now: str = COMPACTION_NOW,
             grace_seconds: int = GRACE_SECONDS) -> DataFrame:
-    """Merge all replicas' rows written by ``now`` into one compacted table.
+    """Merge all replicas' rows into one compacted table.
 
-    Live cells stay cells; expired cells become tombstones dated at their
+    Writes dated after ``now`` stay too: a table written back must not lose
+    them.  Live cells stay cells; expired cells become tombstones dated at their
     expiry; cell, row and partition tombstones older than the grace period
     are purged.  Columns: pk, ck, col, kind, value, write_ts, expire_at.
     """
     now_us = to_micros(now)
     purge_before = now_us - grace_seconds * MICROS_PER_SECOND
-    # A compaction at ``now`` sees only what was written by then, so it agrees
-    # with a read at the same instant.
-    cells = cells.filter(F.col("write_ts") <= now_us)
     resolved = resolve_cells(cells).withColumn(
         "expiry_us", F.when(F.col("ttl").isNotNull(), _expiry_micros()))
     live = ~F.col("is_tomb") & ~F.col("shadowed")
@@ -209,11 +208,11 @@ def repair_plan(cells: DataFrame) -> DataFrame:
                     "missing_nodes"))
 
 
-def write_repair_streams(plan: DataFrame, out_dir: str) -> None:
-    """Write the repair plan as one stream of writes per target node."""
+def write_repair_streams(plan: DataFrame, out_dir: str, files_per_node: int = 64) -> None:
+    """Write the repair plan as one folder per target node, of several files."""
     (plan.select(F.explode("missing_nodes").alias("target_node"),
                  "pk", "ck", "col", "kind", "write_ts", "value")
-     .repartition("target_node")
+     .repartition("target_node", F.pmod(F.xxhash64("pk", "ck"), F.lit(files_per_node)))
      .write.mode("overwrite").partitionBy("target_node").parquet(out_dir))
 
 
@@ -238,10 +237,10 @@ def quorum_lag(cells: DataFrame) -> DataFrame:
         F.when(~F.col("shadowed"), F.col("write_ts")).alias("write_ts"))
     agree = F.when(F.col("deleted"), F.col("n_deleted")).otherwise(
         ~F.col("n_deleted") & F.col("n_value").eqNullSafe(F.col("value")))
-    counts = (merged.join(per_node, ["pk", "ck", "col"])
+    counts = (join_nulls_equal(merged, per_node, ["pk", "ck", "col"])
               .groupBy("pk", "ck", "col")
               .agg(F.count(F.when(agree, 1)).cast("int").alias("n_agree")))
-    return (merged.join(counts, ["pk", "ck", "col"], "left")
+    return (join_nulls_equal(merged, counts, ["pk", "ck", "col"], "left")
             .join(partition_replicas(cells).drop("replicas"), "pk")
             .withColumn("n_agree", F.coalesce("n_agree", F.lit(0)))
             .filter(F.col("n_agree") * 2 <= F.col("n_replicas"))
@@ -258,7 +257,7 @@ def write_conflicts(cells: DataFrame) -> DataFrame:
                  .filter(F.col("n_values") >= 2))
     newest = (cells.filter(F.col("kind").isin(*DATA_KINDS))
               .groupBy("pk", "ck", "col").agg(F.max("write_ts").alias("newest_ts")))
-    return (conflicts.join(newest, ["pk", "ck", "col"])
+    return (join_nulls_equal(conflicts, newest, ["pk", "ck", "col"])
             .select("pk", "ck", "col", "write_ts", "n_values", "chosen",
                     (F.col("newest_ts") > F.col("write_ts")).alias("superseded")))
 
@@ -339,7 +338,7 @@ def reading_anomalies(cells: DataFrame, min_readings: int = 10,
                   F.stddev_pop("value").alias("dev"))
              .filter((F.col("n") >= min_readings) & (F.col("dev") > 0)))
     z = (F.col("value") - F.col("mean")) / F.col("dev")
-    return (r.join(stats, ["pk", "col"])
+    return (join_nulls_equal(r, stats, ["pk", "col"])
             .filter(F.abs(F.col("value") - F.col("mean")) > threshold * F.col("dev"))
             .select("pk", "col", "ck", "value", z.alias("z")))
 

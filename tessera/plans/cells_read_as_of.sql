@@ -2,7 +2,7 @@
 WITH src AS (SELECT * FROM cell_dump WHERE write_ts <= 1770508800000000),
 d AS (
   SELECT pk, ck, col, write_ts, kind = 'tombstone' AS is_tomb, value, ttl
-  FROM src WHERE kind IN ('cell', 'tombstone') AND col IS NOT NULL AND ck IS NOT NULL
+  FROM src WHERE kind IN ('cell', 'tombstone')
 ), w AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -17,7 +17,7 @@ d AS (
   SELECT pk, max(write_ts) AS pt FROM src WHERE kind = 'partition_tombstone' GROUP BY pk
 )
 SELECT w.pk, timezone('UTC', w.ck) AS ck, w.col, w.value, w.write_ts
-FROM w LEFT JOIN rt ON rt.pk = w.pk AND rt.ck = w.ck LEFT JOIN pt ON pt.pk = w.pk
+FROM w LEFT JOIN rt ON rt.pk = w.pk AND rt.ck IS NOT DISTINCT FROM w.ck LEFT JOIN pt ON pt.pk = w.pk
 WHERE NOT w.is_tomb
   AND NOT (coalesce(rt.rt >= w.write_ts, false) OR coalesce(pt.pt >= w.write_ts, false))
   AND (w.ttl IS NULL OR w.write_ts + CAST(w.ttl AS BIGINT) * 1000000 > 1770508800000000)

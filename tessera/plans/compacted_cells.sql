@@ -1,10 +1,10 @@
 -- Compacted cell table at 2026-02-15T00:00:00Z (1771113600000000 us) with a
--- ten-day tombstone grace period (864000000000 us); writes after that instant are unseen.
-WITH src AS (SELECT * FROM cell_dump WHERE write_ts <= 1771113600000000),
+-- ten-day tombstone grace period (864000000000 us).
+WITH src AS (SELECT * FROM cell_dump ),
 d AS (
   SELECT pk, ck, col, write_ts, kind = 'tombstone' AS is_tomb, value, ttl
   FROM src
-  WHERE kind IN ('cell', 'tombstone') AND col IS NOT NULL AND ck IS NOT NULL
+  WHERE kind IN ('cell', 'tombstone')
 ), w AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -22,7 +22,7 @@ d AS (
          NOT w.is_tomb AND (coalesce(rt.rt >= w.write_ts, false)
                             OR coalesce(pt.pt >= w.write_ts, false)) AS shadowed,
          CASE WHEN w.ttl IS NOT NULL THEN w.write_ts + CAST(w.ttl AS BIGINT) * 1000000 END AS exp_us
-  FROM w LEFT JOIN rt ON rt.pk = w.pk AND rt.ck = w.ck LEFT JOIN pt ON pt.pk = w.pk
+  FROM w LEFT JOIN rt ON rt.pk = w.pk AND rt.ck IS NOT DISTINCT FROM w.ck LEFT JOIN pt ON pt.pk = w.pk
 ), k AS (
   SELECT *,
          NOT is_tomb AND NOT shadowed AND (exp_us IS NULL OR exp_us > 1771113600000000) AS live,

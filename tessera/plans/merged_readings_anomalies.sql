@@ -2,7 +2,7 @@
 WITH d AS (
   SELECT pk, ck, col, write_ts, kind = 'tombstone' AS is_tomb, value
   FROM cell_dump
-  WHERE kind IN ('cell', 'tombstone') AND col IS NOT NULL AND ck IS NOT NULL
+  WHERE kind IN ('cell', 'tombstone')
 ), w AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -17,7 +17,7 @@ WITH d AS (
   SELECT pk, max(write_ts) AS pt FROM cell_dump WHERE kind = 'partition_tombstone' GROUP BY pk
 ), readings AS (
   SELECT w.pk, w.col, timezone('UTC', w.ck) AS ck, w.value
-  FROM w LEFT JOIN rt ON rt.pk = w.pk AND rt.ck = w.ck LEFT JOIN pt ON pt.pk = w.pk
+  FROM w LEFT JOIN rt ON rt.pk = w.pk AND rt.ck IS NOT DISTINCT FROM w.ck LEFT JOIN pt ON pt.pk = w.pk
   WHERE NOT w.is_tomb AND NOT isnan(w.value)
     AND NOT (coalesce(rt.rt >= w.write_ts, false) OR coalesce(pt.pt >= w.write_ts, false))
 ), stats AS (
@@ -25,5 +25,5 @@ WITH d AS (
   FROM readings GROUP BY pk, col HAVING count(*) >= 10 AND stddev_pop(value) > 0
 )
 SELECT r.pk, r.col, r.ck, r.value, (r.value - s.mean) / s.dev AS z
-FROM readings r JOIN stats s ON s.pk = r.pk AND s.col = r.col
+FROM readings r JOIN stats s ON s.pk = r.pk AND s.col IS NOT DISTINCT FROM r.col
 WHERE abs(r.value - s.mean) > 3 * s.dev

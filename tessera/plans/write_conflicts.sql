@@ -10,4 +10,4 @@ WITH c AS (
 )
 SELECT c.pk, timezone('UTC', c.ck) AS ck, c.col, c.write_ts, CAST(c.n_values AS INTEGER) AS n_values,
        c.chosen, n.newest_ts > c.write_ts AS superseded
-FROM c JOIN newest n ON n.pk = c.pk AND n.ck = c.ck AND n.col = c.col
+FROM c JOIN newest n ON n.pk = c.pk AND n.ck IS NOT DISTINCT FROM c.ck AND n.col IS NOT DISTINCT FROM c.col

@@ -28,7 +28,7 @@ def resolve(rows):
             rt[(r["pk"], r["ck"])] = max(rt[(r["pk"], r["ck"])], r["write_ts"])
         elif r["kind"] == "partition_tombstone":
             pt[r["pk"]] = max(pt[r["pk"]], r["write_ts"])
-        elif r["col"] is not None and r["ck"] is not None:
+        else:
             k = (r["pk"], r["ck"], r["col"])
             if k not in best or _order(r) > _order(best[k]):
                 best[k] = r
@@ -72,14 +72,40 @@ def test_quorum_consistency(spark, case):
             elif not deleted and not st[0] and same(st[1], value):
                 agree += 1
         if agree * 2 <= len(replicas[k[0]]):
-            want.append((k[0], k[1].replace(tzinfo=None), k[2], deleted, norm(value), wts, agree,
+            want.append((k[0], norm(k[1]), k[2], deleted, norm(value), wts, agree,
                          len(replicas[k[0]])))
     assert spark_rows(cells.quorum_consistency(spark, data_dir)) == sorted(want, key=repr)
 
 
+def test_compaction_keeps_every_cell(spark, case):
+    data_dir, rows = case
+    now, grace, second = cells.to_micros(cells.COMPACTION_NOW), 10 * 86_400_000_000, 1_000_000
+    best = {}
+    for r in rows:
+        if r["kind"] in ("cell", "tombstone"):
+            k = (r["pk"], r["ck"], r["col"])
+            rank = (*_order(r), -1 if r["ttl"] is None else r["ttl"])
+            if k not in best or rank > best[k][0]:
+                best[k] = (rank, r)
+    want = []
+    for k, (deleted, value, wts) in resolve(rows).items():
+        r = best[k][1]
+        if deleted and wts is None:
+            continue
+        expiry = None if r["ttl"] is None else r["write_ts"] + r["ttl"] * second
+        dead = wts if deleted else expiry if expiry is not None and expiry <= now else None
+        if dead is None:
+            want.append((k[0], norm(k[1]), k[2], "cell", norm(value), wts))
+        elif dead > now - grace:
+            want.append((k[0], norm(k[1]), k[2], "tombstone", None, r["write_ts"]))
+    got = cells.sstable_compaction(spark, data_dir).filter("kind IN ('cell', 'tombstone')")
+    assert spark_rows(got, ["pk", "ck", "col", "kind", "value", "write_ts"]) == sorted(want, key=repr)
+
+
 def test_wide_rows_round_trip_to_live_cells(spark, case):
     data_dir, _ = case
-    live = cells.sstable_compaction(spark, data_dir).filter("kind = 'cell' AND value IS NOT NULL")
+    live = cells.sstable_compaction(spark, data_dir).filter(
+        "kind = 'cell' AND value IS NOT NULL AND col IS NOT NULL")
     back = cells.wide_rows_to_cells(spark, data_dir)
     assert spark_rows(back) == spark_rows(live.select("pk", "ck", "col", "value"))
 
@@ -87,6 +113,7 @@ def test_wide_rows_round_trip_to_live_cells(spark, case):
 def test_read_at_compaction_time_equals_live_cells(spark, case):
     data_dir, _ = case
     df = cells._cells(spark, data_dir)
+    df = df.filter(df["write_ts"] <= cells.to_micros(cells.COMPACTION_NOW))  # compaction keeps later writes
     at_now = cells.read_as_of(df, cells.COMPACTION_NOW)
     live = cells.compact(df).filter("kind = 'cell'").select("pk", "ck", "col", "value", "write_ts")
     assert spark_rows(at_now) == spark_rows(live)
