@@ -122,9 +122,13 @@ def array_at(v: Column, path: str) -> Column:
 
 
 def timestamp_of_date(v: Column, path: str) -> Column:
-    """An extended-JSON ``{"$date": "<ISO-8601>"}`` as a UTC timestamp."""
+    """An extended-JSON ``{"$date": "<ISO-8601>"}`` as a UTC timestamp.
+
+    Null without a full date and time: Spark would complete a bare time with
+    today's date.
+    """
     text = string_at(v, path + "['$date']")
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
 
 
 def trim_space(c: Column) -> Column:

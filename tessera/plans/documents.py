@@ -431,19 +431,18 @@ def apply_new_operations(spark: SparkSession, base_docs: DataFrame, ops: DataFra
                          state_dir: str) -> DataFrame:
     """Merge operations not yet applied into the stored document table.
 
-    The state folder holds versioned tables of current documents and of
-    applied ``op_id``s.  A run applies only operations missing from the
-    applied set: the keys they touch are replayed from their exported
-    document through all of their operations (late ones land in order), and
-    their rows replace the old ones in a new version.  A run that stops
-    before writing its version leaves the previous one intact, so the next
-    run resumes from the last applied operation.  Returns the new table.
+    The state folder holds tables of current documents and of applied
+    ``op_id``s.  A run applies only operations missing from the applied set:
+    the keys they touch are replayed from their exported document through all
+    of their operations (late ones land in order), and only their rows are
+    written.  A run that stops before its last write is simply repeated by
+    the next one.  Returns the document table.
     """
-    from tessera.streaming.tables import VersionedTable
-    docs_table = VersionedTable(spark, f"{state_dir}/documents", ["coll", "doc_key"])
-    applied_table = VersionedTable(spark, f"{state_dir}/applied", ["op_id"])
+    from tessera.streaming.tables import UpsertTable
+    docs_table = UpsertTable(spark, f"{state_dir}/documents", ["coll", "doc_key"])
+    applied_table = UpsertTable(spark, f"{state_dir}/applied", ["op_id"])
     applied = applied_table.latest()
-    version = len(docs_table._versions())
+    version = len(applied_table.folders())
     fresh = ops if applied is None else ops.join(applied, "op_id", "left_anti")
     touched = fresh.select("coll", "doc_key").distinct()
     if applied is None:
@@ -451,11 +450,9 @@ def apply_new_operations(spark: SparkSession, base_docs: DataFrame, ops: DataFra
     touched = materialize(touched)
     key_ops = ops.join(touched, ["coll", "doc_key"], "left_semi")
     key_docs = base_docs.join(touched, ["coll", "doc_key"], "left_semi")
-    rebuilt = state_at(version_history(key_docs, key_ops))
-    current = docs_table.latest()
-    merged = rebuilt if current is None else (
-        current.join(touched, ["coll", "doc_key"], "left_anti").unionByName(rebuilt))
-    merged.write.mode("overwrite").parquet(f"{state_dir}/documents/v={version:012d}")
+    rebuilt = materialize(state_at(version_history(key_docs, key_ops)))
+    gone = touched.join(rebuilt, ["coll", "doc_key"], "left_anti")
+    docs_table.upsert(rebuilt, version, deleted=gone)
     applied_table.upsert(fresh.select("op_id").distinct(), version)
     return docs_table.latest()
 
@@ -570,7 +567,7 @@ def flatten_users(current: DataFrame) -> DataFrame:
         J.string_at(F.col("v"), "$.address.city").alias("city"),
         J.string_at(F.col("v"), "$.address.zip").alias("zip"),
         J.integer_at(F.col("v"), "$.visits").alias("visits"),
-        F.size(tags).cast("int").alias("n_tags"),
+        F.when(tags.isNotNull(), F.size(tags)).cast("int").alias("n_tags"),
         J.timestamp_of_date(F.col("v"), "$.created").alias("created"))
 
 
@@ -672,7 +669,7 @@ def user_orders(current: DataFrame) -> DataFrame:
 def text_index(current: DataFrame) -> DataFrame:
     """Inverted index of words in product titles and descriptions."""
     p = _coll(current, PRODUCTS)
-    token_re = r"[\p{L}\p{N}]+"
+    token_re = r"[\p{L}\p{Nd}]+"
 
     def tokens(path, in_title):
         text = J.string_at(F.col("v"), path)

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.json_columns import trim_space
+from tessera.operators.components import components
 from tessera.operators.iterate import materialize
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
@@ -250,17 +252,12 @@ def cheapest_paths(rels: DataFrame, eps: float = 1e-12) -> DataFrame:
 def connected_components(nodes: DataFrame, rels: DataFrame) -> DataFrame:
     """Weakly connected components, each named by its smallest node id.
 
-    Min-label propagation: every round, vertices whose label dropped send it
-    to their neighbours, and each vertex keeps the smallest label it has
-    seen.  One checkpointed table per round holds labels and change flags.
+    The number of rounds grows with the logarithm of the graph, not with its
+    longest path (:mod:`tessera.operators.components`).
     """
-    pairs = (rels.filter(F.col("src") != F.col("dst"))
-             .select("src", "dst").distinct())
-    adj = materialize(undirected(pairs))
-    labels = materialize(nodes.select("node_id", F.col("node_id").alias("comp"),
-                                      F.lit(True).alias("changed")))
-    labels = _min_label_rounds(labels, adj.select(F.col("x").alias("src"), F.col("y").alias("dst")),
-                               "comp")
+    found = components(rels, "src", "dst").toDF("node_id", "comp")
+    labels = materialize(nodes.join(found, "node_id", "left")
+                         .select("node_id", F.coalesce("comp", "node_id").alias("comp")))
     sizes = labels.groupBy("comp").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "comp")
             .select("node_id", F.col("comp").alias("component"), "size"))
@@ -529,7 +526,7 @@ def influencers(nodes: DataFrame, arcs: DataFrame, ranks: DataFrame, k: int = 20
     w = Window.orderBy(F.col("rank").desc(), F.col("node_id").asc())
     return (top.join(in_degrees(arcs), "node_id", "left")
             .select(F.row_number().over(w).cast("int").alias("position"), "node_id",
-                    F.trim("name").alias("name"),
+                    trim_space(F.col("name")).alias("name"),
                     F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("followers"), "rank"))
 
 

@@ -39,6 +39,7 @@ HOUR_US = 3600 * MICROS_PER_SECOND
 TYPED_WRITES = ("HSET", "HDEL", "LPUSH", "RPOP", "SADD", "SREM", "ZADD", "ZINCRBY")
 # Commands that only read.
 READS = ("GET", "HGET")
+LAST_US = 253_402_300_799_999_999  # end of the year 9999
 INT64_MIN = -(2 ** 63)
 INT64_MAX = 2 ** 63 - 1
 _INT_RE = re.compile(r"^[+-]?[0-9]+$")
@@ -78,12 +79,18 @@ def _set_expiry(args, ts):
     """(ok, expiry_us) for a SET argument list."""
     if len(args) == 1:
         return True, None
-    if (len(args) == 3 and args[1].upper() == "EX" and _POS_INT_RE.match(args[2])
-            and int(args[2]) > 0):
-        return True, ts + int(args[2]) * MICROS_PER_SECOND
+    if len(args) == 3 and args[1].upper() == "EX" and _POS_INT_RE.match(args[2]):
+        seconds = _parse_int(args[2])
+        if seconds:
+            return True, _expiry(ts, seconds)
     return False, None
 
 
+def _expiry(ts, seconds):
+    """When a key expires; not after the last instant a timestamp shows."""
+    return min(ts + seconds * MICROS_PER_SECOND, LAST_US)
+
+
 class StringFolder(Folder):
     """Replays one string key at a time; rows arrive sorted by (ts, seq).
 
@@ -145,7 +152,7 @@ class StringFolder(Folder):
                 n = _parse_int(args[0]) if len(args) == 1 else None
                 if self.value is not None and n is not None:
                     if n > 0:
-                        self.expiry = ts + n * MICROS_PER_SECOND
+                        self.expiry = _expiry(ts, n)
                     else:
                         self.value, self.expiry = None, None
             elif c == "PERSIST":

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tessera.operators.components import components
 from tessera.operators.fold import Folder, fold_by_key
 from tessera.operators.latest import newest_per_key
 from tessera.operators.ordered import running_extremes
@@ -108,3 +109,12 @@ def test_time_buckets_split_a_hot_key(spark):
                            [("prev", F.col("id"), "max_before")])
     got = {r["id"]: r["prev"] for r in out.collect()}
     assert got == {i: (i - 1 if i else None) for i in range(300)}
+
+
+def test_components_of_a_long_path_and_a_star(spark):
+    path = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
+    star = spark.range(500).selectExpr("10000L AS a", "10000L - id AS b")
+    loop = spark.createDataFrame([(7777777, 7777777), (None, 5)], "a long, b long")
+    found = components(path.union(star).union(loop))
+    sizes = {r["component"]: r["count"] for r in found.groupBy("component").count().collect()}
+    assert sizes == {0: 2001, 9501: 500}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.plans import documents
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
-from tessera.streaming.tables import VersionedTable
+from tessera.streaming.tables import UpsertTable
 
 from helpers import spark_rows
 
@@ -79,7 +79,7 @@ def test_upsert_stream_restarts_without_loss_or_repeats(spark, data_dir, tmp_pat
     source = str(tmp_path / "source")
     paths = split_table(data_dir, "oplog", str(tmp_path / "staged"), 3)
     os.makedirs(source)
-    table = VersionedTable(spark, str(tmp_path / "table"), ["coll", "doc_key"])
+    table = UpsertTable(spark, str(tmp_path / "table"), ["coll", "doc_key"])
     checkpoint = str(tmp_path / "checkpoint")
     for i, p in enumerate(paths):
         os.rename(p, os.path.join(source, os.path.basename(p)))
@@ -88,6 +88,21 @@ def test_upsert_stream_restarts_without_loss_or_repeats(spark, data_dir, tmp_pat
     assert spark_rows(table.latest()) == spark_rows(batch_last_ops(spark, data_dir))
 
 
+def test_upserts_replace_rows_with_null_keys(spark, tmp_path):
+    # Three micro-batches of made-up rows; a batch run again and a new stream over the old table.
+    table = UpsertTable(spark, str(tmp_path / "t"), ["coll", "op"], run="a")
+    rows = lambda *r: spark.createDataFrame(list(r), "coll string, op string, n int")
+    table.upsert(rows((None, "noop", 1), ("x", "insert", 1)), 0)
+    table.upsert(rows((None, "noop", 2)), 1)
+    table.upsert(rows((None, "noop", 2)), 1)
+    assert spark_rows(table.latest()) == sorted([(None, "noop", 2), ("x", "insert", 1)], key=repr)
+    again = UpsertTable(spark, str(tmp_path / "t"), ["coll", "op"], run="b")
+    again.upsert(rows((None, "noop", 3)), 0, deleted=rows(("x", "insert", 0)))
+    assert spark_rows(again.latest()) == [(None, "noop", 3)]
+    again.rewrite()
+    assert spark_rows(again.latest()) == [(None, "noop", 3)]
+
+
 def test_ingest_is_idempotent_and_resumable(spark, data_dir, tmp_path):
     source = str(tmp_path / "source")
     paths = split_table(data_dir, "oplog", str(tmp_path / "staged"), 4)
