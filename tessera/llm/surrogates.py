@@ -131,7 +131,9 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     secret = F.concat(label, F.when(~bare.rlike("^[0-9a-fA-F]+$"), reshape(bare, own))
                       .when(bare == F.lower(bare), hexes).otherwise(F.upper(hexes)))
     domain = F.regexp_extract(value, "@(.*)$", 1)
-    email = F.concat(reshape(F.substring_index(value, "@", 1), seed), F.lit("@"),
+    # Short addresses may leave nothing free: later attempts get longer.
+    longer = F.substring(F.translate(seed, "0123456789", "ghijklmnop"), F.lit(1), attempt)
+    email = F.concat(reshape(F.substring_index(value, "@", 1), seed), longer, F.lit("@"),
                      reshape(F.regexp_extract(domain, r"^(.*)\.", 1), digest(key, F.lit("domain"), domain)),
                      F.regexp_extract(domain, r"(\.[^.]*)$", 1))
     ip = F.array_join(F.transform(F.split(value, r"\."), lambda part, i: (
