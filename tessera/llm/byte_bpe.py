@@ -26,6 +26,8 @@ from tessera.llm.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 50_000
 _BREAK = re.compile(r"(?<=\S)[ \n]")
+# The matcher runs out of stack on longer runs of white space.
+_LONG_SPACE = re.compile(r"[ \t\n\r]{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -47,6 +49,22 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[begin:]
 
 
+def encode_text(bpe, text: str) -> np.ndarray:
+    """Ids of a whole text, as one call on all of it would give."""
+    found, begin = [np.zeros(0, dtype=np.uint32)], 0
+    for run in _LONG_SPACE.finditer(text):
+        # One match takes the run, but for its last character if text follows.
+        end = run.end() - (run.end() < len(text))
+        before = text[begin:run.start()]
+        if before[-1:].isspace() or text[run.end():run.end() + 1].isspace():
+            continue  # other white space belongs to the run: leave it to the pattern
+        found += [bpe.encode_to_numpy(p, disallowed_special=()) for p in pieces(before)]
+        found.append(np.array(bpe._encode_single_piece(text[run.start():end]), dtype=np.uint32))
+        begin = end
+    found += [bpe.encode_to_numpy(p, disallowed_special=()) for p in pieces(text[begin:])]
+    return np.concatenate(found).astype("<u4")
+
+
 def with_token_ids(docs: DataFrame, ranks: bytes, column: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -59,8 +77,7 @@ def with_token_ids(docs: DataFrame, ranks: bytes, column: str = "token_ids") ->
         bpe = encoding(ranks)
         for batch in batches:
             yield batch.assign(**{column: [
-                np.concatenate([bpe.encode_to_numpy(p, disallowed_special=()) for p in pieces(t)])
-                .astype("<u4").tobytes() if isinstance(t, str) else b"" for t in batch["text"]]})
+                encode_text(bpe, t).tobytes() if isinstance(t, str) else b"" for t in batch["text"]]})
 
     return docs.drop(column).mapInPandas(run, schema)
 

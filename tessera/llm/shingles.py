@@ -87,7 +87,7 @@ def shingle_sets(texts: Sequence[bytes], size: int) -> tuple[np.ndarray, np.ndar
     return value[keep], np.bincount(owner[keep], minlength=n_texts)
 
 
-def chunks(texts: Sequence[bytes], max_bytes: int = 8 << 20) -> Iterator[slice]:
+def chunks(texts: Sequence[bytes], max_bytes: int = 2 << 20) -> Iterator[slice]:
     """Consecutive slices of about ``max_bytes``, to bound the arrays' memory.
 
     A longer text forms a slice of its own: memory follows the longest text.

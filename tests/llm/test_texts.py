@@ -52,6 +52,10 @@ def test_byte_bpe_round_trip(docs):
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == whole.encode_ordinary(r["text"] or "")
         assert bytes(r["back"]) == (r["text"] or "").encode()
         assert r["id"] == "s"
+    for text in (" " * 12_000 + "b", "a" + "\n " * 7_000, "a.\n" + " " * 15_000 + " b c"):
+        assert byte_bpe.encode_text(whole, text).tolist() == whole.encode_ordinary(text)
+    endless = "a" + " " * 1_500_000 + "b"
+    assert whole.decode(byte_bpe.encode_text(whole, endless).tolist()) == endless
 
 
 def test_languages_of_held_out_documents(spark, sf001, docs):
