@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, minhash, mixing, quality, surrogates
-from tessera.llm.tables import read_table
-from tessera.session import prepare, scratch_path
+from tessera.llm.tables import prepare, read_table
+from tessera.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import prepare, table_path
+from tessera import session
+from tessera.session import table_path
+
+# Rows hold whole texts: Python workers get fewer of them at a time than
+# Spark's default of 10,000, and so need less memory.
+BATCH_ROWS = 1_000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Session settings that the corpus jobs rely on."""
+    session.prepare(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
