@@ -12,8 +12,9 @@ Pipeline:
    streamed through ``mapInPandas`` (:mod:`tessera.operators.fold`); every other job (current state, state at a time,
    change sets) is a DataFrame query over its output, so the fold runs once.
 
-Chunk routing joins documents to the chunk map, a small fixed-size table
-whose size is checked before it is broadcast.
+Jobs over current documents need no versions: :func:`current_documents`
+replays each key from its last insert, replace or delete on, and reads only
+the collections and the time span that the job asks for.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ DIFF_TO = "2026-02-10T00:00:00Z"
 TTL_NOW = "2026-02-15T00:00:00Z"
 OPS = ("insert", "update", "replace", "delete")
 USERS, ORDERS, PRODUCTS, SESSIONS = "shop.users", "shop.orders", "shop.products", "shop.sessions"
-MAX_BROADCAST_CHUNKS = 1_000_000
 HOUR_US = 3_600_000_000
 # Ordering value of an exported version: before every operation.
 FIRST_ORDER = -(2 ** 62)
@@ -49,56 +49,60 @@ OVERSIZED_BYTES = 16_384
 # ---------------------------------------------------------------------------
 # Chunk routing.
 
-def resolve_chunk_map(chunks: DataFrame) -> DataFrame:
-    """The chunk map as disjoint key ranges, each owned by exactly one chunk.
+def chunk_starts(chunks: DataFrame) -> DataFrame:
+    """Where each chunk's keys begin, with overlapping ranges resolved.
 
-    A well-formed map already has disjoint ranges; a damaged one (a lost
-    bound reads as unbounded) may overlap.  The bounds of each collection cut
-    its key space into elementary ranges, and each range goes to the most
-    specific chunk covering it: the greatest lower bound, then the least
-    upper bound, then the smallest chunk id.  The map is small, so this runs
-    on a few rows.  Columns: chunk_id, c_coll, min_key, max_key, owner.
+    A well-formed map has disjoint ranges; a damaged one (a lost bound reads
+    as unbounded) may overlap.  The bounds of a collection cut its keys into
+    numbered pieces, every chunk is listed under the pieces it covers (one, in
+    a well-formed map), and a piece goes to the most specific of them: the
+    greatest lower bound, then the least upper bound, then the smallest id.
+    Columns: coll, start, piece, chunk_id, owner (both null in a gap).
     """
-    bounds = (chunks.select("coll", F.col("min_key").alias("b"))
-              .unionByName(chunks.select("coll", F.col("max_key").alias("b")))
-              .filter(F.col("b").isNotNull()).distinct())
-    by_bound = Window.partitionBy("coll").orderBy("b")
-    inner = bounds.select("coll", F.col("b").alias("lo"), F.lead("b").over(by_bound).alias("hi"))
-    first = bounds.groupBy("coll").agg(F.min("b").alias("hi")).select(
-        "coll", F.lit(None).cast("string").alias("lo"), "hi")
-    unbounded = (chunks.select("coll").distinct().join(bounds.select("coll"), "coll", "left_anti")
-                 .select("coll", F.lit(None).cast("string").alias("lo"),
-                         F.lit(None).cast("string").alias("hi")))
-    pieces = inner.unionByName(first).unionByName(unbounded)
-    c = chunks.select("chunk_id", F.col("coll").alias("c_coll"), F.col("min_key").alias("cmin"),
-                      F.col("max_key").alias("cmax"), F.col("shard").alias("owner"))
-    covers = ((pieces["coll"] == c["c_coll"])
-              & (c["cmin"].isNull() | (pieces["lo"].isNotNull() & (c["cmin"] <= pieces["lo"])))
-              & (c["cmax"].isNull() | (pieces["hi"].isNotNull() & (pieces["hi"] <= c["cmax"]))))
-    specific = Window.partitionBy("coll", "lo", "hi").orderBy(
-        F.col("cmin").desc_nulls_last(), F.col("cmax").asc_nulls_last(), F.col("chunk_id"))
-    return (pieces.join(c, covers)
-            .withColumn("_r", F.row_number().over(specific)).filter(F.col("_r") == 1)
-            .select("chunk_id", F.col("coll").alias("c_coll"), F.col("lo").alias("min_key"),
-                    F.col("hi").alias("max_key"), "owner"))
+    bounds = (chunks.select("coll", F.explode(F.array("min_key", "max_key")).alias("start"))
+              .filter(F.col("start").isNotNull()).distinct()
+              .withColumn("piece", F.row_number().over(Window.partitionBy("coll").orderBy("start"))))
+    last = bounds.groupBy("coll").agg(F.max("piece").alias("last"))
+    lower = bounds.select("coll", F.col("start").alias("min_key"), F.col("piece").alias("lo"))
+    upper = bounds.select("coll", F.col("start").alias("max_key"), F.col("piece").alias("hi"))
+    ranges = (chunks.join(lower, ["coll", "min_key"], "left").join(upper, ["coll", "max_key"], "left")
+              .join(last, "coll", "left")
+              .withColumn("lo", F.coalesce("lo", F.lit(0)))
+              .withColumn("hi", F.coalesce("hi", F.col("last") + 1, F.lit(1)))
+              .filter(F.col("lo") < F.col("hi")))
+    best = (ranges.select("coll", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("piece"),
+                          F.struct((-F.col("lo")).alias("neg_lo"), "hi", "chunk_id",
+                                   F.col("shard").alias("owner")).alias("c"))
+            .groupBy("coll", "piece").agg(F.min("c").alias("c")))
+    first = chunks.select("coll", F.lit("").alias("start"), F.lit(0).alias("piece")).distinct()
+    return (first.unionByName(bounds).join(best, ["coll", "piece"], "left")
+            .select("coll", "start", "piece", "c.chunk_id", "c.owner"))
+
+
+def chunks_of_keys(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``chunk_id`` and ``owner`` (the owning shard) of every distinct document key.
+
+    Keys and chunk starts are sorted together by (coll, key), spread over all
+    tasks by range, and each key takes the last start at or before it; what a
+    range needs from earlier ones comes from a table with a row per range.
+    The work is one sort of the keys, whatever the number of chunks.
+    """
+    starts = chunk_starts(chunks).select(
+        "coll", F.col("start").alias("doc_key"), F.lit(False).alias("is_doc"),
+        F.struct("start", "piece", "chunk_id", "owner").alias("chunk"))
+    keys = (docs.select("coll", "doc_key").distinct()
+            .withColumn("is_doc", F.lit(True)).withColumn("chunk", F.lit(None)))
+    # Stored, as the number of a row's range must not change between its uses.
+    points = materialize(starts.unionByName(keys).repartitionByRange("coll", "doc_key")
+                         .withColumn("part", F.spark_partition_id()))
+    found = running_extremes(points, ["coll"], ["doc_key", "is_doc"], F.col("part"),
+                             [("last_start", F.col("chunk"), "max_upto")])
+    return found.filter("is_doc").select("coll", "doc_key", "last_start.chunk_id", "last_start.owner")
 
 
 def route(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Attach ``chunk_id`` and ``owner`` (the owning shard) to every document.
-
-    A key belongs to the chunk of its collection with
-    ``min_key <= doc_key < max_key`` (null bounds unbounded, binary order);
-    overlapping ranges are resolved first (:func:`resolve_chunk_map`), so
-    every key gets one chunk.  The map is broadcast once its row count is
-    checked; a map beyond the limit is joined on the collection instead.
-    """
-    c = resolve_chunk_map(chunks)
-    if chunks.count() <= MAX_BROADCAST_CHUNKS:
-        c = F.broadcast(c)
-    cond = ((docs["coll"] == c["c_coll"])
-            & (c["min_key"].isNull() | (c["min_key"] <= docs["doc_key"]))
-            & (c["max_key"].isNull() | (docs["doc_key"] < c["max_key"])))
-    return docs.join(c, cond, "left").drop("c_coll", "min_key", "max_key")
+    """Attach ``chunk_id`` and ``owner`` to every document (see :func:`chunks_of_keys`)."""
+    return docs.join(chunks_of_keys(docs, chunks), ["coll", "doc_key"], "left")
 
 
 # ---------------------------------------------------------------------------
@@ -114,7 +118,7 @@ def load_documents(dump: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataF
     quarantine = (rows.filter(~F.col("valid")).select("coll", "doc_key", "shard", "body")
                   .dropDuplicates())
     # Exact repeats need no separate pass: the per-key minimum below keeps one.
-    valid = route(rows.filter("valid"), chunks)
+    valid = route(dump, chunks).filter(J.is_json_object("body"))
     owned = F.coalesce(F.col("shard") == F.col("owner"), F.lit(False))
     best = valid.groupBy("coll", "doc_key").agg(F.min(F.struct(
         (~owned).alias("not_owned"),
@@ -334,6 +338,18 @@ class VersionFolder(Folder):
         return [self.pending[:5] + (valid_to,) + self.pending[5:]]
 
 
+def _replay_rows(docs: DataFrame, ops: DataFrame) -> DataFrame:
+    """Exported documents and operations as one table, ordered by (ord_ts, ord_id)."""
+    base = docs.select("coll", "doc_key", F.lit(None).cast("bigint").alias("op_id"),
+                       F.lit(None).cast("bigint").alias("ts_us"), F.lit("export").alias("op"),
+                       "body")
+    changes = ops.select("coll", "doc_key", "op_id", F.unix_micros("ts").alias("ts_us"), "op",
+                         "body")
+    return (base.unionByName(changes)
+            .withColumn("ord_ts", F.coalesce("ts_us", F.lit(FIRST_ORDER)))
+            .withColumn("ord_id", F.coalesce("op_id", F.lit(-1))))
+
+
 def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
     """Every version of every document with its validity interval.
 
@@ -348,14 +364,7 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
     before a delete, where the next version begins) comes from running
     extremes over hour buckets (:mod:`tessera.operators.ordered`).
     """
-    base = docs.select("coll", "doc_key", F.lit(None).cast("bigint").alias("op_id"),
-                       F.lit(None).cast("bigint").alias("ts_us"), F.lit("export").alias("op"),
-                       "body")
-    changes = ops.select("coll", "doc_key", "op_id", F.unix_micros("ts").alias("ts_us"), "op",
-                         "body")
-    rows = (base.unionByName(changes)
-            .withColumn("ord_ts", F.coalesce("ts_us", F.lit(FIRST_ORDER)))
-            .withColumn("ord_id", F.coalesce("op_id", F.lit(-1))))
+    rows = _replay_rows(docs, ops)
     o = F.struct("ord_ts", "ord_id")
     is_insert = F.col("op").isin("insert", "replace")
     is_reset = is_insert | (F.col("op") == "delete")
@@ -389,6 +398,62 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
                          "deleted", "body")
 
 
+CURRENT_SCHEMA = "coll string, doc_key string, body string, last_op_id bigint, updated_us bigint"
+
+
+class CurrentFolder(Folder):
+    """Replays a document from its last insert, replace or delete on; emits its final state."""
+
+    def start(self, key):
+        self.key = key
+        self.state = None
+        self.last_op_id = self.updated = None
+        return []
+
+    def feed(self, rows):
+        for op_id, ts, op, body in zip(rows["ord_id"], rows["ord_ts"], rows["op"], rows["body"]):
+            if op == "export":
+                self.state = jsondoc.parse_object(body)
+                continue
+            if op == "update":
+                # Redelivered copies of an operation arrive next to each other.
+                if self.state is None or op_id == self.last_op_id:
+                    continue
+                new = jsondoc.apply_update(self.state, jsondoc.parse_object(body))
+                if new is None:
+                    continue
+                self.state = new
+            else:
+                self.state = None if op == "delete" else jsondoc.parse_object(body)
+            self.last_op_id, self.updated = int(op_id), int(ts)
+        return []
+
+    def end(self):
+        if self.state is None:
+            return []
+        return [(*self.key, jsondoc.dumps(self.state), self.last_op_id, self.updated)]
+
+
+def current_documents(docs: DataFrame, ops: DataFrame) -> DataFrame:
+    """Documents present after all of ``ops``, with their last change.
+
+    Equals :func:`state_at` over the whole history, without building it: rows
+    before a key's last insert, replace or delete are dropped before the
+    replay, and only final bodies are written out.
+    """
+    rows = _replay_rows(docs, ops)
+    fixes_state = F.col("op").isin("insert", "replace", "delete")
+    marked = running_extremes(
+        rows, ["coll", "doc_key"], ["ord_ts", "ord_id"],
+        F.floor(F.col("ord_ts") / HOUR_US).cast("bigint"),
+        [("next_reset", F.when(fixes_state, F.struct("ord_ts", "ord_id")), "min_after")])
+    tail = (marked.filter(F.col("next_reset").isNull())
+            .select("coll", "doc_key", "ord_ts", "ord_id", "op", "body"))
+    folded = fold_by_key(tail, ["coll", "doc_key"], ["ord_ts", "ord_id"], CurrentFolder, CURRENT_SCHEMA)
+    return folded.select("coll", "doc_key", "body", "last_op_id",
+                         F.timestamp_micros("updated_us").alias("updated_at"))
+
+
 def _version_order() -> list[Column]:
     return [F.coalesce(F.unix_micros("valid_from"), F.lit(-(2 ** 62))),
             F.coalesce(F.col("op_id"), F.lit(-1))]
@@ -450,7 +515,7 @@ def apply_new_operations(spark: SparkSession, base_docs: DataFrame, ops: DataFra
     touched = materialize(touched)
     key_ops = ops.join(touched, ["coll", "doc_key"], "left_semi")
     key_docs = base_docs.join(touched, ["coll", "doc_key"], "left_semi")
-    rebuilt = materialize(state_at(version_history(key_docs, key_ops)))
+    rebuilt = materialize(current_documents(key_docs, key_ops))
     gone = touched.join(rebuilt, ["coll", "doc_key"], "left_anti")
     docs_table.upsert(rebuilt, version, deleted=gone)
     applied_table.upsert(fresh.select("op_id").distinct(), version)
@@ -500,7 +565,7 @@ def collection_growth(history: DataFrame) -> DataFrame:
 # Queries over current documents.
 
 def assign_chunks(current: DataFrame, chunks: DataFrame) -> DataFrame:
-    return (route(current.select("coll", "doc_key"), chunks)
+    return (chunks_of_keys(current, chunks)
             .select("coll", "doc_key", "chunk_id", F.col("owner").alias("shard")))
 
 
@@ -782,10 +847,16 @@ def shard_key_candidates(current: DataFrame) -> DataFrame:
 # Jobs over an export folder: each takes (spark, data_dir).
 
 class _Sources:
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.dump = read_table(spark, data_dir, "doc_dump")
-        self.chunks = read_table(spark, data_dir, "shard_chunks")
-        self.oplog = read_table(spark, data_dir, "oplog")
+    """The export's tables, cut to some collections and to operations up to a time."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, *colls: str, until: str | None = None):
+        def read(table):
+            rows = read_table(spark, data_dir, table)
+            return rows.filter(F.col("coll").isin(*colls)) if colls else rows
+
+        self.dump, self.chunks, self.oplog = read("doc_dump"), read("shard_chunks"), read("oplog")
+        if until is not None:
+            self.oplog = self.oplog.filter(F.col("ts") <= ts_lit(until))
 
     def docs(self) -> DataFrame:
         return load_documents(self.dump, self.chunks)[0]
@@ -799,10 +870,10 @@ class _Sources:
                 .select("op_id", "ts", "shard", "coll", "doc_key", "op", "body"))
 
     def history(self) -> DataFrame:
-        return materialize(version_history(self.docs(), self.valid_rows()))
+        return version_history(self.docs(), self.valid_rows())
 
     def current(self) -> DataFrame:
-        return state_at(self.history())
+        return current_documents(self.docs(), self.valid_rows())
 
 
 def doc_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -818,7 +889,7 @@ def oplog_apply_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_at(_Sources(spark, data_dir).history(), AS_OF).select("coll", "doc_key", "body")
+    return _Sources(spark, data_dir, until=AS_OF).current().select("coll", "doc_key", "body")
 
 
 def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -826,7 +897,8 @@ def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_diff(_Sources(spark, data_dir).history(), DIFF_FROM, DIFF_TO)
+    history = materialize(_Sources(spark, data_dir, until=DIFF_TO).history())
+    return change_diff(history, DIFF_FROM, DIFF_TO)
 
 
 def orphan_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -858,7 +930,7 @@ def oplog_op_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_key_candidates_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shard_key_candidates(_Sources(spark, data_dir).current())
+    return shard_key_candidates(materialize(_Sources(spark, data_dir, USERS, ORDERS).current()))
 
 
 def doc_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -866,7 +938,7 @@ def doc_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_counts(_Sources(spark, data_dir).current())
+    return tag_counts(_Sources(spark, data_dir, USERS).current())
 
 
 def capped_recent_ops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -878,7 +950,7 @@ def stock_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dangling_references(_Sources(spark, data_dir).current())
+    return dangling_references(materialize(_Sources(spark, data_dir).current()))
 
 
 def doc_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -891,36 +963,35 @@ def doc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_items_unwind(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_items(_Sources(spark, data_dir).current())
+    return order_items(_Sources(spark, data_dir, ORDERS).current())
 
 
 def order_revenue_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_sku(_Sources(spark, data_dir).current())
+    return revenue_by_sku(materialize(_Sources(spark, data_dir, ORDERS, PRODUCTS).current()))
 
 
 def user_orders_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_orders(_Sources(spark, data_dir).current())
+    return user_orders(materialize(_Sources(spark, data_dir, USERS, ORDERS).current()))
 
 
 def doc_flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_users(_Sources(spark, data_dir).current())
+    return flatten_users(_Sources(spark, data_dir, USERS).current())
 
 
 def doc_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_index(_Sources(spark, data_dir).current())
+    return text_index(materialize(_Sources(spark, data_dir, PRODUCTS).current()))
 
 
 def email_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return email_index(_Sources(spark, data_dir).current())
+    return email_index(_Sources(spark, data_dir, USERS).current())
 
 
 def users_by_city_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users_by_city(_Sources(spark, data_dir).current())
+    return users_by_city(materialize(_Sources(spark, data_dir, USERS).current()))
 
 
 def session_ttl_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = _Sources(spark, data_dir).history()
-    return expired_sessions(state_at(history, TTL_NOW))
+    return expired_sessions(_Sources(spark, data_dir, SESSIONS, until=TTL_NOW).current())
 
 
 def doc_collection_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,7 +186,7 @@ def test_oplog_apply_merge(spark, case):
 def test_state_as_of_laws(spark, case):
     data_dir, s = case
     src = D._Sources(spark, data_dir)
-    history = src.history()
+    history = src.history().cache()
     early = {(r["coll"], r["doc_key"]): canon(strict(r["body"]))
              for r in D.state_at(history, "2000-01-01T00:00:00Z").collect()}
     loaded = {k: canon(strict(r["body"])) for k, (r, _) in s.loaded().items()}
@@ -196,6 +196,33 @@ def test_state_as_of_laws(spark, case):
     want = {k: canon(v[0]) for k, v in s.replay(_us(datetime(2026, 2, 8))).items()}
     assert mid == want
     assert D.change_diff(history, D.AS_OF, D.AS_OF).count() == 0
+    assert {(r["coll"], r["doc_key"]): canon(strict(r["body"]))
+            for r in D.doc_state_as_of(spark, data_dir).collect()} == want
+
+
+def test_jobs_read_only_what_they_need(spark, case, capsys):
+    data_dir, _ = case
+    D.tag_counts_query(spark, data_dir).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert scans and all("EqualTo(coll,shop.users)" in line for line in scans)
+    D._Sources(spark, data_dir, until=D.AS_OF).current().explain("formatted")
+    assert "LessThanOrEqual(ts," in capsys.readouterr().out
+
+
+def test_chunks_of_keys_in_damaged_map(spark):
+    """Overlapping, empty and missing ranges; bounds and keys are made up for the test."""
+    chunks = spark.createDataFrame(
+        [(1, "a", None, "f", "s1"), (2, "a", "f", "m", "s2"), (3, "a", "p", None, "s3"),
+         (4, "a", "c", None, "s4"), (5, "b", None, None, "s5"), (6, "c", "k", "d", "s6"),
+         (7, "a", None, "", "s7"), (8, "d", "x", None, "s8")],
+        "chunk_id bigint, coll string, min_key string, max_key string, shard string")
+    docs = spark.createDataFrame(
+        [("a", k) for k in ("", "b", "c", "f", "l", "m", "o", "p", "z", "z")]
+        + [("b", "q"), ("c", "e"), ("d", "a"), ("d", "x"), ("e", "a")], "coll string, doc_key string")
+    got = {(r["coll"], r["doc_key"]): r["chunk_id"] for r in D.route(docs, chunks).collect()}
+    assert got == {("a", ""): 1, ("a", "b"): 1, ("a", "c"): 4, ("a", "f"): 2, ("a", "l"): 2,
+                   ("a", "m"): 4, ("a", "o"): 4, ("a", "p"): 3, ("a", "z"): 3, ("b", "q"): 5,
+                   ("c", "e"): None, ("d", "a"): None, ("d", "x"): 8, ("e", "a"): None}
 
 
 def test_version_history_chain(spark, case):
