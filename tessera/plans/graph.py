@@ -16,6 +16,7 @@ few accounts that draw most of the traffic from landing whole in one task.
 
 from __future__ import annotations
 
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -338,13 +339,13 @@ def strongly_connected_components(vertices: DataFrame, arcs: DataFrame) -> DataF
 # Ranking and local structure.
 
 def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = DAMPING,
-             tol: float = 1e-6, max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             tol: float = 1e-6, check_every: int = 5) -> DataFrame:
     """PageRank with dangling mass spread evenly, to a fixed point.
 
-    Ranks always sum to one, so the mass of vertices without out-arcs is one
-    minus everything that flowed along arcs; it enters each round as a scalar
-    subquery of the same job.  Iterates until no rank changed by more than
-    ``tol`` relative to its value over ``check_every`` rounds.
+    Vertices without out-arcs are marked once; the sum of their ranks enters
+    each round as a scalar subquery of the same job.  Iterates until no rank
+    changed by more than ``tol`` relative to its value over ``check_every``
+    rounds, which damping brings about on every graph.
     """
     v = materialize(vertices.select("node_id").distinct().repartition("node_id"))
     n = v.count()
@@ -357,24 +358,27 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = DAMPING,
     weighted = materialize(a.join(out, "src")
                            .select("src", "dst", (1.0 / F.col("out")).alias("w"))
                            .repartition("src"))
-    rank = materialize(v.select("node_id", F.lit(1.0 / n).alias("rank")))
+    if n == 0:
+        return v.withColumn("rank", F.lit(0.0))
+    marked = v.join(out.withColumnRenamed("src", "node_id"), "node_id", "left")
+    v = materialize(marked.select("node_id", F.col("out").isNull().alias("dangling")))
+    rank = materialize(v.withColumn("rank", F.lit(1.0 / n)))
     previous = rank
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         contrib = (rank.join(weighted, rank["node_id"] == weighted["src"])
                    .groupBy(F.col("dst").alias("node_id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        dangling = F.lit(1.0) - F.coalesce(contrib.agg(F.sum("c")).scalar(), F.lit(0.0))
+        dangling = F.coalesce(rank.filter("dangling").agg(F.sum("rank")).scalar(), F.lit(0.0))
         rank = materialize(v.join(contrib, "node_id", "left").select(
-            "node_id",
+            "node_id", "dangling",
             ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n))
             .alias("rank")))
         if i % check_every == 0:
-            delta = (rank.join(previous.withColumnRenamed("rank", "old"), "node_id")
+            delta = (rank.join(previous.select("node_id", F.col("rank").alias("old")), "node_id")
                      .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
             previous = rank
-            if delta is not None and delta < tol:
-                break
-    return rank
+            if delta < tol:
+                return rank.select("node_id", "rank")
 
 
 def triangles(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -459,7 +463,7 @@ def mutual_follows(rels: DataFrame) -> DataFrame:
     return ab.join(ba, ["a", "b"]).select("a", "b", "w_ab", "w_ba")
 
 
-def neighborhood_sizes(vertices: DataFrame, arcs: DataFrame, lg_k: int = 12) -> DataFrame:
+def neighborhood_sizes(vertices: DataFrame, arcs: DataFrame, lg_k: int = 11) -> DataFrame:
     """Approximate distinct nodes within two follow hops, per vertex.
 
     Each vertex's followees are summarised once as a HyperLogLog sketch; a

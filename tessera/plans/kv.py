@@ -235,12 +235,42 @@ def _segments(cmds: DataFrame) -> DataFrame:
                       F.col("nxt.ts_us").alias("row_next_ts"))
 
 
+def _counter_state(cmds: DataFrame) -> DataFrame:
+    """Values of the keys that only counted since their last SET or DEL: (db, key, value).
+
+    Such a value is a sum, which tasks add up before the shuffle.  Keys that
+    could expire, hold no integer or might have overflowed on the way are left out.
+    """
+    first = _is_reset() & (F.col("c") == "SET")
+    amount = F.when(F.col("c") == "INCR", F.lit("1")).when(
+        (F.col("c") == "INCRBY") & (F.size("args") == 1), F.get(F.col("args"), 0))
+    # A command whose amount is no 64-bit integer fails and changes nothing.
+    amount = F.when(amount.rlike(_INT_RE.pattern), amount.try_cast("bigint")).cast("decimal(38,0)")
+    sums = cmds.groupBy("db", "key").agg(
+        F.max(F.when(first, F.get(F.col("args"), 0))).alias("text"),
+        F.count(F.when((first & (F.size("args") > 1)) | (F.col("c") == "EXPIRE"), 1)).alias("n_expiries"),
+        F.sum(amount).alias("total"), F.sum(F.abs(amount)).alias("moved"))
+    start = F.when(F.col("text").isNull(), F.lit(0)).when(
+        F.col("text").rlike(_INT_RE.pattern), F.col("text").try_cast("bigint")).cast("decimal(38,0)")
+    return (sums.filter("n_expiries = 0").withColumn("start", start)
+            .filter(F.abs("start") + F.col("moved") <= F.lit(INT64_MAX))
+            .select("db", "key", (F.col("start") + F.col("total")).cast("bigint").cast("string")
+                    .alias("value")))
+
+
 def string_state(commands: DataFrame, end: str = END) -> DataFrame:
-    """Final value and expiry of every live string key at ``end``."""
-    cmds = _suffix_from_last_reset(_string_commands(commands))
-    out = _string_fold(cmds, "final", "db int, key string, value string, expire_us bigint", end)
-    return out.select("db", "key", "value",
-                      F.timestamp_micros("expire_us").alias("expire_at"))
+    """Final value and expiry of every live string key at ``end``.
+
+    Reads change nothing and are dropped first; counters are summed
+    (:func:`_counter_state`), all other keys are replayed from their last reset.
+    """
+    writes = _string_commands(commands).filter(~F.col("c").isin(*READS))
+    cmds = materialize(_suffix_from_last_reset(writes))
+    counters = materialize(_counter_state(cmds))
+    others = cmds.join(counters, ["db", "key"], "left_anti")
+    out = _string_fold(others, "final", "db int, key string, value string, expire_us bigint", end)
+    return (out.select("db", "key", "value", F.timestamp_micros("expire_us").alias("expire_at"))
+            .unionByName(counters.withColumn("expire_at", F.lit(None).cast("timestamp"))))
 
 
 def _string_fold(cmds: DataFrame, emit: str, schema: str, end: str = END) -> DataFrame:
@@ -283,11 +313,17 @@ def keys_alive_hourly(commands: DataFrame, hours_from: str = HOURS_FROM,
     bounded = (iv.withColumn("h0", F.greatest(start, F.lit(first_h)))
                .withColumn("h1", F.least(stop, F.lit(last_h)))
                .filter(F.col("h0") <= F.col("h1")))
-    hours = bounded.select("db", "key", F.explode(
-        F.sequence("h0", "h1", F.lit(HOUR_US))).alias("h"))
-    return (hours.groupBy(F.timestamp_micros("h").alias("hour_end"), "db",
-                          namespace(F.col("key")).alias("namespace"))
-            .agg(F.countDistinct("key").alias("n_keys")))
+    # A key's live periods share no hour end, so keys alive are a running sum of
+    # +1 at a period's first hour end and -1 after its last.
+    steps = bounded.select("db", namespace(F.col("key")).alias("namespace"), F.explode(F.array(
+        F.struct(F.col("h0").alias("h"), F.lit(1).alias("step")),
+        F.struct((F.col("h1") + HOUR_US).alias("h"), F.lit(-1).alias("step")))).alias("s"))
+    changes = steps.groupBy("db", "namespace", "s.h").agg(F.sum("s.step").alias("change"))
+    by_hour = Window.partitionBy("db", "namespace").orderBy("h")
+    levels = changes.select("db", "namespace", "h", F.sum("change").over(by_hour).alias("n_keys"),
+                            F.lead("h").over(by_hour).alias("next_h")).filter("n_keys > 0")
+    return (levels.withColumn("h", F.explode(F.sequence("h", F.col("next_h") - HOUR_US, F.lit(HOUR_US))))
+            .select(F.timestamp_micros("h").alias("hour_end"), "db", "namespace", "n_keys"))
 
 
 def get_outcomes(commands: DataFrame) -> DataFrame:

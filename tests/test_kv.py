@@ -144,6 +144,29 @@ def test_string_state(spark, case):
     assert got == [tuple(norm(x) for x in r) for r in expected]
 
 
+def test_counters_are_summed_like_a_replay(spark):
+    """Counters that fail, overflow, expire or start from a text; commands are made up for the test."""
+    top = str(2 ** 63 - 1)
+    log = [("plain", "INCR", []), ("plain", "incrby", ["41"]), ("plain", "INCRBY", ["x"]),
+           ("plain", "GET", []), ("set", "SET", ["+5"]), ("set", "INCRBY", ["-7"]),
+           ("deleted", "SET", ["9"]), ("deleted", "DEL", []), ("deleted", "INCR", []),
+           ("gone", "INCR", []), ("gone", "DEL", []), ("only_failed", "INCRBY", ["x"]),
+           ("full", "SET", [top]), ("full", "INCR", []), ("full", "INCRBY", ["-1"]),
+           ("text", "SET", ["a"]), ("text", "INCR", []), ("zero", "SET", ["007"]),
+           ("expired", "SET", ["1", "EX", "1"]), ("expired", "INCR", []),
+           ("expired", "PERSIST", []), ("brief", "INCR", []), ("brief", "EXPIRE", ["1"]),
+           ("huge", "INCRBY", ["9" * 30]), ("huge", "INCR", [])]
+    commands = spark.createDataFrame(
+        [(i, datetime(2026, 2, 2, 0, 0, 0, i), "c", 0, cmd, key, args, None)
+         for i, (key, cmd, args) in enumerate(log)],
+        "seq bigint, ts timestamp, client string, db int, cmd string, key string, "
+        "args array<string>, dur_us int")
+    got = {r["key"]: (r["value"], r["expire_at"]) for r in kv.string_state(commands).collect()}
+    assert got == {k: (v, None) for k, v in {
+        "plain": "42", "set": "-2", "deleted": "1", "full": str(2 ** 63 - 2), "text": "a",
+        "zero": "007", "expired": "2", "huge": "1"}.items()}
+
+
 def test_aof_rewrite_replays_to_same_state(spark, case):
     data_dir, want = case
     rewritten = kv.kv_aof_rewrite(spark, data_dir).collect()
