@@ -16,7 +16,11 @@ with one anchor is one row.
    equal one has that smaller position before it: all its windows are repeats.
 2. The first run of each content may still repeat a part of another content
    with the same anchor, at the edges of passages.  Only these few runs are
-   opened, and their single windows are ordered by content and position.
+   opened.  A window reaches further than its anchor by ``HALF`` bytes or more to
+   the left or to the right, so it also shares this longer core with its equals:
+   each run falls into two, which are compared in the same way.
+3. What is still undecided is opened into single windows, ordered by content and
+   position.
 
 Tasks settle what repeats inside their own chunk of text themselves, so a
 passage in a third of all documents sends a row per chunk, not per document.
@@ -24,7 +28,8 @@ passage in a third of all documents sends a row per chunk, not per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -37,6 +42,7 @@ from tessera.operators.iterate import materialize
 
 LENGTH = 100
 GRAM = 50
+HALF = (LENGTH - GRAM) // 2
 # Bytes of text hashed at a time; longer documents are taken in overlapping parts.
 CHUNK = 2_000_000
 _PLACE = np.uint64((1 << 22) - 1)
@@ -136,17 +142,28 @@ def settled(anchor, content, doc_id, start, stop) -> pd.DataFrame:
                                  packed(own["start"].to_numpy(), own["stop"].to_numpy(), _REPEAT)))})
 
 
+def runs_by_core(chunk: Chunk, starts: np.ndarray, core: np.ndarray, size: int) -> pd.DataFrame:
+    """One row for all neighbouring windows that share a core of ``size`` bytes."""
+    new = first_of_each(core, chunk.part[starts])
+    begin = starts[new]
+    end = starts[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)] + LENGTH
+    # Contents are told apart by 64 bits of their own besides these 40.
+    anchor = (chunk.hashes(core[new], core[new] + size) >> np.uint64(24)).view(np.int64)
+    doc_id, shift = chunk.where(begin)
+    return settled(anchor, chunk.hashes(begin, end).view(np.int64), doc_id, begin + shift, end + shift)
+
+
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for chunk in chunks_of(batch["doc_id"], batch["text"]):
-            starts, anchors = chunk.anchors()
-            new = first_of_each(anchors, chunk.part[starts])
-            begin = starts[new]
-            end = starts[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)] + LENGTH
-            # Contents are told apart by 64 bits of their own besides these 40.
-            anchor = (chunk.hashes(anchors[new], anchors[new] + GRAM) >> np.uint64(24)).view(np.int64)
-            doc_id, shift = chunk.where(begin)
-            yield settled(anchor, chunk.hashes(begin, end).view(np.int64), doc_id, begin + shift, end + shift)
+            yield runs_by_core(chunk, *chunk.anchors(), GRAM)
+
+
+def _half_runs(parts: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+    chunk = Chunk(parts)
+    starts, anchors = chunk.anchors()
+    core = np.where(anchors - starts >= HALF, anchors - HALF, anchors)
+    return runs_by_core(chunk, starts, core, GRAM + HALF)
 
 
 def _single_windows(parts: list[tuple[int, int, bytes]]) -> pd.DataFrame:
@@ -159,8 +176,9 @@ def _single_windows(parts: list[tuple[int, int, bytes]]) -> pd.DataFrame:
                    ids, starts + shift, starts + shift + LENGTH)
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The single windows of opened runs."""
+def _split(batches: Iterator[pd.DataFrame],
+           split: Callable[[list[tuple[int, int, bytes]]], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What ``split`` makes of opened runs."""
     for batch in batches:
         parts, size = [], 0
         for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
@@ -169,10 +187,10 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 parts.append((doc_id, run["start"], data[run["start"]:run["stop"]]))
                 size += run["stop"] - run["start"]
                 if size > CHUNK:
-                    yield _single_windows(parts)
+                    yield split(parts)
                     parts, size = [], 0
         if parts:
-            yield _single_windows(parts)
+            yield split(parts)
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,8 +248,9 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append((len(data), 0, 0, data))
                 continue
             change = np.zeros(len(data) + 1, dtype=np.int64)
-            np.add.at(change, [r["start"] for r in repeats], 1)
-            np.add.at(change, [r["stop"] for r in repeats], -1)
+            start = repeats >> 32
+            np.add.at(change, start, 1)
+            np.add.at(change, start + (repeats & 0xFFFFFFFF), -1)
             gone = np.cumsum(change[:-1]) > 0
             spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
             kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
@@ -248,15 +267,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id`` is unique; rows without one are left out.  Other columns are not
     read.
     """
-    # Both later passes over the texts reuse this shuffle.
+    # All later passes over the texts reuse this shuffle.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     dealt = texts.repartition("doc_id")
-    first = materialize(_compared(texts.mapInPandas(_runs, _RUNS)))
     ranges = F.collect_list(F.struct("start", "stop"))
-    opened = first.filter("state = 2").groupBy("doc_id").agg(ranges.alias("runs"))
-    second = _compared(dealt.join(opened, "doc_id").mapInPandas(_windows, _RUNS))
-    repeats = (first.unionByName(second).filter(f"state = {_REPEAT}")
-               .groupBy("doc_id").agg(ranges.alias("repeats")))
+
+    def opened(marks: DataFrame, split: Callable) -> DataFrame:
+        runs = marks.filter("state = 2").groupBy("doc_id").agg(ranges.alias("runs"))
+        return _compared(dealt.join(runs, "doc_id").mapInPandas(partial(_split, split=split), _RUNS))
+
+    first = materialize(_compared(texts.mapInPandas(_runs, _RUNS)))
+    halves = opened(first, _half_runs)
+    single = opened(halves, _single_windows)
+    repeats = (first.unionByName(halves).unionByName(single).filter(f"state = {_REPEAT}")
+               .groupBy("doc_id")
+               .agg(F.collect_list(F.shiftleft("start", 32) + F.col("stop") - F.col("start")).alias("repeats")))
     return (dealt.join(repeats, "doc_id", "left")
             .mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
