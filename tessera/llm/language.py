@@ -53,15 +53,18 @@ def gram_vectors(grams: np.ndarray) -> np.ndarray:
 
 
 def bundle(texts: list[str], owners: np.ndarray, n: int) -> np.ndarray:
-    """Sums (n x DIMS) of the trigram vectors of texts, added up by owner."""
+    """Sums (n x DIMS) of the trigram vectors of texts, added up by owner.
+
+    Every text has a gap before and after it, so a single letter is a trigram too.
+    """
     total = np.zeros((n, DIMS))
-    points = np.frombuffer("\0\0".join(texts).encode("utf-32-le", "replace"), dtype="<u4")
+    points = np.frombuffer(("\0" + "\0\0".join(texts) + "\0").encode("utf-32-le", "replace"), dtype="<u4")
     codes = letter_codes()[points]
-    owner = np.repeat(owners, [len(t) + 2 for t in texts])[:len(codes)]
+    owner = np.repeat(owners, [len(t) + 2 for t in texts])
     keep = np.ones(len(codes), dtype=bool)
     keep[1:] = (codes[1:] != _GAP) | (codes[:-1] != _GAP) | (owner[1:] != owner[:-1])
     codes, owner = codes[keep], owner[keep]
-    if len(codes) < 3:
+    if len(codes) < 3:  # no letters
         return total
     grams = codes[:-2] | codes[1:-1] << 21 | codes[2:] << 42
     inside = (owner[:-2] == owner[2:]) & (codes[1:-1] != _GAP)

@@ -72,6 +72,20 @@ def test_languages_of_held_out_documents(spark, sf001, docs):
     assert {r["lang_pred"] for r in language.with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_short_texts_have_a_language_wherever_they_stand(spark):
+    model = language.train(spark.createDataFrame([("the cat and a dog", "en"), ("la casa y el perro", "es")],
+                                                 "text string, lang string"))
+    for text in ("A", "A.", "ab"):
+        alone = language.bundle([text], np.arange(1), 1)[0]
+        assert alone.any()
+        for texts in ([text, "x yz"], ["x yz", text, ""], ["", "x yz", text]):
+            vectors = language.bundle(texts, np.arange(len(texts)), len(texts))
+            assert (vectors[texts.index(text)] == alone).all()
+            rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("same", F.col("text"))
+            found = {r["same"]: r["lang_pred"] for r in language.with_language(rows.coalesce(1), model).collect()}
+            assert found[text] != "und" and found.get("", "und") == "und"
+
+
 def test_measures_of_one_text():
     text = "a b c\na b c\n \na b c # é|\u00a0x"
     words, chars, symbols, same_lines, repeated = quality.measure(text)[:5]
