@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.neighbours import by_cell, candidate_groups, forest_rows, in_cells
+from tessera.llm.rows import distinct_texts, each_copy, ids_are_unique, numbered
 from tessera.llm.shingles import chunks, mix, shingle_sets
 from tessera.llm.tables import read_table
 from tessera.operators.components import components
@@ -172,11 +173,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents are linked if their sets of ``words``-word shingles have a
     Jaccard similarity of ``percent`` / 100 or more.  ``component_id`` is the
-    smallest doc_id reachable by links; ``kept`` marks it.  Null and blank
-    texts have an empty set and are linked with nothing.  ``doc_id`` is unique
-    and not null.  Only ``doc_id`` and ``text`` are read, other columns don't
-    matter.
+    smallest doc_id reachable by links; ``kept`` marks its row.  Null and blank
+    texts have an empty set and are linked with nothing.  Only ``doc_id`` and
+    ``text`` are read, other columns don't matter.
+
+    Rows that share a doc_id are documents of their own, and so are those
+    without one.  The latter come last: they are kept, with a null
+    ``component_id``, only if nothing they are linked with has an id.
     """
+    if ids_are_unique(docs):
+        return _near_duplicates(docs, words, percent)
+    rows = numbered(docs)
+    heads = rows.select(F.col("_row").alias("component_id"), F.col("_id").alias("_head"))
+    found = _near_duplicates(distinct_texts(docs, rows), words, percent).join(heads, "component_id")
+    return each_copy(found, rows).select(
+        "doc_id", "n_shingles", F.col("_head").alias("component_id"),
+        (F.col("kept") & ((F.col("_copy") == 1) | (F.col("n_shingles") == 0))).alias("kept"))
+
+
+def _near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` for unique ids."""
     sketches = materialize(sketch(docs, words))
     per_set = ["n_shingles", "set_a", "set_b"]
     items = materialize(

@@ -61,6 +61,18 @@ def test_near_duplicates_equal_brute_force(spark):
         assert got == {i: (len(s), name[i], name[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_without_ids(spark):
+    near = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    big = 2**60 + 1  # no float holds it
+    rows = [(None, near), (big, near), (big + 2, near), (big + 4, near + " end"), (None, "alone here"),
+            (None, "twice here"), (None, "twice here"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(((r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()), key=repr)
+    assert got == sorted([(None, big, False), (big, big, True), (big + 2, big, False), (big + 4, big, False),
+                          (None, None, True), (None, None, True), (None, None, False),
+                          (None, None, True), (None, None, True)], key=repr)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
