@@ -36,6 +36,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import distinct_texts, each_copy, ids_are_unique, numbered
 from tessera.llm.shingles import BYTE_CODES, inverse_powers, mix, powers
 from tessera.llm.tables import read_table
 from tessera.operators.iterate import materialize
@@ -264,11 +265,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     ``kept`` holds the remaining bytes; a cut may fall inside a character.
     Null texts count as empty; texts under ``LENGTH`` bytes have no repeats.
-    ``doc_id`` is unique; rows without one are left out.  Other columns are not
-    read.
+    Other columns are not read.  Rows that share a doc_id are documents of their
+    own, ordered by a digest of their texts; rows without one come last.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if ids_are_unique(docs):
+        return _without_repeats(docs)
+    rows = numbered(docs)
+    found = each_copy(_without_repeats(distinct_texts(docs, rows)), rows)
+    # Of equal rows the first has all that stays: the others repeat it from end to end.
+    again = (F.col("_copy") > 1) & (F.col("n_bytes") >= LENGTH)
+    return found.select(
+        "doc_id", "n_bytes", F.when(again, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
+        F.when(again, 1).otherwise(F.col("n_spans")).alias("n_spans"),
+        F.when(again, F.lit(b"")).otherwise(F.col("kept")).alias("kept"))
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """:func:`without_repeats` for unique ids."""
     # All later passes over the texts reuse this shuffle.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     dealt = texts.repartition("doc_id")
     ranges = F.collect_list(F.struct("start", "stop"))
 

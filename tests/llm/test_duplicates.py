@@ -129,3 +129,15 @@ def test_repeats_equal_brute_force(spark):
            for r in without_repeats(docs).collect()}
     assert got == want
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeats_in_rows_with_one_id_or_none(spark):
+    rng = random.Random(4)
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=n)) for n in (150, 300, 120))
+    rows = [(1, a), (1, a), (2, b), (2, c + a), (3, "short"), (3, "short"), (None, c), (None, "new" * 20), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]).decode())
+                  for r in without_repeats(docs).collect()), key=repr)
+    assert got == sorted([(1, 150, 0, 0, a), (1, 150, 150, 1, ""), (2, 300, 0, 0, b), (2, 270, 150, 1, c),
+                          (3, 5, 0, 0, "short"), (3, 5, 0, 0, "short"), (None, 120, 120, 1, ""),
+                          (None, 60, 0, 0, "new" * 20), (None, 0, 0, 0, "")], key=repr)
