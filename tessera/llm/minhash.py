@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.neighbours import by_cell, candidate_groups, forest_rows, in_cells
-from tessera.llm.rows import distinct_texts, each_copy, ids_are_unique, numbered
+from tessera.llm.rows import distinct_texts, each_copy, ids_are_unique, numbered, with_numbers
 from tessera.llm.shingles import chunks, mix, shingle_sets
 from tessera.llm.tables import read_table
 from tessera.operators.components import components
@@ -191,6 +191,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         (F.col("kept") & ((F.col("_copy") == 1) | (F.col("n_shingles") == 0))).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns."""
+    if ids_are_unique(docs):
+        copies = _near_duplicates(docs, words, percent).filter("not kept").select("doc_id")
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    kept = (_near_duplicates(distinct_texts(docs, rows), words, percent).filter("kept")
+            .select(F.col("doc_id").alias("_row"), (F.col("n_shingles") == 0).alias("_blank")))
+    # Of equal rows one stays, but blank ones are no copies of each other.
+    return (with_numbers(docs, rows.join(kept, "_row"))
+            .withColumn("_own", F.when(F.col("_blank"), F.monotonically_increasing_id()))
+            .groupBy("_row", "_own").agg(F.min(F.struct(*docs.columns)).alias("_first"))
+            .select("_first.*"))
+
+
 def _near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """:func:`near_duplicates` for unique ids."""
     sketches = materialize(sketch(docs, words))

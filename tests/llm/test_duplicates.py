@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from tessera.llm.embeddings import near_duplicate_vectors
-from tessera.llm.minhash import near_duplicates
+from tessera.llm.minhash import near_duplicates, without_near_duplicates
 from tessera.llm.repeats import LENGTH, without_repeats
 
 
@@ -73,6 +73,16 @@ def test_near_duplicates_without_ids(spark):
                           (None, None, True), (None, None, True)], key=repr)
 
 
+def test_one_row_of_near_copies_stays(spark):
+    a, b = "one two three four five six", "red green blue black white grey"
+    rows = [(3, b, "x"), (5, a, "x"), (5, b, "x"), (7, "same row", "y"), (7, "same row", "y"),
+            (8, "", "z"), (8, "", "z"), (None, a, "x"), (None, "no id", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string").repartition(3)
+    got = sorted(map(tuple, without_near_duplicates(docs).collect()), key=repr)
+    assert got == sorted([rows[i] for i in (0, 1, 3, 5, 6, 8)], key=repr)
+    assert {r["doc_id"] for r in without_near_duplicates(docs.filter("id = 'x' and doc_id = 3")).collect()} == {3}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
