@@ -6,7 +6,8 @@ derived from the value and a key, so a value gets the same one in every
 document.  It keeps the value's format and script: letters stay letters of
 their alphabet, digits digits, card numbers keep their issuer digit and a valid
 check digit, and a person keeps title and gender.  First and last names are
-replaced each on its own, so "Mrs. Ada Byron" and "Mrs. Byron" still match.
+replaced each on its own, so "Mrs. Ada Byron" and "Mrs. Byron" still match,
+however many others share the surname.
 
 Replacements are checked over all documents: two values never share one, and
 none is a value that really occurs.  Those that clash are drawn again.
@@ -44,7 +45,7 @@ ANY_PATTERN = "|".join(PATTERNS.values())
 _HINTS = ["@", "oken", "TOKEN", "ecret", "SECRET", "assword", "PASSWORD", "pi_", "piK", "pik", "API",
           *MALE_TITLES, *FEMALE_TITLES]
 
-# First names by alphabet and gender.
+# First names by alphabet and gender; syllables follow where these don't suffice.
 FIRST_NAMES = {
     ("latin", "m"): ["Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Jonas", "Leo", "Martin",
                      "Noah", "Oscar", "Paul", "Simon", "Thomas", "Victor", "Walter"],
@@ -53,6 +54,7 @@ FIRST_NAMES = {
     ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Иван", "Максим", "Олег"],
     ("cyrillic", "f"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
 }
+SURNAME, MALE_NAME, FEMALE_NAME = NAMES = ["surname", "male name", "female name"]
 SYLLABLES = {
     "latin": ["ba", "den", "fer", "gal", "hol", "kin", "lor", "mar", "nel", "or", "per", "ros",
               "sel", "tan", "ver", "win"],
@@ -142,33 +144,54 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     open_end = F.concat(F.substring(value, 1, 1), F.substring(shaped, F.lit(2), F.length(value) - 2))
     check = F.pmod(-luhn_sum(F.regexp_replace(F.concat(open_end, F.lit("0")), r"\D", "")), F.lit(10))
     card = F.concat(open_end, check.cast("string"))
-    words = F.split(value, " ")
-    last, title = F.element_at(words, -1), F.element_at(words, 1)
-
-    def person(script: str) -> Column:
-        own = digest(key, F.lit("last"), last, attempt)
-        surname = F.concat(F.initcap(pick(SYLLABLES[script], own, 1)),
-                           *[pick(SYLLABLES[script], own, i) for i in (2, 3, 4)],
-                           F.repeat(pick(SYLLABLES[script], own, 5), attempt))
-        first = digest(key, F.lit("first"), F.element_at(words, 2))
-        given = F.when(F.regexp_replace(title, r"\.", "").isin(MALE_TITLES),
-                       pick(FIRST_NAMES[script, "m"], first)).otherwise(pick(FIRST_NAMES[script, "f"], first))
-        return F.concat_ws(" ", title, F.when(F.size(words) > 2, given), surname)
+
+    def name(script: str) -> Column:
+        syllables = [pick(SYLLABLES[script], seed, i) for i in (1, 2, 3, 4)]
+        more = pick(SYLLABLES[script], seed, 5)
+        surname = F.concat(F.initcap(syllables[0]), *syllables[1:], F.repeat(more, attempt))
+        given = F.when(kind == MALE_NAME, pick(FIRST_NAMES[script, "m"], seed)).otherwise(
+            pick(FIRST_NAMES[script, "f"], seed))
+        longer = F.when(attempt > 0, F.concat(*syllables, F.repeat(more, attempt - 1))).otherwise("")
+        return F.when(kind == SURNAME, surname).otherwise(F.concat(given, longer))
 
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card)
-            .when(kind == "person", F.when(last.rlike(r"\p{IsCyrillic}"), person("cyrillic"))
-                  .otherwise(person("latin")))
+            .when(kind.isin(NAMES), F.when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic"))
+                  .otherwise(name("latin")))
             .when(kind == "phone", phone).otherwise(secret))
 
 
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
-    """(value, kind, surrogate) for distinct ``value``s, free of clashes."""
-    known = values.select("value", kind_of(F.col("value")).alias("kind")).filter("kind is not null")
+    """(value, kind, surrogate) for distinct ``value``s, free of clashes.
+
+    Persons are put together from the surrogates of their names.  As no two
+    names share one, neither do two persons.
+    """
+    known = materialize(values.select("value", kind_of(F.col("value")).alias("kind")).filter("kind is not null"))
+    words = F.split("value", " ")
+    male = F.regexp_replace(F.element_at(words, 1), r"\.", "").isin(MALE_TITLES)
+    persons = known.filter("kind = 'person'").select(
+        "value", "kind", F.element_at(words, 1).alias("title"), F.element_at(words, -1).alias("last"),
+        F.when(F.size(words) > 2, F.element_at(words, 2)).alias("first"),
+        F.when(male, MALE_NAME).otherwise(FEMALE_NAME).alias("first_kind"))
+    names = (persons.select(F.col("last").alias("value"), F.lit(SURNAME).alias("kind"))
+             .union(persons.select("first", "first_kind").filter("first is not null")).distinct())
+    table = without_clashes(known.filter("kind <> 'person'").unionByName(names), key)
+    lasts = table.filter(F.col("kind") == SURNAME).select(
+        F.col("value").alias("last"), F.col("surrogate").alias("new_last"))
+    firsts = table.filter(F.col("kind") != SURNAME).select(
+        F.col("value").alias("first"), F.col("kind").alias("first_kind"), F.col("surrogate").alias("new_first"))
+    made = persons.join(lasts, "last").join(firsts, ["first", "first_kind"], "left").select(
+        "value", "kind", F.concat_ws(" ", "title", "new_first", "new_last").alias("surrogate"))
+    return table.filter(~F.col("kind").isin(NAMES)).unionByName(made)
+
+
+def without_clashes(known: DataFrame, key: str) -> DataFrame:
+    """(value, kind, surrogate): no two rows share a surrogate, and none is a real value."""
     made = surrogate(F.col("kind"), F.col("value"), key, F.col("attempt"))
     table = materialize(known.withColumn("attempt", F.lit(0)).withColumn("surrogate", made))
+    real = materialize(known.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct())
     while True:
-        same = Window.partitionBy("surrogate").orderBy("attempt", "value")
-        real = table.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+        same = Window.partitionBy("surrogate").orderBy("attempt", "value", "kind")
         marked = (table.withColumn("again", F.row_number().over(same) > 1)
                   .join(real, "surrogate", "left")
                   .withColumn("again", F.col("again") | F.coalesce("real", F.lit(False))))
