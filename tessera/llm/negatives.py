@@ -112,8 +112,8 @@ def _in_grid(anchors: DataFrame, candidates: DataFrame, own_label: bool, work: C
 
     def grid(n_anchors: Column, n_candidates: Column) -> dict[str, Column]:
         down = F.greatest(F.ceil(n_anchors / CELL_ANCHORS), F.lit(1))
-        # Few large groups are cut further, so that every task has work.
-        share = F.ceil(n_candidates * tasks / max(total, 1) / down)
+        # Few large groups are cut further, down to a tile, so that every task has work.
+        share = F.least(F.ceil(n_candidates * tasks / max(total, 1) / down), F.ceil(n_candidates / TILE))
         across = F.greatest(F.ceil(n_candidates / CELL_CANDIDATES), share, F.lit(1))
         return {"_down": down.cast("int"), "_across": across.cast("int")}
 

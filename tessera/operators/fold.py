@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.operators.frames import flat_fields, typed_frame
 
@@ -42,7 +43,10 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], make_f
     """Run a fresh ``make_folder()`` over every partition's keys in ``order``."""
     keys = list(keys)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prepared = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    # Dealt by a hash of the keys, not by the keys: after a join on the same keys Spark
+    # would leave this exchange out, and adaptive execution may split the join's large
+    # partitions in the middle of a key.
+    prepared = df.repartition(n, F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
     names = [name for name, _ in flat_fields(schema)]
 
     def frame(out: list[tuple]) -> pd.DataFrame:
