@@ -10,10 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tessera.session import shared_dir
+from tessera.session import scratch_path, shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared folder, cutting its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    For rounds that join a result with one derived from it: a checkpoint carries
+    the estimated size along, which squares with every such join until planning
+    no longer ends.  A table's size is that of its files.
+    """
+    path = scratch_path(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

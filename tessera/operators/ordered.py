@@ -66,3 +66,22 @@ def running_extremes(df: DataFrame, keys: Sequence[str], order: Sequence[str], b
         rows = rows.withColumn(name, combine(F.col(f"_l_{name}"), F.col(f"_c_{name}")))
     drop = ["_bucket"] + [f"_{p}_{n}" for n, _, _ in specs for p in ("v", "l", "c")]
     return rows.drop(*drop)
+
+
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
+                  counted: Column, name: str) -> DataFrame:
+    """Add ``name``: the key's earlier rows for which ``counted`` holds.
+
+    ``bucket`` ascends with ``order``, is never null and bounds what one task
+    sorts, as in :func:`running_extremes`.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_one", F.when(counted, 1).otherwise(0))
+    earlier = (Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(*earlier)
+    over_buckets = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(*earlier)
+    carried = (rows.groupBy(*keys, bucket).agg(F.sum("_one").alias("_all"))
+               .select(*keys, bucket, F.coalesce(F.sum("_all").over(over_buckets), F.lit(0)).alias("_carried")))
+    return (rows.withColumn("_own", F.coalesce(F.sum("_one").over(in_bucket), F.lit(0)))
+            .join(carried, [*keys, bucket])
+            .withColumn(name, F.col("_own") + F.col("_carried")).drop("_one", "_own", "_carried"))

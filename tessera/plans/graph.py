@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json_columns import trim_space
 from tessera.operators.components import components
-from tessera.operators.iterate import materialize
+from tessera.operators.iterate import materialize, store
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
 
@@ -413,6 +413,54 @@ def triangles(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
                     F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
 
 
+# Neighbours of one node that a single task looks up at a time.
+HUB_SLICE = 100_000
+
+
+def core_numbers(vertices: DataFrame, arcs: DataFrame, hub_slice: int = HUB_SLICE) -> DataFrame:
+    """The core number of every vertex in the undirected graph; 0 without neighbours.
+
+    It is the greatest k for which the vertex lies in a set whose members have k
+    neighbours each within the set.  Every vertex starts with its degree and takes
+    the greatest h for which h neighbours have at least h, until nothing changes;
+    this ends at the core numbers.  Only neighbours of a vertex that fell below
+    them are looked at again.  Neighbours are counted by value before the shuffle,
+    and a vertex with very many is joined in slices, so hubs are spread out.
+    """
+    pairs = undirected(arcs)
+    degree = pairs.groupBy("x").agg(F.count("*").alias("core"))
+    slices = degree.select(F.col("x").alias("y"), F.ceil(F.col("core") / hub_slice).alias("slices"))
+    pairs = store(pairs.join(slices, "y").select(
+        "x", "y", F.pmod(F.xxhash64("x"), "slices").alias("slice")))
+    core = store(degree.join(slices.withColumnRenamed("y", "x"), "x"))
+    # The neighbours of changed vertices; at first, all.
+    look = core.select("x")
+    while True:
+        values = core.select(F.col("x").alias("y"), F.col("core").alias("value"),
+                             F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+        counts = (pairs.join(look, "x", "left_semi").join(values, ["y", "slice"])
+                  .groupBy("x", "value").agg(F.count("*").alias("n")))
+        at_least = F.sum("n").over(Window.partitionBy("x").orderBy(F.col("value").desc()))
+        index = (counts.withColumn("h", F.least("value", at_least))
+                 .groupBy("x").agg(F.max("h").alias("h")))
+        fallen = store(core.join(index, "x").filter(F.col("h") < F.col("core"))
+                             .select("x", "h", "core", "slices"))
+        if fallen.isEmpty():
+            break
+        core = store(core.join(fallen.select("x", "h"), "x", "left")
+                           .select("x", F.coalesce("h", "core").alias("core"), "slices"))
+        moved = fallen.select(F.col("x").alias("y"), F.col("h").alias("value"), F.col("core").alias("was"),
+                              F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+        # A neighbour counted this vertex only if it didn't stand above it.
+        look = store(pairs.join(moved, ["y", "slice"]).groupBy("x")
+                           .agg(F.min("value").alias("value"), F.max("was").alias("was"))
+                           .join(core.select("x", "core"), "x")
+                           .filter((F.col("value") < F.col("core")) & (F.col("was") >= F.col("core")))
+                           .select("x"))
+    return (vertices.select("node_id").join(core.withColumnRenamed("x", "node_id"), "node_id", "left")
+            .select("node_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
+
+
 def label_propagation(vertices: DataFrame, arcs: DataFrame, rounds: int = 5) -> DataFrame:
     """Synchronous label propagation on the undirected graph.
 
@@ -658,6 +706,11 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles(persons(n), follow_arcs(rels))
 
 
+def k_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    n, rels = _clean(spark, data_dir, FOLLOWS)
+    return core_numbers(persons(n), follow_arcs(rels))
+
+
 def label_propagation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     n, rels = _clean(spark, data_dir, FOLLOWS)
     return label_propagation(persons(n), follow_arcs(rels))

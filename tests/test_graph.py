@@ -395,3 +395,43 @@ def test_bulk_import_writes_tables_and_quarantine(spark, tmp_path, case):
     dangling = {i for i, e in raw.items() if e["src"] not in g.nodes or e["dst"] not in g.nodes}
     quarantined = {r["edge_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert set(quarantined) == dangling
+
+
+def core_numbers(adj):
+    """Core numbers by removing a node of least degree again and again."""
+    adj = {v: set(ns) for v, ns in adj.items()}
+    core, k = {}, 0
+    while adj:
+        v = min(adj, key=lambda u: len(adj[u]))
+        k = max(k, len(adj[v]))
+        core[v] = k
+        for u in adj.pop(v):
+            adj[u].discard(v)
+    return core
+
+
+def test_k_core(spark, case):
+    data_dir, g = case
+    adj = defaultdict(set)
+    for s, d in g.F:
+        adj[s].add(d)
+        adj[d].add(s)
+    want = core_numbers(adj)
+    got = {r["node_id"]: r["core"] for r in graph.k_core(spark, data_dir).collect()}
+    assert got == {p: want.get(p, 0) for p in g.persons}
+
+
+def test_core_numbers_of_a_hub_a_clique_and_a_path(spark):
+    # A made-up graph: node 0 follows 40 others, 1-5 all follow each other, 50-60 form a path.
+    arcs = [(0, i) for i in range(1, 41)] + [(a, b) for a in range(1, 6) for b in range(1, 6) if a < b]
+    arcs += [(i, i + 1) for i in range(50, 60)] + [(51, 50)]
+    adj = defaultdict(set)
+    for s, d in arcs:
+        adj[s].add(d)
+        adj[d].add(s)
+    want = core_numbers(adj) | {99: 0}
+    vertices = spark.createDataFrame([(v,) for v in want], "node_id long")
+    frame = spark.createDataFrame(arcs, "src long, dst long")
+    got = graph.core_numbers(vertices, frame, hub_slice=7)
+    assert {r["node_id"]: r["core"] for r in got.collect()} == want
+    assert graph.core_numbers(vertices, frame.limit(0)).filter("core = 0").count() == len(want)
