@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.timeutil import MICROS_PER_SECOND, floor_div, to_micros
 from tessera.operators.joins import join_nulls_equal
+from tessera.operators.ordered import running_extremes
 from tessera.sources.tables import read_table
 
 COMPACTION_NOW = "2026-02-15T00:00:00Z"
@@ -274,12 +275,12 @@ def expiry_forecast(cells: DataFrame) -> DataFrame:
 def readings(cells: DataFrame) -> DataFrame:
     """Merged readings: each cell's winner over all nodes if it is a live value.
 
-    TTL and grace are ignored; null and NaN values are left out.
+    TTL and grace are ignored.  NaN values are left out, null ones are readings
+    without a value.
     Columns: pk, col, ck, value, write_ts.
     """
     return (resolve_cells(cells)
-            .filter(~F.col("is_tomb") & ~F.col("shadowed") & F.col("value").isNotNull()
-                    & ~F.isnan("value"))
+            .filter(~F.col("is_tomb") & ~F.col("shadowed") & ~F.isnan("value"))
             .select("pk", "col", "ck", "value", "write_ts"))
 
 
@@ -329,6 +330,44 @@ def _window(partition: Sequence[str], order: str):
     return Window.partitionBy(*partition).orderBy(order)
 
 
+GRID_US = 900 * MICROS_PER_SECOND
+# Grid instants that one row is turned into at most.
+GRID_PIECE = 2_000
+
+
+def fill_grid(cells: DataFrame, step_us: int = GRID_US, piece: int = GRID_PIECE) -> DataFrame:
+    """Each device's readings as a regular series, gaps filled along straight lines.
+
+    A series has a row for every multiple of ``step_us`` from its first reading to
+    its last: the reading at that instant (``measured``), or the value between the
+    nearest readings before and after, ``gap_s`` whole seconds apart.  Readings
+    without a time or value are left out.  The next reading is found per day, and
+    long gaps are cut into pieces that many tasks fill.
+    Columns: pk, col, ts, value, measured, gap_s.
+    """
+    series = F.struct("pk", "col").alias("series")  # equal where col is null
+    r = (readings(cells).filter("ck is not null and value is not null")
+         .select(series, F.unix_micros("ck").alias("t"), "value"))
+    day = floor_div(F.col("t"), 86_400 * MICROS_PER_SECOND)
+    pairs = running_extremes(r, ["series"], ["t"], day, [("next", F.struct("t", "value"), "min_after")])
+    first = F.expr(f"t div {step_us}") + F.when(F.expr(f"t % {step_us}") > 0, 1).otherwise(0)
+    # The instant of the next reading is that reading's own.
+    last = F.coalesce(F.expr(f"(next.t - 1) div {step_us}"), F.expr(f"t div {step_us}"))
+    pieces = (pairs.select("series", "t", "value", "next", first.alias("a"), last.alias("b")).filter("a <= b")
+              .withColumn("a", F.explode(F.sequence("a", "b", F.lit(piece).cast("long"))))
+              .withColumn("b", F.least("b", F.col("a") + piece - 1))
+              .repartition("series", "a"))
+    at = F.col("k") * step_us
+    measured = at == F.col("t")
+    share = (at - F.col("t")) / (F.col("next.t") - F.col("t"))
+    between = F.col("value") * (1 - share) + F.col("next.value") * share
+    return (pieces.withColumn("k", F.explode(F.sequence("a", "b")))
+            .select("series.pk", "series.col", F.timestamp_micros(at).alias("ts"),
+                    F.when(measured, F.col("value")).otherwise(between).alias("value"), measured.alias("measured"),
+                    F.when(measured, F.lit(0)).otherwise(F.expr(f"(next.t - t) div {MICROS_PER_SECOND}"))
+                    .cast("bigint").alias("gap_s")))
+
+
 def reading_anomalies(cells: DataFrame, min_readings: int = 10,
                       threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` population deviations from their mean."""
@@ -393,6 +432,17 @@ def sstable_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(_cells(spark, data_dir))
 
 
+def reading_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_grid(_cells(spark, data_dir))
+
+
+def write_series(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the regular series of all devices as a table, clustered by device."""
+    (fill_grid(_cells(spark, data_dir)).repartitionByRange("pk", "col", "ts")
+     .write.mode("overwrite").parquet(out_dir))
+    return spark.read.parquet(out_dir)
+
+
 def write_compacted(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Compact the dump and write the result as a parquet table."""
     compact(_cells(spark, data_dir)).write.mode("overwrite").parquet(out_dir)

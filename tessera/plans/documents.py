@@ -12,7 +12,7 @@ Pipeline:
    streamed through ``mapInPandas`` (:mod:`tessera.operators.fold`); every other job (current state, state at a time,
    change sets) is a DataFrame query over its output, so the fold runs once.
 
-Jobs over current documents need no versions: :func:`current_documents`
+Jobs over current documents alone need no versions: :func:`current_documents`
 replays each key from its last insert, replace or delete on, and reads only
 the collections and the time span that the job asks for.
 """
@@ -398,60 +398,107 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
                          "deleted", "body")
 
 
-CURRENT_SCHEMA = "coll string, doc_key string, body string, last_op_id bigint, updated_us bigint"
+CURRENT_SCHEMA = ("coll string, doc_key string, body string, last_op_id bigint, updated_us bigint, "
+                  "settled boolean")
 
 
 class CurrentFolder(Folder):
-    """Replays a document from its last insert, replace or delete on; emits its final state."""
+    """Replays a document from its last insert, replace or delete on; emits its final state.
+
+    An operation that leaves the document equal is not its last change.  For the
+    first operation this depends on what came before: the result is then not settled.
+    """
 
     def start(self, key):
         self.key = key
         self.state = None
-        self.last_op_id = self.updated = None
+        self.last_op_id = self.updated = self.seen = None
+        self.settled = True
         return []
 
     def feed(self, rows):
-        for op_id, ts, op, body in zip(rows["ord_id"], rows["ord_ts"], rows["op"], rows["body"]):
+        for op_id, ts, op, body, follows in zip(rows["ord_id"], rows["ord_ts"], rows["op"], rows["body"],
+                                                rows["follows"]):
             if op == "export":
                 self.state = jsondoc.parse_object(body)
                 continue
             if op == "update":
                 # Redelivered copies of an operation arrive next to each other.
-                if self.state is None or op_id == self.last_op_id:
+                if self.state is None or op_id == self.seen:
                     continue
+                self.seen = op_id
                 new = jsondoc.apply_update(self.state, jsondoc.parse_object(body))
-                if new is None:
+                if new is None or jsondoc.equal(new, self.state):
                     continue
-                self.state = new
+                self.state, self.settled = new, True
             else:
                 self.state = None if op == "delete" else jsondoc.parse_object(body)
+                self.settled = not follows
             self.last_op_id, self.updated = int(op_id), int(ts)
         return []
 
     def end(self):
         if self.state is None:
             return []
-        return [(*self.key, jsondoc.dumps(self.state), self.last_op_id, self.updated)]
+        return [(*self.key, jsondoc.dumps(self.state), self.last_op_id, self.updated, self.settled)]
 
 
-def current_documents(docs: DataFrame, ops: DataFrame) -> DataFrame:
-    """Documents present after all of ``ops``, with their last change.
-
-    Equals :func:`state_at` over the whole history, without building it: rows
-    before a key's last insert, replace or delete are dropped before the
-    replay, and only final bodies are written out.
-    """
+def _replayed(docs: DataFrame, ops: DataFrame) -> DataFrame:
+    """Final states by :class:`CurrentFolder`, from rows after each key's last reset."""
     rows = _replay_rows(docs, ops)
     fixes_state = F.col("op").isin("insert", "replace", "delete")
+    o = F.struct("ord_ts", "ord_id")
     marked = running_extremes(
         rows, ["coll", "doc_key"], ["ord_ts", "ord_id"],
         F.floor(F.col("ord_ts") / HOUR_US).cast("bigint"),
-        [("next_reset", F.when(fixes_state, F.struct("ord_ts", "ord_id")), "min_after")])
+        [("next_reset", F.when(fixes_state, o), "min_after"), ("earlier", o, "max_before")])
     tail = (marked.filter(F.col("next_reset").isNull())
-            .select("coll", "doc_key", "ord_ts", "ord_id", "op", "body"))
-    folded = fold_by_key(tail, ["coll", "doc_key"], ["ord_ts", "ord_id"], CurrentFolder, CURRENT_SCHEMA)
-    return folded.select("coll", "doc_key", "body", "last_op_id",
-                         F.timestamp_micros("updated_us").alias("updated_at"))
+            .select("coll", "doc_key", "ord_ts", "ord_id", "op", "body",
+                    F.col("earlier").isNotNull().alias("follows")))
+    return fold_by_key(tail, ["coll", "doc_key"], ["ord_ts", "ord_id"], CurrentFolder, CURRENT_SCHEMA)
+
+
+def current_documents(docs: DataFrame, ops: DataFrame) -> DataFrame:
+    """Documents present after all of ``ops``: (coll, doc_key, body).
+
+    Equals :func:`state_at` over the whole history, without building it: rows
+    before a key's last insert, replace or delete are dropped before the
+    replay, and only final bodies are written out.
+    """
+    return _replayed(docs, ops).select("coll", "doc_key", "body")
+
+
+def last_changes(history: DataFrame) -> DataFrame:
+    """(coll, doc_key, last_op_id, updated_us) of each key's last version unlike the one before.
+
+    Both are null for keys that are as they were exported.
+    """
+    h = history.select("coll", "doc_key", "op_id", F.unix_micros("valid_from").alias("ts_us"),
+                       F.sha2(J.canonical_json("body"), 256).alias("content"))
+    h = h.withColumns({"ord_ts": F.coalesce("ts_us", F.lit(FIRST_ORDER)), "ord_id": F.coalesce("op_id", F.lit(-1))})
+    seen = running_extremes(h, ["coll", "doc_key"], ["ord_ts", "ord_id"],
+                            F.floor(F.col("ord_ts") / HOUR_US).cast("bigint"),
+                            [("last", F.struct("ord_ts", "ord_id", "content"), "max_before")])
+    changed = seen.filter(F.col("last").isNull() | ~F.col("content").eqNullSafe(F.col("last.content")))
+    return (newest_per_key(changed, ["coll", "doc_key"], ["ord_ts", "ord_id"], ["op_id", "ts_us"])
+            .toDF("coll", "doc_key", "last_op_id", "updated_us"))
+
+
+def merged_documents(docs: DataFrame, ops: DataFrame) -> DataFrame:
+    """:func:`current_documents` with ``last_op_id`` and ``updated_at`` of the last real change.
+
+    Operations that left the document equal don't count.  Where the last insert or
+    replace may have written what was there already, the key's versions are compared.
+    """
+    replayed = materialize(_replayed(docs, ops))
+    keys = ["coll", "doc_key"]
+    open_keys = replayed.filter("not settled").select(*keys)
+    changes = last_changes(version_history(docs.join(open_keys, keys, "left_semi"),
+                                           ops.join(open_keys, keys, "left_semi")))
+    settled = replayed.filter("settled").drop("settled")
+    compared = replayed.filter("not settled").select(*keys, "body").join(changes, keys)
+    return (settled.unionByName(compared)
+            .select(*keys, "body", "last_op_id", F.timestamp_micros("updated_us").alias("updated_at")))
 
 
 def _version_order() -> list[Column]:
@@ -460,18 +507,13 @@ def _version_order() -> list[Column]:
 
 
 def state_at(history: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Documents present at ``as_of`` (after all), with their last change.
-
-    Columns: coll, doc_key, body, last_op_id, updated_at.
-    """
+    """Documents present at ``as_of`` (after all): (coll, doc_key, body)."""
     h = history
     if as_of is not None:
         h = h.filter(F.col("valid_from").isNull() | (F.col("valid_from") <= ts_lit(as_of)))
     last = newest_per_key(h, ["coll", "doc_key"], _version_order(),
-                          ["op_id", "valid_from", "deleted", "body"])
-    return (last.filter(~F.col("deleted"))
-            .select("coll", "doc_key", "body", F.col("op_id").alias("last_op_id"),
-                    F.col("valid_from").alias("updated_at")))
+                          ["deleted", "body"])
+    return last.filter(~F.col("deleted")).select("coll", "doc_key", "body")
 
 
 def change_diff(history: DataFrame, t1: str, t2: str) -> DataFrame:
@@ -515,7 +557,7 @@ def apply_new_operations(spark: SparkSession, base_docs: DataFrame, ops: DataFra
     touched = materialize(touched)
     key_ops = ops.join(touched, ["coll", "doc_key"], "left_semi")
     key_docs = base_docs.join(touched, ["coll", "doc_key"], "left_semi")
-    rebuilt = materialize(current_documents(key_docs, key_ops))
+    rebuilt = materialize(merged_documents(key_docs, key_ops))
     gone = touched.join(rebuilt, ["coll", "doc_key"], "left_anti")
     docs_table.upsert(rebuilt, version, deleted=gone)
     applied_table.upsert(fresh.select("op_id").distinct(), version)
@@ -673,24 +715,33 @@ def email_index(current: DataFrame) -> DataFrame:
             .withColumn("violation", F.col("n_users") > 1))
 
 
-def order_items(current: DataFrame) -> DataFrame:
-    """One row per line item of every current order."""
+def price_at(v: Column, path: str) -> Column:
+    """A price given as a JSON number, decimal text or ``{"$numberDecimal": text}``, else null."""
+    text = F.coalesce(J.string_at(v, path), J.string_at(v, path + "['$numberDecimal']"))
+    from_text = F.when(text.rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"),
+                       F.trim(text).try_cast("double"))
+    return F.when(J.is_number_type(J.type_of(J.at(v, path))), J.number_at(v, path)).otherwise(from_text)
+
+
+def placed_items(current: DataFrame) -> DataFrame:
+    """One row per line item of every current order, with the time of the order."""
     o = _coll(current, ORDERS)
     items = J.array_at(F.col("v"), "$.items")
     rows = o.select("doc_key", F.col("v"), F.posexplode(items).alias("pos", "it"))
     it = F.col("it")
-    price_type = J.type_of(J.at(it, "$.price"))
-    price_text = F.coalesce(J.string_at(it, "$.price"), J.string_at(it, "$.price['$numberDecimal']"))
-    decimal_text = F.when(price_text.rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"),
-                          F.trim(price_text).try_cast("double"))
-    price = F.when(J.is_number_type(price_type), J.number_at(it, "$.price")).otherwise(decimal_text)
     return rows.select(
         F.col("doc_key").alias("order_key"), F.col("pos").cast("int").alias("pos"),
         J.string_at(F.col("v"), "$.user['$oid']").alias("user_key"),
         J.string_at(it, "$.sku").alias("sku"),
         J.integer_at(it, "$.qty").alias("qty"),
-        price.alias("price"),
-        J.string_at(F.col("v"), "$.status").alias("status"))
+        price_at(it, "$.price").alias("price"),
+        J.string_at(F.col("v"), "$.status").alias("status"),
+        J.timestamp_of_date(F.col("v"), "$.ts").alias("order_ts"))
+
+
+def order_items(current: DataFrame) -> DataFrame:
+    """One row per line item of every current order."""
+    return placed_items(current).drop("order_ts")
 
 
 def revenue_by_sku(current: DataFrame) -> DataFrame:
@@ -846,7 +897,7 @@ def shard_key_candidates(current: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Jobs over an export folder: each takes (spark, data_dir).
 
-class _Sources:
+class Sources:
     """The export's tables, cut to some collections and to operations up to a time."""
 
     def __init__(self, spark: SparkSession, data_dir: str, *colls: str, until: str | None = None):
@@ -877,122 +928,123 @@ class _Sources:
 
 
 def doc_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _Sources(spark, data_dir).docs()
+    return Sources(spark, data_dir).docs()
 
 
 def oplog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _Sources(spark, data_dir).ops()
+    return Sources(spark, data_dir).ops()
 
 
 def oplog_apply_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _Sources(spark, data_dir).current()
+    s = Sources(spark, data_dir)
+    return merged_documents(s.docs(), s.valid_rows())
 
 
 def doc_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _Sources(spark, data_dir, until=AS_OF).current().select("coll", "doc_key", "body")
+    return Sources(spark, data_dir, until=AS_OF).current().select("coll", "doc_key", "body")
 
 
 def doc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _Sources(spark, data_dir).history()
+    return Sources(spark, data_dir).history()
 
 
 def doc_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = materialize(_Sources(spark, data_dir, until=DIFF_TO).history())
+    history = materialize(Sources(spark, data_dir, until=DIFF_TO).history())
     return change_diff(history, DIFF_FROM, DIFF_TO)
 
 
 def orphan_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Sources(spark, data_dir)
+    s = Sources(spark, data_dir)
     return orphan_documents(s.dump, s.chunks)
 
 
 def doc_shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Sources(spark, data_dir)
+    s = Sources(spark, data_dir)
     return assign_chunks(s.current(), s.chunks)
 
 
 def chunk_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Sources(spark, data_dir)
+    s = Sources(spark, data_dir)
     return chunk_balance(assign_chunks(s.current(), s.chunks), s.chunks)
 
 
 def chunk_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Sources(spark, data_dir)
+    s = Sources(spark, data_dir)
     return split_points(assign_chunks(s.current(), s.chunks))
 
 
 def hot_documents_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hot_documents(_Sources(spark, data_dir).ops())
+    return hot_documents(Sources(spark, data_dir).ops())
 
 
 def oplog_op_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return op_mix_daily(_Sources(spark, data_dir).oplog)
+    return op_mix_daily(Sources(spark, data_dir).oplog)
 
 
 def shard_key_candidates_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shard_key_candidates(materialize(_Sources(spark, data_dir, USERS, ORDERS).current()))
+    return shard_key_candidates(materialize(Sources(spark, data_dir, USERS, ORDERS).current()))
 
 
 def doc_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return size_report(_Sources(spark, data_dir).docs())
+    return size_report(Sources(spark, data_dir).docs())
 
 
 def tag_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_counts(_Sources(spark, data_dir, USERS).current())
+    return tag_counts(Sources(spark, data_dir, USERS).current())
 
 
 def capped_recent_ops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capped_recent(_Sources(spark, data_dir).ops())
+    return capped_recent(Sources(spark, data_dir).ops())
 
 
 def stock_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock_ledger(_Sources(spark, data_dir).ops())
+    return stock_ledger(Sources(spark, data_dir).ops())
 
 
 def doc_reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dangling_references(materialize(_Sources(spark, data_dir).current()))
+    return dangling_references(materialize(Sources(spark, data_dir).current()))
 
 
 def doc_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return field_profile(_Sources(spark, data_dir).docs())
+    return field_profile(Sources(spark, data_dir).docs())
 
 
 def doc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _Sources(spark, data_dir)
+    s = Sources(spark, data_dir)
     return schema_drift(s.docs(), s.ops())
 
 
 def order_items_unwind(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_items(_Sources(spark, data_dir, ORDERS).current())
+    return order_items(Sources(spark, data_dir, ORDERS).current())
 
 
 def order_revenue_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_sku(materialize(_Sources(spark, data_dir, ORDERS, PRODUCTS).current()))
+    return revenue_by_sku(materialize(Sources(spark, data_dir, ORDERS, PRODUCTS).current()))
 
 
 def user_orders_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_orders(materialize(_Sources(spark, data_dir, USERS, ORDERS).current()))
+    return user_orders(materialize(Sources(spark, data_dir, USERS, ORDERS).current()))
 
 
 def doc_flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_users(_Sources(spark, data_dir, USERS).current())
+    return flatten_users(Sources(spark, data_dir, USERS).current())
 
 
 def doc_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_index(materialize(_Sources(spark, data_dir, PRODUCTS).current()))
+    return text_index(materialize(Sources(spark, data_dir, PRODUCTS).current()))
 
 
 def email_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return email_index(_Sources(spark, data_dir, USERS).current())
+    return email_index(Sources(spark, data_dir, USERS).current())
 
 
 def users_by_city_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users_by_city(materialize(_Sources(spark, data_dir, USERS).current()))
+    return users_by_city(materialize(Sources(spark, data_dir, USERS).current()))
 
 
 def session_ttl_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expired_sessions(_Sources(spark, data_dir, SESSIONS, until=TTL_NOW).current())
+    return expired_sessions(Sources(spark, data_dir, SESSIONS, until=TTL_NOW).current())
 
 
 def doc_collection_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collection_growth(_Sources(spark, data_dir).history())
+    return collection_growth(Sources(spark, data_dir).history())

@@ -18,7 +18,7 @@ WITH d AS (
 ), readings AS (
   SELECT w.pk, w.col, timezone('UTC', w.ck) AS ck, w.value
   FROM w LEFT JOIN rt ON rt.pk = w.pk AND rt.ck IS NOT DISTINCT FROM w.ck LEFT JOIN pt ON pt.pk = w.pk
-  WHERE NOT w.is_tomb AND NOT isnan(w.value)
+  WHERE NOT w.is_tomb AND isnan(w.value) IS NOT TRUE
     AND NOT (coalesce(rt.rt >= w.write_ts, false) OR coalesce(pt.pt >= w.write_ts, false))
 ), stats AS (
   SELECT pk, col, avg(value) AS mean, stddev_pop(value) AS dev

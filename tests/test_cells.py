@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import cells
 
@@ -148,3 +150,68 @@ def test_writers(spark, tmp_path):
     want = sorted((node, r["pk"], r["write_ts"]) for r in plan.collect() for node in r["missing_nodes"])
     got = sorted((r["target_node"], r["pk"], r["write_ts"]) for r in streams.collect())
     assert got == want
+
+
+def plain_grid(readings):
+    """(pk, col, ts, value, measured, gap_s) by walking through each series; times in microseconds."""
+    series, rows = {}, []
+    for pk, col, t, value in readings:
+        series.setdefault((pk, col), []).append((t, value))
+    for (pk, col), points in series.items():
+        points.sort()
+        step, i = 900 * 10 ** 6, 0
+        for at in range(-(-points[0][0] // step) * step, points[-1][0] + 1, step):
+            while i + 1 < len(points) and points[i + 1][0] <= at:
+                i += 1
+            (t, a) = points[i]
+            if t == at:
+                rows.append((pk, col, at, a, True, 0))
+            else:
+                u, b = points[i + 1]
+                rows.append((pk, col, at, a + (b - a) * (at - t) / (u - t), False, (u - t) // 10 ** 6))
+    return sorted(rows, key=lambda r: (r[0], r[1] or "", r[2]))
+
+
+def check_grid(got, want):
+    got = sorted([tuple(r) for r in got.selectExpr("pk", "col", "unix_micros(ts)", "value", "measured", "gap_s").collect()],
+                 key=lambda r: (r[0], r[1] or "", r[2]))
+    assert [r[:3] + r[4:] for r in got] == [r[:3] + r[4:] for r in want]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in want])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_grid_fill_equals_a_walk_through_each_series(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = cells.readings(cells._cells(spark, data_dir)).filter("ck is not null and value is not null")
+    plain = [tuple(r) for r in rows.selectExpr("pk", "col", "unix_micros(ck)", "value").collect()]
+    check_grid(cells.reading_grid_fill(spark, data_dir), plain_grid(plain))
+
+
+MADE_UP = "pk string, ck timestamp_ntz, col string, kind string, value double, write_ts long, ttl int, node string"
+
+
+def made_up_cells(spark, *readings):
+    """Cells written once each, from (pk, col, ISO time or None, value)."""
+    rows = [(pk, None if t is None else datetime.fromisoformat(t), col, "cell", value, i, None, "n1")
+            for i, (pk, col, t, value) in enumerate(readings)]
+    return spark.createDataFrame(rows, MADE_UP).withColumn("ck", F.col("ck").cast("timestamp"))
+
+
+def test_grid_fill_of_long_gaps_and_single_readings(spark):
+    made_up = [("d", "temp", "2020-01-01T00:00:00", 1.0), ("d", "temp", "2023-01-01T00:07:00", 5.0),
+               ("d", None, "1969-12-31T23:50:00", 1.0), ("d", None, "1970-01-01T00:20:00", 4.0),
+               ("e", "temp", "2020-01-01T00:15:00", 7.0), ("f", "temp", "2020-01-01T00:16:00", 7.0)]
+    plain = [(pk, col, int(datetime.fromisoformat(t + "+00:00").timestamp()) * 10 ** 6, v) for pk, col, t, v in made_up]
+    source = made_up_cells(spark, *made_up, ("e", "temp", None, 1.0), ("f", "temp", "2021-01-01T00:00:00", None),
+                           ("f", "temp", "2021-01-02T00:00:00", float("nan")))
+    check_grid(cells.fill_grid(source), plain_grid(plain))
+
+
+def test_readings_without_a_value_count_and_nan_does_not(spark):
+    source = made_up_cells(spark, ("d", "temp", "2026-02-01T00:01:00", 2.0), ("d", "temp", "2026-02-01T00:02:00", None),
+                           ("d", "temp", "2026-02-01T00:03:00", float("nan")), ("d", "temp", "2026-02-01T09:00:00", None))
+    hourly = {r["hour_start"].hour: tuple(r)[3:] for r in cells.hourly_rollup(source).collect()}
+    assert hourly == {0: (2, 2.0, 2.0, 2.0), 9: (1, None, None, None)}
+    assert [(r["ck"].hour, r["value"]) for r in cells.latest_readings(source).collect()] == [(9, None)]
+    assert [r["gap_minutes"] for r in cells.reading_gaps(source).collect()] == [538]
+    assert [tuple(r) for r in cells.reading_quantiles(source).collect()] == [("temp", 3, 2.0, 2.0, 2.0)]

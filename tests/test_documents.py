@@ -104,12 +104,14 @@ class Store:
             k = (r["coll"], r["doc_key"])
             cur = state.get(k)
             if r["op"] in ("insert", "replace"):
-                state[k] = (strict(r["body"]), r["op_id"], r["ts"])
+                new = strict(r["body"])
+                if cur is None or canon(cur[0]) != canon(new):
+                    state[k] = (new, r["op_id"], r["ts"])
             elif r["op"] == "delete":
                 state.pop(k, None)
             elif cur is not None:
                 new = update(cur[0], strict(r["body"]))
-                if new is not None:
+                if new is not None and canon(new) != canon(cur[0]):
                     state[k] = (new, r["op_id"], r["ts"])
         return state
 
@@ -183,9 +185,27 @@ def test_oplog_apply_merge(spark, case):
         assert g["updated_at"] == (None if ts is None else ts.replace(tzinfo=None))
 
 
+def test_last_change_is_one_that_changed_the_document(spark):
+    # Made-up documents and operations; each key ends with operations that may leave it equal.
+    docs = spark.createDataFrame([("c", k, '{"a": 1, "b": true}') for k in "pqrstu"], "coll string, doc_key string, body string")
+    ops = [("p", "replace", '{"b": true, "a": 1.0}'),                                          # equal to the export
+           ("q", "replace", '{"a": 2}'), ("q", "update", '{"$set": {"a": 2}}'),                # update without effect
+           ("r", "delete", None), ("r", "insert", '{"a": 1, "b": true}'),                      # gone and back
+           ("s", "update", '{"$inc": {"a": 1}}'), ("s", "replace", '{"a": 2, "b": true}'), ("s", "replace", '{"a": 2, "b": true}'),
+           ("t", "replace", '{"a": 1, "b": 1}'),                                               # true is not 1
+           ("u", "update", '{"$inc": {"a": 0}}'), ("v", "insert", '{}'), ("v", "replace", '{}')]
+    want = {"p": None, "q": 1, "r": 4, "s": 5, "t": 8, "u": None, "v": 10}
+    rows = [(i, i, "c", *op) for i, op in enumerate(ops)]
+    table = (spark.createDataFrame(rows + rows[5:8], "op_id long, s long, coll string, doc_key string, op string, body string")
+             .selectExpr("op_id", "timestamp_seconds(s) as ts", "coll", "doc_key", "op", "body"))
+    got = {r["doc_key"]: r for r in D.merged_documents(docs, table).collect()}
+    assert {k: r["last_op_id"] for k, r in got.items()} == want
+    assert {k: r["updated_at"] and r["updated_at"].second for k, r in got.items()} == want
+
+
 def test_state_as_of_laws(spark, case):
     data_dir, s = case
-    src = D._Sources(spark, data_dir)
+    src = D.Sources(spark, data_dir)
     history = src.history().cache()
     early = {(r["coll"], r["doc_key"]): canon(strict(r["body"]))
              for r in D.state_at(history, "2000-01-01T00:00:00Z").collect()}
@@ -205,7 +225,7 @@ def test_jobs_read_only_what_they_need(spark, case, capsys):
     D.tag_counts_query(spark, data_dir).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
     assert scans and all("EqualTo(coll,shop.users)" in line for line in scans)
-    D._Sources(spark, data_dir, until=D.AS_OF).current().explain("formatted")
+    D.Sources(spark, data_dir, until=D.AS_OF).current().explain("formatted")
     assert "LessThanOrEqual(ts," in capsys.readouterr().out
 
 
@@ -392,7 +412,7 @@ def test_jsondoc_rules():
 
 def test_writers_round_trip(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    src = D._Sources(spark, data_dir)
+    src = D.Sources(spark, data_dir)
     current = src.current()
     index = D.write_email_index(current, str(tmp_path / "email_index"))
     assert sorted(map(tuple, index.collect())) == sorted(map(tuple, D.email_index(current).collect()))

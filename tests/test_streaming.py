@@ -123,7 +123,7 @@ def test_ingest_is_idempotent_and_resumable(spark, data_dir, tmp_path):
 
 
 def test_merge_resumes_and_applies_each_operation_once(spark, data_dir, tmp_path):
-    src = documents._Sources(spark, data_dir)
+    src = documents.Sources(spark, data_dir)
     base, ops = src.docs(), src.ops()
     state = str(tmp_path / "state")
     early = ops.filter(F.col("ts") < F.lit("2026-02-07").cast("timestamp"))
