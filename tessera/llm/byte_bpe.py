@@ -26,8 +26,9 @@ from tessera.llm.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 50_000
 _BREAK = re.compile(r"(?<=\S)[ \n]")
-# The matcher runs out of stack on longer runs of white space.
-_LONG_SPACE = re.compile(r"[ \t\n\r]{10000,}")
+# White space as the pattern sees it; the matcher runs out of stack on longer runs.
+SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"[{SPACE}]{{10000,}}")
 
 
 @lru_cache(maxsize=2)
@@ -55,10 +56,7 @@ def encode_text(bpe, text: str) -> np.ndarray:
     for run in _LONG_SPACE.finditer(text):
         # One match takes the run, but for its last character if text follows.
         end = run.end() - (run.end() < len(text))
-        before = text[begin:run.start()]
-        if before[-1:].isspace() or text[run.end():run.end() + 1].isspace():
-            continue  # other white space belongs to the run: leave it to the pattern
-        found += [bpe.encode_to_numpy(p, disallowed_special=()) for p in pieces(before)]
+        found += [bpe.encode_to_numpy(p, disallowed_special=()) for p in pieces(text[begin:run.start()])]
         found.append(np.array(bpe._encode_single_piece(text[run.start():end]), dtype=np.uint32))
         begin = end
     found += [bpe.encode_to_numpy(p, disallowed_special=()) for p in pieces(text[begin:])]

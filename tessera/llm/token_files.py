@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,6 +25,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,28 @@ from tessera.session import scratch_path
 END_ID = 1
 NO_DOC_ID = np.iinfo(np.int64).min
 _CACHED_CHARS = 16_000_000
+_CHUNK_BYTES = 16 << 20
+
+
+def _gathered(table: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``table`` that begin at ``starts``, one after the other."""
+    ends = np.cumsum(sizes)
+    return table[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins across white space.
 
     Such a text's ids are its words' ids in a row, so every distinct word is
-    encoded once and then looked up.  The table of known words is emptied
-    when it grows too large.  Plain words go straight to the tokenizer's model:
-    lower-cased letters are one piece and a full stop or comma another.
+    encoded once and then looked up.  Splitting, counting and lower-casing words is
+    columnar work.  Most words are letters, punctuation or both: letters are one
+    piece for the tokenizer's model, in whatever case, and the punctuation after
+    them another, so few different pieces remain.  Other words are encoded whole.
+    The table of known pieces is emptied when it grows too large.
     """
 
-    plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+    # Letters, then ASCII punctuation but for apostrophes, which split by what follows.
+    plain = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -63,48 +74,46 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.pieces: dict[str, list[int]] = {"": []}
-        self.ids: list[np.ndarray] = [np.zeros(0, dtype=np.uint32)]
-        self.sizes: list[np.ndarray] = [np.zeros(0, dtype=np.int64)]
+        self.rows: dict[str, int] = {"": 0}
+        self.ids, self.sizes, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.chars = 0
 
-    def piece(self, piece: str) -> list[int]:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.written))]
-            self.pieces[piece] = ids
-        return ids
-
-    def learn(self, words: list[str]) -> None:
-        parts = list(map(self.plain.fullmatch, words))
-        others = [w for w, p in zip(words, parts) if p is None]
-        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        found = [next(encoded).ids if p is None else self.piece(p[1].lower()) + self.piece(p[2])
-                 for p in parts]
-        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
-        self.sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-        self.ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        self.chars += sum(map(len, words))
+    def places(self, pieces: list[str], whole: bool = False) -> np.ndarray:
+        """The rows of ``pieces`` in the table; unknown ones are encoded first."""
+        new = [p for p in pieces if p not in self.rows]
+        if new:
+            if whole:
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            else:
+                cut = self.tokenizer.model.tokenize
+                found = [[t.id for t in cut(p if p.isascii() else p.translate(self.written))] for p in new]
+            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, found), np.int64, len(found))))
+            self.starts = np.cumsum(self.sizes) - self.sizes
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+            self.chars += sum(map(len, new))
+        return np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        flat = list(chain.from_iterable(words))
-        distinct = set(flat)
         if self.chars > _CACHED_CHARS:
             self.forget()
-        new = distinct - self.rows.keys()
-        if new:
-            self.learn(list(new))
-            self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
-            self.starts = np.cumsum(self.sizes[0]) - self.sizes[0]
-        rows = np.fromiter(map(self.rows.__getitem__, flat), np.int64, len(flat))
-        sizes = self.sizes[0][rows]
-        ends = np.cumsum(sizes)
-        ids = self.ids[0][np.repeat(self.starts[rows] - ends + sizes, sizes) + np.arange(sizes.sum())]
-        last = np.cumsum([len(w) for w in words])
-        return ids, np.diff(np.concatenate(([0], ends[last - 1])))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, pattern=self.plain).flatten()
+        other = letters.is_null().to_numpy(zero_copy_only=False)
+        # Every distinct word is two pieces, of which either may be empty.
+        pieces = np.zeros((len(other), 2), dtype=np.int64)
+        for i, column in enumerate((pc.utf8_lower(letters), marks)):
+            coded = column.drop_null().dictionary_encode()
+            pieces[~other, i] = self.places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        pieces[other, 0] = self.places(words.dictionary.filter(pa.array(other)).to_pylist(), whole=True)
+        ids = _gathered(self.ids, self.starts[pieces.ravel()], self.sizes[pieces.ravel()])
+        sizes = self.sizes[pieces].sum(axis=1)
+        rows = words.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[rows])))
+        last = np.concatenate(([0], np.cumsum(split.value_lengths().to_numpy())))
+        return _gathered(ids, (np.cumsum(sizes) - sizes)[rows], sizes[rows]), np.diff(ends[last])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID) -> None:
@@ -128,7 +137,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
                 files = {k: store.open_output_stream(f"{root}/{name}.{k}")
                          for k in ("ids", "offsets", "docs")}
             texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-            for part in chunks(texts):
+            for part in chunks(texts, _CHUNK_BYTES):
                 ids, sizes = encoder.encode(texts[part])
                 ends = np.cumsum(sizes)
                 files["ids"].write(np.insert(ids, ends, end_id).astype(width).tobytes())

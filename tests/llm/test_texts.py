@@ -42,6 +42,23 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_word_encoder_equals_whole_calls():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        text = f.read()
+    whole, encoder = Tokenizer.from_str(text), token_files.WordEncoder(text)
+    whole.encode_special_tokens = True
+    rng = np.random.default_rng(3)
+    # Made-up words from letters, marks, digits and characters that split words or change form.
+    signs = list("abcABCéÉÿßÀ×÷'.,!%*#_`^[]{}<|>@&~09\u0301\u00aa\u0130\u03a3\x0b\x1c\x85\u00a0 \n") + ["'s", "'LL", "<|endoftext|>", "word "]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(4_000)]
+    for part in (texts[:3_000], texts[2_000:], [""]):
+        ids, sizes = encoder.encode(part)
+        want = [e.ids for e in whole.encode_batch(part, add_special_tokens=False)]
+        assert sizes.tolist() == list(map(len, want))
+        assert ids.tolist() == [i for found in want for i in found]
+
+
 def test_byte_bpe_round_trip(docs):
     ranks = byte_bpe.read_ranks()
     whole = byte_bpe.encoding(ranks)
@@ -54,8 +71,16 @@ def test_byte_bpe_round_trip(docs):
         assert r["id"] == "s"
     for text in (" " * 12_000 + "b", "a" + "\n " * 7_000, "a.\n" + " " * 15_000 + " b c"):
         assert byte_bpe.encode_text(whole, text).tolist() == whole.encode_ordinary(text)
-    endless = "a" + " " * 1_500_000 + "b"
-    assert whole.decode(byte_bpe.encode_text(whole, endless).tolist()) == endless
+
+
+@pytest.mark.parametrize("space", [" ", "\u00a0", "\u3000", "\v", "\x85", "\u2003\u2028", " \u00a0\n", "\t\u3000\r\n", "\x1c"])
+def test_byte_bpe_takes_endless_white_space(space):
+    whole = byte_bpe.encoding(byte_bpe.read_ranks())
+    for before, after in (("a", "b"), ("", ""), ("\u3042.", "1"), ("x", "")):
+        short = before + space * 15_000 + after
+        assert byte_bpe.encode_text(whole, short).tolist() == whole.encode_ordinary(short)
+        endless = before + space * 1_000_000 + after
+        assert whole.decode(byte_bpe.encode_text(whole, endless).tolist()) == endless
 
 
 def test_languages_of_held_out_documents(spark, sf001, docs):
