@@ -199,10 +199,12 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     rows = numbered(docs)
     kept = (_near_duplicates(distinct_texts(docs, rows), words, percent).filter("kept")
             .select(F.col("doc_id").alias("_row"), (F.col("n_shingles") == 0).alias("_blank")))
+    # The rows' own columns may have any names, so they travel in one.
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_all"))
     # Of equal rows one stays, but blank ones are no copies of each other.
-    return (with_numbers(docs, rows.join(kept, "_row"))
+    return (with_numbers(packed, rows.join(kept, "_row"))
             .withColumn("_own", F.when(F.col("_blank"), F.monotonically_increasing_id()))
-            .groupBy("_row", "_own").agg(F.min(F.struct(*docs.columns)).alias("_first"))
+            .groupBy("_row", "_own").agg(F.min("_all").alias("_first"))
             .select("_first.*"))
 
 

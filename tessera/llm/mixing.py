@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read_table
+from tessera.llm.tables import free_names, read_table
 from tessera.operators.iterate import materialize
 
 # Without given weights a source's weight is its volume to this power: small
 # sources count for more than their size, large ones for less.
 TEMPERATURE = 0.7
-# Rates of so many sources are sent to every task; more are joined by shuffling.
-BROADCAST_SOURCES = 100_000
+# The table of rates is sent to every task if it has up to so many numbers; a larger
+# one is joined by shuffling.
+BROADCAST_NUMBERS = 1_000_000
 
 
 def unit_hash(*parts: Column) -> Column:
@@ -57,7 +58,8 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None, volume: floa
     rate = F.when(F.col("weight") > 0, F.col("weight") / (totals["w"] or 1.0) * target / F.col("bytes"))
     rates = weighted.select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
     rates = materialize(rates.filter("rate > 0").withColumn("bounds", poisson_bounds(F.col("rate"))))
-    return F.broadcast(rates) if rates.count() <= BROADCAST_SOURCES else rates
+    numbers = rates.agg(F.sum(F.size("bounds") + F.coalesce(F.length("source"), F.lit(0)) + 2)).first()[0] or 0
+    return F.broadcast(rates) if numbers <= BROADCAST_NUMBERS else rates
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, volume: float | None = None,
@@ -71,18 +73,18 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, volume: float
     ``docs`` and ``copy_no`` from 1, in random order.  Rows equal in doc_id and
     text get equal numbers of copies.  Sources without any text vanish.
     """
-    rates = source_rates(docs, weights, volume).withColumnsRenamed(
-        {"source": "_source", "rate": "_rate", "bounds": "_bounds"})
-    chance = unit_hash(F.lit(seed), F.col("doc_id"), F.col("text"))
-    copies = F.size(F.filter("_bounds", lambda bound: bound <= chance))
-    drawn = (docs.drop("copy_no").join(rates, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_copies", copies).filter("_copies > 0")
-             .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-             .drop("_source", "_rate", "_bounds", "_copies"))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy_no")
+    source, rate, bounds, chance, n_copies, place = free_names(
+        docs, "source", "rate", "bounds", "chance", "copies", "place")
+    rates = source_rates(docs, weights, volume).withColumnsRenamed({"source": source, "rate": rate, "bounds": bounds})
+    copies = F.size(F.filter(bounds, lambda bound: bound <= F.col(chance)))
+    # Without copies there is no sequence, and the row goes.
+    drawn = (docs.drop("copy_no").withColumn(chance, unit_hash(F.lit(seed), F.col("doc_id"), F.col("text")))
+             .join(rates, F.col("source").eqNullSafe(F.col(source))).withColumn(n_copies, copies)
+             .withColumn("copy_no", F.explode(F.when(F.col(n_copies) > 0, F.sequence(F.lit(1), F.col(n_copies)))))
+             .drop(source, rate, bounds, chance, n_copies))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (drawn.withColumn("_place", place).repartition(n, "_place")
-            .sortWithinPartitions("_place").drop("_place"))
+    return (drawn.withColumn(place, F.xxhash64(F.lit(seed + 1), "doc_id", "copy_no")).repartition(n, place)
+            .sortWithinPartitions(place).drop(place))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.tables import read_table
+from tessera.llm.tables import free_names, read_table
+from tessera.operators.iterate import materialize
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -102,42 +103,50 @@ def learn(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.nda
     return good
 
 
-def judge(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` with a struct column ``_quality``: measures, posterior, verdict.
+def judged(measured: DataFrame, m: Column, least: float = 0.5) -> Column:
+    """The verdict on rows whose measures are in column ``m`` of ``measured``.
 
-    ``base_failed``: under 50 words, or over half of the words in repeated
-    three-word windows.  ``kept``: not base_failed and a posterior of ``least``
-    or more.  Null and blank texts have no words and fail.  Rows and
-    other columns stay as they are.  One pass over the texts counts vote
-    patterns (at most 3 to the number of rules), a second one applies them.
+    A struct of the measures, ``posterior``, ``base_failed`` (under 50 words, or over
+    half of the words in repeated three-word windows) and ``kept`` (not base_failed
+    and a posterior of ``least`` or more).  One pass over ``measured`` counts vote
+    patterns, at most 3 to the number of rules.
     """
-    measured = docs.withColumn("_m", measures("text"))
-    m = F.col("_m")
     failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
     rules = votes(m)
     pattern = F.concat_ws(",", *[r.cast("string") for r in rules.values()])
-    rows = (docs.select(measures("text").alias("_m")).filter(~failed).groupBy(pattern.alias("pattern"))
-            .agg(F.count("*").alias("n")).collect())
+    # Failed texts are counted under null: a filter would measure every text once more.
+    counts = measured.groupBy(F.when(~failed, pattern).alias("pattern")).agg(F.count("*").alias("n")).collect()
+    rows = [r for r in counts if r["pattern"] is not None]
     seen = np.array([[int(v) for v in r["pattern"].split(",")] for r in rows]).reshape(-1, len(rules))
     posterior = learn(seen, np.array([r["n"] for r in rows], dtype=float))
     known = F.create_map(*chain.from_iterable(
         (F.lit(r["pattern"]), F.lit(float(p))) for r, p in zip(rows, posterior))) if rows else None
     good = F.coalesce(known[pattern], F.lit(0.0)) if rows else F.lit(0.0)
-    return (measured.withColumn("_p", good)
-            .withColumn("_quality", F.struct(
-                "_m.*", F.col("_p").alias("posterior"), failed.alias("base_failed"),
-                (~failed & (F.col("_p") >= least)).alias("kept")))
-            .drop("_m", "_p"))
+    return F.struct(*[m[name].alias(name) for name in MEASURES], good.alias("posterior"), failed.alias("base_failed"),
+                    (~failed & (good >= least)).alias("kept"))
+
+
+def judge(docs: DataFrame, least: float = 0.5, column: str = "_quality") -> DataFrame:
+    """``docs`` with the struct of :func:`judged` as ``column``.
+
+    Null and blank texts have no words and fail.  Rows and other columns stay as
+    they are; one called ``column`` is replaced.
+    """
+    own, = free_names(docs, "measures")
+    measured = docs.drop(column).withColumn(own, measures("text"))
+    return measured.withColumn(column, judged(measured.select(own), F.col(own), least)).drop(own)
 
 
 def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures and verdict of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return judge(docs).select("doc_id", *[F.col(f"_quality.{c}") for c in (
+    """Measures and verdict of every document; each text is measured once."""
+    docs = read_table(spark, data_dir, "documents")
+    measured = materialize(docs.select("doc_id", measures("text").alias("m")))
+    return measured.select("doc_id", judged(measured, F.col("m")).alias("q")).select("doc_id", *[F.col(f"q.{c}") for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "posterior")])
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are kept, with their own columns."""
-    return judge(docs).filter("_quality.kept").drop("_quality")
+    verdict, = free_names(docs, "verdict")
+    return judge(docs, column=verdict).filter(F.col(verdict)["kept"]).drop(verdict)

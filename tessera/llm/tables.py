@@ -21,3 +21,12 @@ def prepare(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Column names like ``names`` that ``df`` doesn't have, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    prefix = "_"
+    while any((prefix + n).lower() in taken for n in names):
+        prefix += "_"
+    return [prefix + n for n in names]
