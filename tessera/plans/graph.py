@@ -430,33 +430,27 @@ def core_numbers(vertices: DataFrame, arcs: DataFrame, hub_slice: int = HUB_SLIC
     pairs = undirected(arcs)
     degree = pairs.groupBy("x").agg(F.count("*").alias("core"))
     slices = degree.select(F.col("x").alias("y"), F.ceil(F.col("core") / hub_slice).alias("slices"))
-    pairs = store(pairs.join(slices, "y").select(
-        "x", "y", F.pmod(F.xxhash64("x"), "slices").alias("slice")))
-    core = store(degree.join(slices.withColumnRenamed("y", "x"), "x"))
-    # The neighbours of changed vertices; at first, all.
-    look = core.select("x")
+    pairs = store(pairs.join(slices, "y").select("x", "y", F.pmod(F.xxhash64("x"), "slices").alias("slice")))
+    core = store(degree.join(slices.withColumnRenamed("y", "x"), "x").withColumn("was", F.lit(None).cast("long")))
+
+    def by_slice(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("x").alias("y"), F.col("core").alias("value"), "was",
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+
+    look = core.select("x")  # at first, all
     while True:
-        values = core.select(F.col("x").alias("y"), F.col("core").alias("value"),
-                             F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-        counts = (pairs.join(look, "x", "left_semi").join(values, ["y", "slice"])
+        counts = (pairs.join(look, "x", "left_semi").join(by_slice(core), ["y", "slice"])
                   .groupBy("x", "value").agg(F.count("*").alias("n")))
         at_least = F.sum("n").over(Window.partitionBy("x").orderBy(F.col("value").desc()))
-        index = (counts.withColumn("h", F.least("value", at_least))
-                 .groupBy("x").agg(F.max("h").alias("h")))
-        fallen = store(core.join(index, "x").filter(F.col("h") < F.col("core"))
-                             .select("x", "h", "core", "slices"))
+        index = counts.withColumn("h", F.least("value", at_least)).groupBy("x").agg(F.max("h").alias("h"))
+        core = store(core.join(index, "x", "left").select(
+            "x", F.least("core", "h").alias("core"), "slices", F.col("core").alias("was")))
+        fallen = core.filter("core < was")
         if fallen.isEmpty():
             break
-        core = store(core.join(fallen.select("x", "h"), "x", "left")
-                           .select("x", F.coalesce("h", "core").alias("core"), "slices"))
-        moved = fallen.select(F.col("x").alias("y"), F.col("h").alias("value"), F.col("core").alias("was"),
-                              F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-        # A neighbour counted this vertex only if it didn't stand above it.
-        look = store(pairs.join(moved, ["y", "slice"]).groupBy("x")
-                           .agg(F.min("value").alias("value"), F.max("was").alias("was"))
-                           .join(core.select("x", "core"), "x")
-                           .filter((F.col("value") < F.col("core")) & (F.col("was") >= F.col("core")))
-                           .select("x"))
+        # A vertex that stood at or above a neighbour and now is below no longer counts for it.
+        look = (pairs.join(by_slice(fallen), ["y", "slice"]).join(core.select("x", "core"), "x")
+                .filter((F.col("value") < F.col("core")) & (F.col("was") >= F.col("core"))).select("x").distinct())
     return (vertices.select("node_id").join(core.withColumnRenamed("x", "node_id"), "node_id", "left")
             .select("node_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
 
