@@ -123,16 +123,17 @@ def test_read_at_compaction_time_equals_live_cells(spark, case):
 
 def test_quantiles_within_rank_error(spark, case):
     data_dir, rows = case
-    vals = defaultdict(list)
+    vals, counts = defaultdict(list), defaultdict(int)
     for k, (deleted, value, _) in resolve(rows).items():
-        if not deleted and value is not None and not math.isnan(value):
-            vals[k[2]].append(value)
+        if not deleted and not (value is not None and math.isnan(value)):
+            counts[k[2]] += 1  # readings without a value count, too
+            vals[k[2]] += [] if value is None else [value]
     got = {r["col"]: r for r in cells.reading_quantiles_approx(spark, data_dir).collect()}
     assert set(got) == set(vals)
     for col, vs in vals.items():
         vs.sort()
         n = len(vs)
-        assert got[col]["n"] == n
+        assert got[col]["n"] == counts[col]
         for q, name in ((0.01, "p01"), (0.5, "p50"), (0.99, "p99")):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got[col][name]]
