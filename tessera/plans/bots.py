@@ -33,7 +33,8 @@ def person_features(nodes: DataFrame, rels: DataFrame) -> DataFrame:
     arcs = follow_arcs(rels)
     following = arcs.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("following"))
     followers = arcs.groupBy(F.col("dst").alias("node_id")).agg(F.count("*").alias("followers"))
-    mutual = (arcs.alias("x").join(arcs.alias("y"), (F.col("x.src") == F.col("y.dst"))
+    back = arcs.alias("y").hint("merge")
+    mutual = (arcs.alias("x").join(back, (F.col("x.src") == F.col("y.dst"))
                                    & (F.col("x.dst") == F.col("y.src")))
               .groupBy(F.col("x.src").alias("node_id")).agg(F.count("*").alias("mutual")))
     follows = rels.filter(F.col("rel") == "FOLLOWS")
@@ -46,7 +47,7 @@ def person_features(nodes: DataFrame, rels: DataFrame) -> DataFrame:
                                                           F.col("dst").alias("post"))
     posts = posted.groupBy("node_id").agg(F.count("*").alias("posts"))
     liked = (rels.filter(F.col("rel") == "LIKES").select(F.col("dst").alias("post"))
-             .join(posted, "post").groupBy("node_id").agg(F.count("*").alias("liked")))
+             .join(posted.hint("merge"), "post").groupBy("node_id").agg(F.count("*").alias("liked")))
     newest = nodes.agg(F.max(F.unix_seconds("created_at"))).scalar()
     base = persons.select(
         "node_id", "is_bot",
@@ -54,10 +55,11 @@ def person_features(nodes: DataFrame, rels: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("name", r"[^0-9]", "")).cast("double").alias("name_digits"),
         F.length(F.trim("name")).cast("double").alias("name_len"),
         F.coalesce(F.length("props"), F.lit(0)).cast("double").alias("props_len"))
-    f = (base.join(following, "node_id", "left").join(followers, "node_id", "left")
-         .join(mutual, "node_id", "left").join(follow_stats, "node_id", "left")
-         .join(likes, "node_id", "left").join(posts, "node_id", "left")
-         .join(liked, "node_id", "left").na.fill(0))
+    f = base
+    for part in (following, followers, mutual, follow_stats, likes, posts, liked):
+        # One row per account each: sorted and merged, as copies on every machine outgrow memory.
+        f = f.join(part.hint("merge"), "node_id", "left")
+    f = f.na.fill(0)
     return f.select(
         "node_id", "is_bot",
         F.log1p("following").alias("log_following"), F.log1p("followers").alias("log_followers"),
@@ -102,6 +104,8 @@ def score_accounts(features: DataFrame, n_folds: int = N_FOLDS):
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, rels, _ = import_graph(read_table(spark, data_dir, "graph_nodes"),
                                   read_table(spark, data_dir, "graph_edges"))
+    # Stored once: the features go through the relationships many times.
+    rels = materialize(rels.select("src", "dst", "rel", "weight", "created_at"))
     return person_features(nodes, rels)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tessera.plans import bots
+from tessera.sources.tables import GRAPH_EDGES, GRAPH_NODES
 
 
 def test_out_of_fold_auc(spark):
@@ -33,3 +35,17 @@ def test_model_and_scores_are_written(spark, tmp_path):
     scores = bots.train_and_write(spark, data_dir, out)
     assert scores.count() > 0
     assert os.path.isdir(os.path.join(out, "model"))
+
+
+def test_features_are_not_copied_to_every_machine(spark, capsys):
+    # Two made-up accounts that follow each other.
+    nodes = spark.createDataFrame(
+        [(i, "Person", f"user{i}", None, datetime(2024, 1, i), None) for i in (1, 2)], GRAPH_NODES)
+    rels = spark.createDataFrame(
+        [(i, i, 3 - i, "FOLLOWS", 0.5, datetime(2024, 2, i)) for i in (1, 2)], GRAPH_EDGES)
+    features = bots.person_features(nodes, rels)
+    assert {r["node_id"]: r["mutual_share"] for r in features.collect()} == {1: 1.0, 2: 1.0}
+    capsys.readouterr()
+    features.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
