@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.json_columns import trim_space
 from tessera.operators.components import components
 from tessera.operators.iterate import materialize, store
+from tessera.operators.ranges import with_ranks
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
 
@@ -479,12 +480,44 @@ def label_propagation(vertices: DataFrame, arcs: DataFrame, rounds: int = 5) ->
     return labels.join(sizes, "label").select("node_id", F.col("label").alias("community"), "size")
 
 
-def follow_recommendations(arcs: DataFrame, k: int = 5, min_mutual: int = 2) -> DataFrame:
-    """Accounts followed by at least ``min_mutual`` of one's followees."""
-    first = arcs.select(F.col("src").alias("u"), F.col("dst").alias("w"))
-    second = arcs.select(F.col("src").alias("w"), F.col("dst").alias("v"))
-    counts = (first.join(second, "w").filter(F.col("u") != F.col("v"))
-              .groupBy("u", "v").agg(F.count("*").alias("mutual"))
+# Accounts whose followers and followees are matched as sets instead of pair by pair.
+HUBS = 8
+
+
+def follow_recommendations(arcs: DataFrame, k: int = 5, min_mutual: int = 2,
+                           n_hubs: int = HUBS) -> DataFrame:
+    """Accounts followed by at least ``min_mutual`` of one's followees.
+
+    Two-hop paths are listed and counted, except through the ``n_hubs`` accounts
+    with the most: there, every follower meets every followee, and their number
+    grows with the square of the graph.  What hubs add to a pair is the number of
+    them that the one follows and that follow the other, known from two bit sets.
+    Candidates that only hubs lead to come from :func:`_hub_candidates`.
+    """
+    arcs = materialize(arcs)
+    followees = arcs.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("n_out"))
+    hubs = [r["node_id"] for r in in_degrees(arcs).join(followees.hint("merge"), "node_id")
+            .orderBy((F.col("in_degree") * F.col("n_out")).desc(), "node_id").limit(n_hubs).collect()]
+
+    def bits(column: str) -> Column:
+        return sum((F.when(F.col(column) == h, 1 << i).otherwise(0) for i, h in enumerate(hubs)),
+                   F.lit(0)).cast("long")
+
+    users = arcs.groupBy(F.col("src").alias("u")).agg(F.sum(bits("dst")).alias("follows"),
+                                                      F.count("*").alias("n_out"))
+    known = arcs.groupBy(F.col("dst").alias("v")).agg(F.sum(bits("src")).alias("followed_by"))
+    users, known = materialize(users), materialize(known)
+    first = (arcs.filter(~F.col("dst").isin(hubs)).select(F.col("src").alias("u"), F.col("dst").alias("w"))
+             .join(users.hint("merge"), "u"))
+    second = (arcs.filter(~F.col("src").isin(hubs)).select(F.col("src").alias("w"), F.col("dst").alias("v"))
+              .join(known.hint("merge"), "v"))
+    shared = F.bit_count(F.col("follows").bitwiseAND(F.col("followed_by"))).alias("hubs")
+    listed = first.join(second, "w").select("u", "v", shared, F.lit(1).alias("path"))
+    if hubs:
+        listed = listed.union(_hub_candidates(users, known, k, min_mutual)
+                              .select("u", "v", "hubs", F.lit(0).alias("path")))
+    counts = (listed.filter(F.col("u") != F.col("v"))
+              .groupBy("u", "v").agg((F.sum("path") + F.max("hubs")).alias("mutual"))
               .filter(F.col("mutual") >= min_mutual))
     fresh = counts.join(arcs.select(F.col("src").alias("u"), F.col("dst").alias("v")),
                         ["u", "v"], "left_anti")
@@ -494,6 +527,35 @@ def follow_recommendations(arcs: DataFrame, k: int = 5, min_mutual: int = 2) ->
                          "mutual")
 
 
+def _hub_candidates(users: DataFrame, known: DataFrame, k: int, min_mutual: int) -> DataFrame:
+    """(u, v, hubs): for every user, the accounts that most of its hubs follow.
+
+    Users that follow the same hubs share one list, most hubs first, then smaller
+    ids.  A user can only pass over itself and its followees, so that many entries
+    and ``k`` more hold all of its best candidates among those without other paths.
+    """
+    least = max(min_mutual, 1)
+    asking = (users.filter(F.bit_count("follows") >= least)
+              .select("u", "follows", (F.col("n_out") + 1 + k).alias("needed")))
+    ranked = with_ranks(known.filter(F.bit_count("followed_by") >= least), ["followed_by"], ["v"])
+    groups = ranked.groupBy("followed_by").agg(F.count("*").alias("size"))
+    longest = asking.groupBy("follows").agg(F.max("needed").alias("longest"))
+    hubs = F.bit_count(F.col("follows").bitwiseAND(F.col("followed_by")))
+    # Groups of accounts that come after enough others are not needed.
+    better = Window.partitionBy("follows").orderBy(F.col("hubs").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    level = Window.partitionBy("follows", "hubs")
+    pairs = (longest.crossJoin(groups).withColumn("hubs", hubs).filter(F.col("hubs") >= least)
+             .withColumn("before", F.sum("size").over(better) - F.sum("size").over(level))
+             .filter("before < longest").select("follows", "followed_by", "hubs", "longest"))
+    lists = (ranked.drop("group_size").join(F.broadcast(pairs), "followed_by")
+             .filter("rank <= longest").select("follows", "hubs", "v", "longest"))
+    lists = (with_ranks(lists, ["follows"], [F.col("hubs").desc(), "v"])
+             .filter("rank <= longest").select("follows", "rank", "v", "hubs"))
+    places = asking.select("u", "follows", F.explode(F.sequence(F.lit(1).cast("long"), "needed")).alias("rank"))
+    return places.join(lists, ["follows", "rank"]).select("u", "v", "hubs")
+
+
 def mutual_follows(rels: DataFrame) -> DataFrame:
     """Pairs a < b following each other, with each direction's greatest weight."""
     follows = (rels.filter((F.col("rel") == "FOLLOWS") & (F.col("src") != F.col("dst")))

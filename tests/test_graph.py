@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import threading
 from collections import Counter, defaultdict, deque
 
 import numpy as np
@@ -270,6 +271,42 @@ def test_follow_recommendations(spark, case):
     assert spark_rows(graph.follow_recommendations_query(spark, data_dir)) == sorted(want)
 
 
+def test_recommendations_through_hubs(spark):
+    # A made-up graph: two accounts share 30,000 followers and follow 30,000 others, 1.8 billion paths.
+    n = 30_000
+    hubs = spark.range(2).withColumnRenamed("id", "hub")
+    arcs = (spark.range(10, 10 + n).crossJoin(hubs).selectExpr("id AS src", "hub AS dst")
+            .union(spark.range(100_000, 100_000 + n).crossJoin(hubs).selectExpr("hub AS src", "id AS dst"))
+            # Account 10 follows the first candidate, and 11 follows one that leads to the last.
+            .union(spark.createDataFrame([(10, 100_000), (11, 5), (5, 100_000 + n - 1)], "src long, dst long")))
+    too_long = threading.Timer(120, spark.sparkContext.cancelAllJobs)
+    too_long.start()
+    try:
+        got = graph.follow_recommendations(arcs)
+        assert got.count() == 5 * n
+        found = defaultdict(list)
+        for r in got.filter("node_id IN (10, 11, 12)").orderBy("node_id", "rank").collect():
+            found[r["node_id"]].append((r["candidate"], r["mutual"]))
+    finally:
+        too_long.cancel()
+    first = [(100_000 + i, 2) for i in range(6)]
+    assert found == {10: first[1:], 11: [(100_000 + n - 1, 3)] + first[:4], 12: first[:5]}
+
+
+@pytest.mark.parametrize("n_hubs", [0, 3])
+def test_recommendations_do_not_depend_on_the_number_of_hubs(spark, n_hubs):
+    rng = np.random.default_rng(5)
+    pairs = {(int(a), int(b)) for a, b in (rng.random((900, 2)) ** 2 * 60).astype(int) if a != b}
+    arcs = spark.createDataFrame(sorted(pairs), "src long, dst long")
+    want = []
+    for u in range(60):
+        mutual = Counter(v for a, w in pairs if a == u for b, v in pairs if b == w)
+        fit = [v for v in mutual if mutual[v] >= 2 and v != u and (u, v) not in pairs]
+        fit.sort(key=lambda v: (-mutual[v], v))
+        want += [(u, i + 1, v, mutual[v]) for i, v in enumerate(fit[:5])]
+    assert spark_rows(graph.follow_recommendations(arcs, n_hubs=n_hubs)) == sorted(want, key=repr)
+
+
 def test_neighborhood_size_approx(spark, case):
     data_dir, g = case
     got = {r["node_id"]: (r["out_degree"], r["est_reach2"])
