@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json_columns import trim_space
 from tessera.operators.components import components
-from tessera.operators.iterate import materialize, store
+from tessera.operators.iterate import hold, materialize, store
 from tessera.operators.ranges import with_ranks
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
@@ -348,37 +348,38 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = DAMPING,
     changed by more than ``tol`` relative to its value over ``check_every``
     rounds, which damping brings about on every graph.
     """
-    v = materialize(vertices.select("node_id").distinct().repartition("node_id"))
+    v = materialize(vertices.select("node_id").distinct())
     n = v.count()
+    if n == 0:
+        return v.withColumn("rank", F.lit(0.0))
     a = (arcs.join(v.withColumnRenamed("node_id", "src"), "src", "left_semi")
          .join(v.withColumnRenamed("node_id", "dst"), "dst", "left_semi"))
+    a = materialize(a.select("src", "dst"))
     out = a.groupBy("src").agg(F.count("*").alias("out"))
-    # Arcs are hash-partitioned on their source like the vertices, so once the
-    # rank vector outgrows a broadcast, the join of a round can reuse the arcs'
-    # partitioning and shuffle only the map-side combined contributions.
-    weighted = materialize(a.join(out, "src")
-                           .select("src", "dst", (1.0 / F.col("out")).alias("w"))
-                           .repartition("src"))
-    if n == 0:
-        return v.withColumn("rank", F.lit(0.0))
-    marked = v.join(out.withColumnRenamed("src", "node_id"), "node_id", "left")
-    v = materialize(marked.select("node_id", F.col("out").isNull().alias("dangling")))
+    # Arcs stay where their source's rank arrives: a round shuffles only the ranks
+    # and the map-side combined contributions.
+    held = hold(a, "src")
+    marked = v.join(out.withColumnRenamed("src", "node_id").hint("merge"), "node_id", "left")
+    v = hold(marked.select("node_id", "out"), "node_id")
     rank = materialize(v.withColumn("rank", F.lit(1.0 / n)))
     previous = rank
     for i in count(1):
-        contrib = (rank.join(weighted, rank["node_id"] == weighted["src"])
-                   .groupBy(F.col("dst").alias("node_id"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        dangling = F.coalesce(rank.filter("dangling").agg(F.sum("rank")).scalar(), F.lit(0.0))
-        rank = materialize(v.join(contrib, "node_id", "left").select(
-            "node_id", "dangling",
+        share = rank.filter("out IS NOT NULL").select("node_id", (F.col("rank") / F.col("out")).alias("share"))
+        contrib = (share.hint("merge").join(held, F.col("node_id") == F.col("src"))
+                   .groupBy(F.col("dst").alias("node_id")).agg(F.sum("share").alias("c")))
+        dangling = F.coalesce(rank.filter("out IS NULL").agg(F.sum("rank")).scalar(), F.lit(0.0))
+        rank = materialize(v.join(contrib.hint("merge"), "node_id", "left").select(
+            "node_id", "out",
             ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n))
             .alias("rank")))
         if i % check_every == 0:
-            delta = (rank.join(previous.select("node_id", F.col("rank").alias("old")), "node_id")
+            old = previous.select("node_id", F.col("rank").alias("old")).hint("merge")
+            delta = (rank.join(old, "node_id")
                      .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
             previous = rank
             if delta < tol:
+                held.unpersist()
+                v.unpersist()
                 return rank.select("node_id", "rank")
 
 

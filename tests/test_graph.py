@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tessera.operators.iterate import materialize
 from tessera.plans import graph
 
 from helpers import norm, spark_rows
@@ -202,6 +203,23 @@ def test_pagerank(spark, case):
     assert worst < 1e-4
 
 
+def test_pagerank_rounds_leave_arcs_in_place(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        out = materialize(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph, "materialize", recorded)
+    # A made-up ring of four accounts: all rank alike.
+    arcs = spark.createDataFrame([(i, (i + 1) % 4) for i in range(4)], "src long, dst long")
+    ranks = graph.pagerank(spark.range(4).withColumnRenamed("id", "node_id"), arcs)
+    assert [round(r["rank"], 9) for r in ranks.collect()] == [0.25] * 4
+    rounds = plans[-5:]
+    assert all("InMemoryTableScan [src" in p for p in rounds)
+
+
 def test_influencers(spark, case):
     data_dir, g = case
     ranks = pagerank_power_iteration(g)
