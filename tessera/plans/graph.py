@@ -415,7 +415,7 @@ def triangles(vertices: DataFrame, arcs: DataFrame) -> DataFrame:
                     F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
 
 
-# Neighbours of one node that a single task looks up at a time.
+# Neighbours of one node that are told of its value in a single task.
 HUB_SLICE = 100_000
 
 
@@ -425,38 +425,54 @@ def core_numbers(vertices: DataFrame, arcs: DataFrame, hub_slice: int = HUB_SLIC
     It is the greatest k for which the vertex lies in a set whose members have k
     neighbours each within the set.  Every vertex starts with its degree and takes
     the greatest h for which h neighbours have at least h, until nothing changes;
-    this ends at the core numbers.  Only neighbours of a vertex that fell below
-    them are looked at again.  Neighbours are counted by value before the shuffle,
-    and a vertex with very many is joined in slices, so hubs are spread out.
+    this ends at the core numbers.  A vertex remembers how many neighbours have which
+    value, so only values that fell travel, counted before the shuffle, along pairs
+    that stay in place.  A vertex with very many neighbours tells them in slices.
     """
-    pairs = undirected(arcs)
+    pairs = store(undirected(arcs))
     degree = pairs.groupBy("x").agg(F.count("*").alias("core"))
-    slices = degree.select(F.col("x").alias("y"), F.ceil(F.col("core") / hub_slice).alias("slices"))
-    pairs = store(pairs.join(slices, "y").select("x", "y", F.pmod(F.xxhash64("x"), "slices").alias("slice")))
-    core = store(degree.join(slices.withColumnRenamed("y", "x"), "x").withColumn("was", F.lit(None).cast("long")))
-
-    def by_slice(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("x").alias("y"), F.col("core").alias("value"), "was",
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-
-    look = core.select("x")  # at first, all
+    state = store(degree.select("x", "core", F.lit(None).cast("long").alias("was"),
+                                F.ceil(F.col("core") / hub_slice).alias("slices"),
+                                F.array().cast("array<struct<below:bigint,n:bigint>>").alias("seen")))
+    held = hold(pairs.join(state.select("x", "slices").hint("merge"), "x")
+                .select("x", F.pmod(F.xxhash64("y"), "slices").alias("slice"), "y"), "x", "slice")
     while True:
-        counts = (pairs.join(look, "x", "left_semi").join(by_slice(core), ["y", "slice"])
-                  .groupBy("x", "value").agg(F.count("*").alias("n")))
-        at_least = F.sum("n").over(Window.partitionBy("x").orderBy(F.col("value").desc()))
-        index = counts.withColumn("h", F.least("value", at_least)).groupBy("x").agg(F.max("h").alias("h"))
-        core = store(core.join(index, "x", "left").select(
-            "x", F.least("core", "h").alias("core"), "slices", F.col("core").alias("was")))
-        fallen = core.filter("core < was")
+        fallen = state.filter("was IS NULL OR core < was")  # at first, all
         if fallen.isEmpty():
             break
-        # A vertex that stood at or above a neighbour and now is below no longer counts for it.
-        look = (pairs.join(by_slice(fallen), ["y", "slice"]).join(core.select("x", "core"), "x")
-                .filter((F.col("value") < F.col("core")) & (F.col("was") >= F.col("core"))).select("x").distinct())
-    return (vertices.select("node_id").join(core.withColumnRenamed("x", "node_id"), "node_id", "left")
+        told = fallen.select("x", "was", "core", F.explode(
+            F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+        news = (told.hint("merge").join(held, ["x", "slice"])
+                .groupBy(F.col("y").alias("x"), "was", "core").agg(F.count("*").alias("n"))
+                .groupBy("x").agg(F.collect_list(F.struct("was", "core", "n")).alias("news")))
+        state = store(_lower_cores(state.join(news.hint("merge"), "x", "left")))
+    held.unpersist()
+    core = state.select(F.col("x").alias("node_id"), "core")
+    return (vertices.select("node_id").join(core.hint("merge"), "node_id", "left")
             .select("node_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
 
 
+def _lower_cores(state: DataFrame) -> DataFrame:
+    """One round of :func:`core_numbers`: every vertex takes in the ``news`` of its neighbours.
+
+    ``seen`` counts neighbours by value, negated so that the greatest sort first;
+    values above the vertex's own count as its own.
+    """
+    # Of one value, neighbours that left sort before those that came: no sum on the way is too high.
+    known = F.expr("""array_sort(transform(concat(seen,
+        transform(filter(news, m -> m.was IS NOT NULL), m -> struct(-m.was AS below, -m.n AS n)),
+        transform(news, m -> struct(-m.core AS below, m.n AS n))),
+        e -> struct(greatest(e.below, -core) AS below, e.n AS n)))""")
+    h = F.expr("""aggregate(known, struct(0L AS n, 0L AS h),
+        (t, e) -> struct(t.n + e.n AS n, greatest(t.h, least(-e.below, t.n + e.n)) AS h), t -> t.h)""")
+    seen = F.expr("""filter(transform(array_distinct(transform(known, e -> greatest(e.below, -h))), b -> struct(b AS below,
+        aggregate(filter(known, e -> greatest(e.below, -h) = b), 0L, (t, e) -> t + e.n) AS n)), e -> e.n > 0)""")
+    return (state.withColumn("known", F.when(F.col("news").isNotNull(), known))
+            .withColumn("h", F.coalesce(h, "core"))
+            .select("x", F.col("h").alias("core"), F.col("core").alias("was"), "slices",
+                    F.coalesce(seen, "seen").alias("seen")))
+
+
 def label_propagation(vertices: DataFrame, arcs: DataFrame, rounds: int = 5) -> DataFrame:
     """Synchronous label propagation on the undirected graph.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tessera.operators.iterate import materialize
+from tessera.operators.iterate import materialize, store
 from tessera.plans import graph
 
 from helpers import norm, spark_rows
@@ -490,3 +490,19 @@ def test_core_numbers_of_a_hub_a_clique_and_a_path(spark):
     got = graph.core_numbers(vertices, frame, hub_slice=7)
     assert {r["node_id"]: r["core"] for r in got.collect()} == want
     assert graph.core_numbers(vertices, frame.limit(0)).filter("core = 0").count() == len(want)
+
+
+def test_core_numbers_rounds_send_no_table_to_every_machine(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(graph, "store", recorded)
+    # A made-up path of six accounts: all lie in the first core.
+    arcs = spark.createDataFrame([(i, i + 1) for i in range(5)], "src long, dst long")
+    cores = graph.core_numbers(spark.range(6).withColumnRenamed("id", "node_id"), arcs)
+    assert {r["core"] for r in cores.collect()} == {1}
+    rounds = plans[2:]
+    assert rounds and not any("Broadcast" in p for p in rounds)
