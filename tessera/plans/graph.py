@@ -343,44 +343,47 @@ def pagerank(vertices: DataFrame, arcs: DataFrame, damping: float = DAMPING,
              tol: float = 1e-6, check_every: int = 5) -> DataFrame:
     """PageRank with dangling mass spread evenly, to a fixed point.
 
-    Vertices without out-arcs are marked once; the sum of their ranks enters
-    each round as a scalar subquery of the same job.  Iterates until no rank
-    changed by more than ``tol`` relative to its value over ``check_every``
-    rounds, which damping brings about on every graph.
+    Runs ``check_every`` rounds as one job, in which only map-side combined
+    contributions are shuffled and only the last ranks are written.  The mass of
+    vertices without out-arcs is taken before these rounds, and the ranks are scaled
+    to sum 1 after them, which leads to the same fixed point on every graph.  Ends
+    when no rank changed by more than ``tol`` relative to its value in one job.
     """
-    v = materialize(vertices.select("node_id").distinct())
+    v = store(vertices.select("node_id").distinct())
     n = v.count()
     if n == 0:
         return v.withColumn("rank", F.lit(0.0))
     a = (arcs.join(v.withColumnRenamed("node_id", "src"), "src", "left_semi")
          .join(v.withColumnRenamed("node_id", "dst"), "dst", "left_semi"))
-    a = materialize(a.select("src", "dst"))
+    a = store(a.select("src", "dst"))
     out = a.groupBy("src").agg(F.count("*").alias("out"))
-    # Arcs stay where their source's rank arrives: a round shuffles only the ranks
-    # and the map-side combined contributions.
+    # Arcs and vertices stay where a vertex's rank arrives.
     held = hold(a, "src")
     marked = v.join(out.withColumnRenamed("src", "node_id").hint("merge"), "node_id", "left")
     v = hold(marked.select("node_id", "out"), "node_id")
-    rank = materialize(v.withColumn("rank", F.lit(1.0 / n)))
-    previous = rank
-    for i in count(1):
-        share = rank.filter("out IS NOT NULL").select("node_id", (F.col("rank") / F.col("out")).alias("share"))
-        contrib = (share.hint("merge").join(held, F.col("node_id") == F.col("src"))
-                   .groupBy(F.col("dst").alias("node_id")).agg(F.sum("share").alias("c")))
-        dangling = F.coalesce(rank.filter("out IS NULL").agg(F.sum("rank")).scalar(), F.lit(0.0))
-        rank = materialize(v.join(contrib.hint("merge"), "node_id", "left").select(
-            "node_id", "out",
-            ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n))
-            .alias("rank")))
-        if i % check_every == 0:
-            old = previous.select("node_id", F.col("rank").alias("old")).hint("merge")
-            delta = (rank.join(old, "node_id")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
-            previous = rank
-            if delta < tol:
-                held.unpersist()
-                v.unpersist()
-                return rank.select("node_id", "rank")
+    rank = v.withColumn("rank", F.lit(1.0 / n))
+    dangling = v.filter("out IS NULL").count() / n
+    while True:
+        new = rank
+        for _ in range(check_every):
+            share = new.filter("out IS NOT NULL").select("node_id", (F.col("rank") / F.col("out")).alias("share"))
+            contrib = (share.hint("merge").join(held, F.col("node_id") == F.col("src"))
+                       .groupBy(F.col("dst").alias("node_id")).agg(F.sum("share").alias("c")))
+            new = v.join(contrib.hint("merge"), "node_id", "left").select(
+                "node_id", "out",
+                ((1 - damping) / n + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n)).alias("rank"))
+        old = rank.select("node_id", F.col("rank").alias("old"))
+        new = materialize(new.join(old.hint("merge"), "node_id"))
+        growth = F.col("rank") / F.col("old")
+        total, idle, least, most = new.agg(
+            F.sum("rank"), F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("rank"))), F.lit(0.0)),
+            F.min(growth), F.max(growth)).first()
+        rank = new.select("node_id", "out", (F.col("rank") / total).alias("rank"))
+        dangling = idle / total
+        if max(most / total - 1, 1 - least / total) < tol:
+            held.unpersist()
+            v.unpersist()
+            return rank.select("node_id", "rank")
 
 
 def triangles(vertices: DataFrame, arcs: DataFrame) -> DataFrame:

@@ -220,6 +220,21 @@ def test_pagerank_rounds_leave_arcs_in_place(spark, monkeypatch):
     assert all("InMemoryTableScan [src" in p for p in rounds)
 
 
+def test_pagerank_writes_ranks_once_in_several_rounds(spark, monkeypatch):
+    written = []
+
+    def recorded(df):
+        written.append(df.columns)
+        return materialize(df)
+
+    monkeypatch.setattr(graph, "materialize", recorded)
+    # A made-up ring of four accounts: no rank changes in the first five rounds.
+    arcs = spark.createDataFrame([(i, (i + 1) % 4) for i in range(4)], "src long, dst long")
+    ranks = graph.pagerank(spark.range(4).withColumnRenamed("id", "node_id"), arcs, check_every=5)
+    assert ranks.count() == 4
+    assert len(written) == 1
+
+
 def test_influencers(spark, case):
     data_dir, g = case
     ranks = pagerank_power_iteration(g)
