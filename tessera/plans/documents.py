doc_index_usage: move updates only, and only once

Symptom: rating indexes over 0.02 GB of tables shuffled 221 MB.
Evidence: removing redelivered operations moved the whole change log twice with all bodies, 32 MB each time, though only updates count.
Fix: copies are told apart by id, collection and type, so filters on these apply at the scan; the updates are stored once and counted by path and by collection from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1291 -> 980 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.60 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 134 MB; at 6 GB of input CPU 4924 -> 4028 s, shuffle 19.32 -> 5.20 GB, spill 0.40 -> 0.00 GB, read 4.77 -> 3.59 GB, longest task 20 -> 40 s, peak JVM execution memory of a task 3088 -> 302 MB; with hot keys, at 1 GB of input CPU 1135 -> 979 s, shuffle 3.02 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.59 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 605 -> 134 MB.

@@ -179,9 +179,13 @@ def field_profile(docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Change stream.
 
-def validate_oplog(oplog: DataFrame) -> DataFrame:
-    """Every distinct operation with ``reason`` (null when valid, 'noop' for no-ops)."""
-    return validate_oplog_stream(oplog.dropDuplicates(["op_id"]))
+def validate_oplog(oplog: DataFrame, *filtered: str) -> DataFrame:
+    """Every distinct operation with ``reason`` (null when valid, 'noop' for no-ops).
+
+    Copies of an operation are equal in every column.  With the columns that later
+    filters use named in ``filtered``, Spark drops rows by them before it moves any.
+    """
+    return validate_oplog_stream(oplog.dropDuplicates(["op_id", *filtered]))
 
 
 def validate_oplog_stream(oplog: DataFrame) -> DataFrame:
@@ -197,7 +201,7 @@ def validate_oplog_stream(oplog: DataFrame) -> DataFrame:
 
 def ingest_oplog(oplog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(operations, quarantine): valid operations once each, and the rejects."""
-    checked = validate_oplog(oplog)
+    checked = validate_oplog(oplog, "coll", "op")
     cols = ["op_id", "ts", "shard", "coll", "doc_key", "op", "body"]
     ops = checked.filter(F.col("reason").isNull()).select(*cols)
     quarantine = checked.filter(F.col("reason").isNotNull() & (F.col("reason") != "noop"))

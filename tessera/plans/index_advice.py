@@ -56,9 +56,11 @@ def index_usage(ops: DataFrame, current: DataFrame) -> DataFrame:
     which tell how many have the field and how many different values.
     Columns: coll, rank, path, n_ops, n_docs, share, n_with, n_values.
     """
-    updates = ops.filter("op = 'update'")
-    named = materialize(updates.select("coll", "doc_key", F.explode(addressed_paths("body")).alias("p"))
-                        .select("coll", "doc_key", "p.path", "p.own"))
+    # Stored, as updates are counted by path and by collection.
+    updates = materialize(ops.filter("op = 'update'")
+                          .select("coll", "doc_key", addressed_paths("body").alias("paths")))
+    named = (updates.select("coll", "doc_key", F.explode("paths").alias("p"))
+             .select("coll", "doc_key", "p.path", "p.own"))
     # An update names a path once; ancestors are listed once per update, too.
     served = (named.groupBy("coll", "path", "doc_key").agg(F.count("*").alias("n"), F.max("own").alias("own"))
               .groupBy("coll", "path").agg(F.sum("n").alias("n_ops"), F.count("*").alias("n_docs"),

@@ -229,6 +229,16 @@ def test_jobs_read_only_what_they_need(spark, case, capsys):
     assert "LessThanOrEqual(ts," in capsys.readouterr().out
 
 
+def test_operations_are_chosen_before_copies_are_removed(spark, case, capsys):
+    data_dir, s = case
+    chosen = D.Sources(spark, data_dir).ops().filter("op = 'update' and coll = 'shop.users'")
+    chosen.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert scans and all("EqualTo(op,update)" in line and "EqualTo(coll,shop.users)" in line for line in scans)
+    assert sorted(r["op_id"] for r in chosen.collect()) == sorted(
+        i for i, r in s.valid_ops().items() if (r["op"], r["coll"]) == ("update", "shop.users"))
+
+
 def test_chunks_of_keys_in_damaged_map(spark):
     """Overlapping, empty and missing ranges; bounds and keys are made up for the test."""
     chunks = spark.createDataFrame(
