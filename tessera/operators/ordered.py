docs_to_cells: move each change once when rebuilding current documents

Symptom: turning current documents into cells over 0.02 GB of tables shuffled 144 MB.
Evidence: to drop what came before a document's last insert, replace or delete, all rows moved to windows by key and hour (50 MB), summaries of them moved three times (46 MB), and what was left moved again to the replay (29 MB).
Fix: the replay itself skips those rows. Only for the busiest thousand documents, over a thousand operations each, are they dropped before moving; the table of these documents never has more rows, so it is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 826 s, shuffle 1.53 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 3569 -> 2945 s, shuffle 9.18 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.67 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 840 -> 736 s, shuffle 1.41 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.44 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 260 -> 134 MB.

@@ -20,6 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# How many keys are treated as busy at most, and the rows of a key that a task takes whole anyway.
+BUSY_KEYS = 1_000
+BUSY_ROWS = 1_000
+
 # Kinds of running extreme: (aggregate, frame within the bucket, frame over buckets).
 _KINDS = {
     "max_upto": ("max", (Window.unboundedPreceding, Window.currentRow), "before"),
@@ -28,6 +32,16 @@ _KINDS = {
 }
 
 
+def busiest_keys(df: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame:
+    """The thousand keys with most rows, over a thousand each, with aggregates ``facts`` of their rows.
+
+    Small enough to broadcast at any data size.  Every other key has less than a
+    thousandth of all rows (or a thousand), so a task can take it whole.
+    """
+    return (df.groupBy(*keys).agg(F.count("*").alias("_n"), *facts).filter(F.col("_n") > BUSY_ROWS)
+            .orderBy(F.desc("_n")).limit(BUSY_KEYS).drop("_n"))
+
+
 def running_extremes(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                      specs: Sequence[tuple[str, Column, str]]) -> DataFrame:
     """Add one column per ``(name, value, kind)``; kind is ``max_upto``,

@@ -30,7 +30,7 @@ from tessera.functions.timeutil import MICROS_PER_SECOND, floor_div, to_micros,
 from tessera.operators.fold import Folder, fold_by_key
 from tessera.operators.iterate import materialize
 from tessera.operators.latest import newest_per_key
-from tessera.operators.ordered import running_extremes
+from tessera.operators.ordered import busiest_keys, running_extremes
 from tessera.operators.topk import top_k
 from tessera.sources.tables import read_table
 
@@ -39,6 +39,8 @@ DIFF_FROM = "2026-02-05T00:00:00Z"
 DIFF_TO = "2026-02-10T00:00:00Z"
 TTL_NOW = "2026-02-15T00:00:00Z"
 OPS = ("insert", "update", "replace", "delete")
+# Operations whose outcome does not depend on the document before them.
+RESETS = ("insert", "replace", "delete")
 USERS, ORDERS, PRODUCTS, SESSIONS = "shop.users", "shop.orders", "shop.products", "shop.sessions"
 HOUR_US = 3_600_000_000
 # Ordering value of an exported version: before every operation.
@@ -343,13 +345,16 @@ class VersionFolder(Folder):
 
 
 def _replay_rows(docs: DataFrame, ops: DataFrame) -> DataFrame:
-    """Exported documents and operations as one table, ordered by (ord_ts, ord_id)."""
+    """Exported documents and operations as one table, ordered by (ord_ts, ord_id).
+
+    Rows without a collection or key belong to no document and are left out.
+    """
     base = docs.select("coll", "doc_key", F.lit(None).cast("bigint").alias("op_id"),
                        F.lit(None).cast("bigint").alias("ts_us"), F.lit("export").alias("op"),
                        "body")
     changes = ops.select("coll", "doc_key", "op_id", F.unix_micros("ts").alias("ts_us"), "op",
                          "body")
-    return (base.unionByName(changes)
+    return (base.unionByName(changes).filter("coll is not null and doc_key is not null")
             .withColumn("ord_ts", F.coalesce("ts_us", F.lit(FIRST_ORDER)))
             .withColumn("ord_id", F.coalesce("op_id", F.lit(-1))))
 
@@ -409,6 +414,7 @@ CURRENT_SCHEMA = ("coll string, doc_key string, body string, last_op_id bigint,
 class CurrentFolder(Folder):
     """Replays a document from its last insert, replace or delete on; emits its final state.
 
+    Rows before that one may be left out; ``follows`` then tells that there may have been some.
     An operation that leaves the document equal is not its last change.  For the
     first operation this depends on what came before: the result is then not settled.
     """
@@ -418,11 +424,16 @@ class CurrentFolder(Folder):
         self.state = None
         self.last_op_id = self.updated = self.seen = None
         self.settled = True
+        self.begun = False
         return []
 
     def feed(self, rows):
-        for op_id, ts, op, body, follows in zip(rows["ord_id"], rows["ord_ts"], rows["op"], rows["body"],
-                                                rows["follows"]):
+        # What came before the last insert, replace or delete left no trace.
+        begin = max((i for i, op in enumerate(rows["op"]) if op in RESETS), default=0)
+        self.begun = self.begun or begin > 0
+        for op_id, ts, op, body, follows in zip(*(rows[c][begin:] for c in (
+                "ord_id", "ord_ts", "op", "body", "follows"))):
+            follows, self.begun = follows or self.begun, True
             if op == "export":
                 self.state = jsondoc.parse_object(body)
                 continue
@@ -448,26 +459,26 @@ class CurrentFolder(Folder):
 
 
 def _replayed(docs: DataFrame, ops: DataFrame) -> DataFrame:
-    """Final states by :class:`CurrentFolder`, from rows after each key's last reset."""
+    """Final states by :class:`CurrentFolder`.
+
+    Of a document with very many operations, only those from its last reset on are
+    moved to the task that replays it.
+    """
     rows = _replay_rows(docs, ops)
-    fixes_state = F.col("op").isin("insert", "replace", "delete")
-    o = F.struct("ord_ts", "ord_id")
-    marked = running_extremes(
-        rows, ["coll", "doc_key"], ["ord_ts", "ord_id"],
-        F.floor(F.col("ord_ts") / HOUR_US).cast("bigint"),
-        [("next_reset", F.when(fixes_state, o), "min_after"), ("earlier", o, "max_before")])
-    tail = (marked.filter(F.col("next_reset").isNull())
-            .select("coll", "doc_key", "ord_ts", "ord_id", "op", "body",
-                    F.col("earlier").isNotNull().alias("follows")))
-    return fold_by_key(tail, ["coll", "doc_key"], ["ord_ts", "ord_id"], CurrentFolder, CURRENT_SCHEMA)
+    keys, o = ["coll", "doc_key"], F.struct("ord_ts", "ord_id")
+    busy = busiest_keys(rows.filter("op <> 'export'"), keys,
+                        F.max(F.when(F.col("op").isin(*RESETS), o)).alias("last_reset"))
+    tail = (rows.join(F.broadcast(busy), keys, "left").filter(F.col("last_reset").isNull() | (o >= F.col("last_reset")))
+            .select(*keys, "ord_ts", "ord_id", "op", "body", F.col("last_reset").isNotNull().alias("follows")))
+    return fold_by_key(tail, keys, ["ord_ts", "ord_id"], CurrentFolder, CURRENT_SCHEMA)
 
 
 def current_documents(docs: DataFrame, ops: DataFrame) -> DataFrame:
     """Documents present after all of ``ops``: (coll, doc_key, body).
 
-    Equals :func:`state_at` over the whole history, without building it: rows
-    before a key's last insert, replace or delete are dropped before the
-    replay, and only final bodies are written out.
+    Equals :func:`state_at` over the whole history, without building it: the
+    replay starts at a key's last insert, replace or delete, and only final
+    bodies are written out.
     """
     return _replayed(docs, ops).select("coll", "doc_key", "body")
 

@@ -11,8 +11,10 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions import jsondoc
+from tessera.operators import ordered
 from tessera.plans import documents as D
 from tessera.sources.tables import read_table
 
@@ -198,9 +200,44 @@ def test_last_change_is_one_that_changed_the_document(spark):
     rows = [(i, i, "c", *op) for i, op in enumerate(ops)]
     table = (spark.createDataFrame(rows + rows[5:8], "op_id long, s long, coll string, doc_key string, op string, body string")
              .selectExpr("op_id", "timestamp_seconds(s) as ts", "coll", "doc_key", "op", "body"))
-    got = {r["doc_key"]: r for r in D.merged_documents(docs, table).collect()}
-    assert {k: r["last_op_id"] for k, r in got.items()} == want
-    assert {k: r["updated_at"] and r["updated_at"].second for k, r in got.items()} == want
+    for rows_at_once in ("10000", "1"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
+        try:
+            got = {r["doc_key"]: r for r in D.merged_documents(docs, table).collect()}
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert {k: r["last_op_id"] for k, r in got.items()} == want
+        assert {k: r["updated_at"] and r["updated_at"].second for k, r in got.items()} == want
+
+
+def test_current_documents_with_and_without_busy_keys(spark, case, monkeypatch):
+    data_dir, s = case
+    want = {k: canon(doc) for k, (doc, _, _) in s.replay().items()}
+    for most in (ordered.BUSY_ROWS, 2):  # with 2, many documents count as busy and are cut
+        monkeypatch.setattr(ordered, "BUSY_ROWS", most)
+        rows = D.Sources(spark, data_dir).current().collect()
+        assert len(rows) == len(want)
+        assert {(r["coll"], r["doc_key"]): canon(strict(r["body"])) for r in rows} == want
+
+
+def made_up_changes(spark):
+    """Made-up documents and operations, one of them redelivered; some rows lack a collection or key."""
+    docs = spark.createDataFrame([("c", "p", '{"a": 1}'), ("c", "q", '{"a": 1}'), ("c", None, '{"a": 1}'), (None, "p", '{"a": 1}')],
+                                 "coll string, doc_key string, body string")
+    ops = [(1, "p", "update", '{"$inc": {"a": 1}}'), (1, "p", "update", '{"$inc": {"a": 1}}'), (2, "q", "delete", None),
+           (3, "q", "update", '{"$set": {"a": 5}}'), (4, "r", "delete", None), (5, "r", "insert", '{}'), (6, None, "insert", '{}')]
+    table = spark.createDataFrame([(i, i, "c", *op) for i, *op in ops],
+                                  "op_id long, s long, coll string, doc_key string, op string, body string")
+    return docs, table.withColumn("ts", F.timestamp_seconds("s")).drop("s")
+
+
+def test_current_documents_move_bodies_once(spark, capsys):
+    current = D.current_documents(*made_up_changes(spark))
+    assert sorted(tuple(r) for r in current.collect()) == [("c", "p", '{"a":2}'), ("c", "r", "{}")]
+    current.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    # The other one counts the rows of each key.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Window" not in plan
 
 
 def test_state_as_of_laws(spark, case):

@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from tessera.operators import ordered
 from tessera.operators.components import components
 from tessera.operators.fold import Folder, fold_by_key
 from tessera.operators.latest import newest_per_key
-from tessera.operators.ordered import running_extremes
+from tessera.operators.ordered import busiest_keys, running_extremes
 from tessera.operators.topk import top_k
 
 
@@ -50,6 +51,20 @@ def test_newest_per_key(spark):
     assert got == {k: v[1] for k, v in want.items()}
 
 
+def test_busiest_keys_are_few_and_large(spark, monkeypatch):
+    rows = [("hot", i) for i in range(50)] + [(None, 1)] * 40 + [("warm", 2)] * 30 + [("cold", 3)] * 10
+    df = spark.createDataFrame(rows, "key string, n int")
+
+    def busy():
+        return {tuple(r) for r in busiest_keys(df, ["key"], F.max("n")).collect()}
+
+    assert busy() == set()
+    monkeypatch.setattr(ordered, "BUSY_ROWS", 10)
+    assert busy() == {("hot", 49), (None, 1), ("warm", 2)}
+    monkeypatch.setattr(ordered, "BUSY_KEYS", 2)
+    assert busy() == {("hot", 49), (None, 1)}
+
+
 def test_running_extremes_match_sequential_scan(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "key string, id int, score int, hour int")
