doc_version_history: replay most documents whole, after one move

Symptom: the version history of 0.02 GB of tables shuffled 159 MB.
Evidence: every document was cut into segments for the sake of a few busy ones. That moved all rows to windows by key and hour (50 MB), summaries of them three times, and all rows again to the replay (46 MB).
Fix: only the busiest thousand documents, over a thousand operations each, are cut into segments; all others go to the replay at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 803 -> 743 s, shuffle 1.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 144 MB; at 6 GB of input CPU 3108 -> 2622 s, shuffle 10.21 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 5.28 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 436 -> 340 MB; with hot keys, at 1 GB of input CPU 760 -> 704 s, shuffle 1.59 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.86 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 260 -> 143 MB.

@@ -273,7 +273,7 @@ HISTORY_SCHEMA = ("coll string, doc_key string, op_id bigint, op string, valid_f
 
 
 class VersionFolder(Folder):
-    """Replays one segment of one document (see :func:`version_history`).
+    """Replays one document, or one segment of a busy one (see :func:`version_history`).
 
     A segment starts at the exported version or at an insert, replace or
     delete, whose outcome does not depend on earlier operations; later
@@ -321,7 +321,8 @@ class VersionFolder(Folder):
             if op in ("insert", "replace"):
                 self.state = jsondoc.parse_object(body)
             elif op == "delete":
-                if not present:
+                # Only a segment that starts with the delete needs to be told.
+                if self.state is None and not present:
                     continue
                 self.state = None
             elif op == "update":
@@ -366,19 +367,24 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
     copies share ``(ts, op_id)`` and the replay applies each op_id once.
     Columns: coll, doc_key, op_id, op, valid_from, valid_to, deleted, body.
 
-    Each key's operations are cut into segments at inserts, replaces and
-    deletes, and the segments are replayed independently, so a document that
-    receives a large share of all operations is spread over many tasks.  What
-    a segment needs from the rest of its key (whether the document existed
-    before a delete, where the next version begins) comes from running
-    extremes over hour buckets (:mod:`tessera.operators.ordered`).
+    Most documents are replayed whole.  The operations of the busiest ones are
+    cut into segments at inserts, replaces and deletes, and the segments are
+    replayed independently, so a document that receives a large share of all
+    operations is spread over many tasks.  What a segment needs from the rest
+    of its key (whether the document existed before a delete, where the next
+    version begins) comes from running extremes over hour buckets
+    (:mod:`tessera.operators.ordered`).
     """
     rows = _replay_rows(docs, ops)
-    o = F.struct("ord_ts", "ord_id")
+    keys, o = ["coll", "doc_key"], F.struct("ord_ts", "ord_id")
+    # Known by their hashes before the plan is made, so that rows are told apart where
+    # they are read.  A document that shares one is cut as well, which does no harm.
+    hashed = F.xxhash64(*keys)
+    busy = hashed.isin([r["key"] for r in busiest_keys(ops.select(hashed.alias("key")), ["key"]).collect()])
     is_insert = F.col("op").isin("insert", "replace")
     is_reset = is_insert | (F.col("op") == "delete")
     cut = running_extremes(
-        rows, ["coll", "doc_key"], ["ord_ts", "ord_id"],
+        rows.filter(busy), keys, ["ord_ts", "ord_id"],
         F.floor(F.col("ord_ts") / HOUR_US).cast("bigint"),
         [("seg", F.when(is_reset, o), "max_upto"),
          ("next_reset", F.when(is_reset, o), "min_after"),
@@ -392,15 +398,18 @@ def version_history(docs: DataFrame, ops: DataFrame) -> DataFrame:
         .when(F.col("last_delete").isNull(), F.lit(True))
         .when(F.col("last_insert").isNull(), F.lit(False))
         .otherwise(F.col("last_insert") > F.col("last_delete")))
-    prepared = cut.select(
-        "coll", "doc_key", "ord_ts", "ord_id", "op", "body",
+    segments = cut.select(
+        *keys, "ord_ts", "ord_id", "op", "body",
         F.coalesce(F.col("seg.ord_ts"), F.lit(FIRST_ORDER)).alias("seg_ts"),
         F.coalesce(F.col("seg.ord_id"), F.lit(-2)).alias("seg_id"),
         F.col("next_reset.ord_ts").alias("next_reset_ts"),
         F.col("next_insert.ord_ts").alias("next_insert_ts"),
         present_before.alias("present_before"))
-    folded = fold_by_key(prepared, ["coll", "doc_key", "seg_ts", "seg_id"], ["ord_ts", "ord_id"],
-                         VersionFolder, HISTORY_SCHEMA)
+    whole = rows.filter(~busy).select(
+        *keys, "ord_ts", "ord_id", "op", "body", F.lit(FIRST_ORDER).alias("seg_ts"), F.lit(-2).alias("seg_id"),
+        F.lit(False).alias("present_before"))
+    folded = fold_by_key(segments.unionByName(whole, allowMissingColumns=True), [*keys, "seg_ts", "seg_id"],
+                         ["ord_ts", "ord_id"], VersionFolder, HISTORY_SCHEMA)
     return folded.select("coll", "doc_key", "op_id", "op",
                          F.timestamp_micros("valid_from_us").alias("valid_from"),
                          F.timestamp_micros("valid_to_us").alias("valid_to"),

@@ -240,6 +240,27 @@ def test_current_documents_move_bodies_once(spark, capsys):
     assert plan.count("Exchange hashpartitioning") == 2 and "Window" not in plan
 
 
+def test_histories_with_and_without_busy_keys(spark, case, monkeypatch):
+    data_dir, _ = case
+    found = []
+    for most in (ordered.BUSY_ROWS, 2):  # with 2, many documents count as busy and are cut
+        monkeypatch.setattr(ordered, "BUSY_ROWS", most)
+        found.append(sorted(map(tuple, D.Sources(spark, data_dir).history().collect()), key=repr))
+    assert found[0] == found[1]
+
+
+def test_histories_move_once(spark, capsys):
+    history = D.version_history(*made_up_changes(spark))
+    at = datetime.fromtimestamp
+    assert sorted((tuple(r)[1:] for r in history.collect()), key=repr) == sorted([
+        ("p", None, "export", None, at(1), False, '{"a":1}'), ("p", 1, "update", at(1), None, False, '{"a":2}'),
+        ("q", None, "export", None, at(2), False, '{"a":1}'), ("q", 2, "delete", at(2), None, True, None),
+        ("r", 5, "insert", at(5), None, False, "{}")], key=repr)
+    history.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+
+
 def test_state_as_of_laws(spark, case):
     data_dir, s = case
     src = D.Sources(spark, data_dir)
