doc_index_usage: values of paths without a candidate index stay in place

Symptom: rating indexes over 100 copies of sf0.1 (0.35 GB) shuffled 1434 MB.
Evidence: 653 MB were the values of all fields of all documents, 18 million rows, moved to be joined with a few candidate paths.
Fix: the stored candidate paths are counted; up to 10,000 are sent to every machine and filter values where they are. More are joined as before, so that ever new field names can't fill memory.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1291 -> 980 s, shuffle 3.22 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.60 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 134 MB; at 6 GB of input CPU 4924 -> 4028 s, shuffle 19.32 -> 5.20 GB, spill 0.40 -> 0.00 GB, read 4.77 -> 3.59 GB, longest task 20 -> 40 s, peak JVM execution memory of a task 3088 -> 302 MB; with hot keys, at 1 GB of input CPU 1135 -> 979 s, shuffle 3.02 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.59 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 605 -> 134 MB.

@@ -14,6 +14,9 @@ from tessera.operators.iterate import materialize
 from tessera.operators.ranges import with_ranks
 from tessera.plans.documents import Sources
 
+# Up to so many paths are sent to every machine, so that values of other paths don't move.
+BROADCAST_PATHS = 10_000
+
 
 def _addressed(text: str) -> list[dict]:
     """The paths that an update names (``own``), and the paths above them."""
@@ -67,8 +70,11 @@ def index_usage(ops: DataFrame, current: DataFrame) -> DataFrame:
                                            F.max("own").alias("own"))
               .filter("own").drop("own"))
     served = materialize(served.join(updates.groupBy("coll").agg(F.count("*").alias("n_updates")), "coll"))
+    wanted = served.select("coll", "path")
+    if wanted.count() <= BROADCAST_PATHS:  # else documents with ever new field names could fill memory
+        wanted = F.broadcast(wanted)
     values = (current.select("coll", F.explode(values_by_path("body")).alias("v"))
-              .select("coll", "v.path", "v.value").join(served.select("coll", "path"), ["coll", "path"], "left_semi")
+              .select("coll", "v.path", "v.value").join(wanted, ["coll", "path"], "left_semi")
               .groupBy("coll", "path", "value").agg(F.count("*").alias("n"))
               .groupBy("coll", "path").agg(F.sum("n").alias("n_with"), F.count("*").alias("n_values")))
     rated = served.join(values, ["coll", "path"], "left").fillna(0, ["n_with", "n_values"])

@@ -45,7 +45,7 @@ def test_index_usage(spark, scale):
     assert len(want) > 5 and result(index_advice.doc_index_usage(spark, data_dir)) == want
 
 
-def test_nested_paths_and_kinds_of_values(spark):
+def test_nested_paths_and_kinds_of_values(spark, monkeypatch):
     # Made-up updates and documents.
     updates = [("c", "1", '{"$set": {"a.b": 1, "a.c": 2}}'), ("c", "1", '{"$inc": {"a": 1}, "$unset": {"a": 0}}'),
                ("c", "2", '{"$set": {"ab": 1, "x.y.z": 1}}'), ("c", "2", '{"$set": {}}'), ("d", "1", '{"$set": {"a": 1}}')]
@@ -54,4 +54,6 @@ def test_nested_paths_and_kinds_of_values(spark):
     ops = spark.createDataFrame([(*u[:2], "update", u[2]) for u in updates], "coll string, doc_key string, op string, body string")
     current = spark.createDataFrame([("c", b) for b in bodies], "coll string, body string")
     want = rated([(c, k, strict(b)) for c, k, b in updates], [("c", strict(b)) for b in bodies])
-    assert result(index_advice.index_usage(ops, current)) == want
+    for most in (index_advice.BROADCAST_PATHS, 0):  # paths sent to every machine, or joined
+        monkeypatch.setattr(index_advice, "BROADCAST_PATHS", most)
+        assert result(index_advice.index_usage(ops, current)) == want
